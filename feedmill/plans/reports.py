@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import utc_day
-from feedmill.operators import feed_stats, orders, words
+from feedmill.operators import feed_stats, graph, orders, words
 from feedmill.operators import entities as ent
 from feedmill.sources.feed import parse_feed, statuses
 from feedmill.sources.orders import parse_order_lines
@@ -252,3 +252,38 @@ def approx_retweet_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def approx_top_hashtags(spark: SparkSession, table_dir: str) -> DataFrame:
     return feed_stats.approx_top_hashtags(feed_statuses(spark, table_dir))
+
+
+# ------------------------------------------------------------ graph
+
+
+def mention_edges(spark: SparkSession, table_dir: str) -> DataFrame:
+    return graph.mention_edges(feed_statuses(spark, table_dir))
+
+
+def reply_edges(spark: SparkSession, table_dir: str) -> DataFrame:
+    return graph.reply_edges(feed_statuses(spark, table_dir))
+
+
+def mutual_mentions(spark: SparkSession, table_dir: str) -> DataFrame:
+    return graph.mutual_mentions(graph.mention_edges(feed_statuses(spark, table_dir)))
+
+
+def mention_reach_two_hops(spark: SparkSession, table_dir: str) -> DataFrame:
+    return graph.mention_reach_two_hops(feed_statuses(spark, table_dir))
+
+
+def mention_pagerank(spark: SparkSession, table_dir: str) -> DataFrame:
+    """PageRank of the mention graph; needs a reliable checkpoint folder on the session."""
+    return graph.mention_pagerank(feed_statuses(spark, table_dir))
+
+
+def conversation_components(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Connected users; needs a reliable checkpoint folder on the session."""
+    return graph.conversation_components(feed_statuses(spark, table_dir))
+
+
+def hashtag_communities(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hashtag topics from co-occurrence; needs a reliable checkpoint folder on the session."""
+    st = feed_statuses(spark, table_dir)
+    return graph.hashtag_communities(feed_stats.hashtag_pairs(st), feed_stats.hashtag_counts(st))

@@ -1,0 +1,48 @@
+"""Per-id state function for streaming deduplication (runs in Python workers).
+
+The function is pickled by value, so executors need only pandas and
+PySpark, not this package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+OUTPUT_SCHEMA = "id bigint, msg_id bigint, value string"
+STATE_SCHEMA = "seen boolean"
+
+
+def first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the delivery with the smallest ``msg_id`` of an id never seen before.
+
+    The state is a flag that expires once the arrival-time watermark passes
+    the first delivery's arrival time.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    first = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        row = pdf.loc[[pdf["msg_id"].idxmin()]]
+        if first is None or int(row["msg_id"].iloc[0]) < int(first["msg_id"].iloc[0]):
+            first = row
+    if first is None:
+        return
+    state.update((True,))
+    first_ms = int(pd.Timestamp(first["received_at"].iloc[0]).value // 1_000_000)
+    state.setTimeoutTimestamp(max(first_ms, state.getCurrentWatermarkMs() + 1))
+    yield first[["id", "msg_id", "value"]]
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
