@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.plans.workspace import shared_root
+
 
 def _non_null(arr: str) -> Column:
     return F.filter(arr, lambda x: x.isNotNull())
@@ -102,6 +104,7 @@ def mention_reach_two_hops(statuses: DataFrame) -> DataFrame:
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -15,7 +15,7 @@ from feedmill.functions.times import utc_day
 from feedmill.operators import feed_stats, graph, orders, words
 from feedmill.operators import entities as ent
 from feedmill.sources.feed import parse_feed, statuses
-from feedmill.sources.orders import parse_order_lines
+from feedmill.sources import orders as order_source
 from feedmill.sources.tables import (
     KEYED_CELLS,
     ORDER_FILES,
@@ -42,7 +42,7 @@ def text_lines(spark: SparkSession, table_dir: str, columns: list[str] | None =
 def order_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Parsed order lines with their ``line_id``."""
     raw = read_table(spark, table_dir, ORDER_FILES, ["line_id", "line"])
-    return parse_order_lines(raw, "line", keep=["line_id"])
+    return order_source.parse_order_lines(raw, "line", keep=["line_id"])
 
 
 def keyed_cells(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -82,7 +82,8 @@ def approx_distinct_words(spark: SparkSession, table_dir: str) -> DataFrame:
 # ------------------------------------------------------------ orders
 
 
-def parse_order_lines_report(spark: SparkSession, table_dir: str) -> DataFrame:
+def parse_order_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Raw order lines split into their four positional string fields."""
     return order_lines(spark, table_dir)
 
 

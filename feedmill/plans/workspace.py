@@ -3,11 +3,14 @@
 The shared folder is the one the cluster names in ``spark.checkpoint.dir``
 (the same folder ``DataFrame.checkpoint`` writes to), so every executor
 can read what another wrote and nothing lands on one machine's local disk.
-Each run gets a fresh, uniquely named subfolder; nothing is ever removed.
+Only a session running in local mode, where the one machine is the whole
+cluster, gets a fresh temporary folder when none is named.  Each run gets a
+fresh, uniquely named subfolder; nothing is ever removed.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,7 +30,11 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise NoSharedFolder("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise NoSharedFolder("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="feedmill-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -83,7 +83,9 @@ _JSON_WS = " \t\n\r"
 
 MESSAGE_KINDS = ("malformed", "status", "delete", "limit", "scrub_geo", "warning", "other")
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+
+def _empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def is_json_object_text(value: Column) -> Column:
@@ -114,7 +116,7 @@ def is_json_object(value: Column, parsed: Column) -> Column:
 
 
 def _field_list(arr: Column, field: str) -> Column:
-    return F.coalesce(F.transform(arr, lambda e: e[field]), EMPTY_STRINGS)
+    return F.coalesce(F.transform(arr, lambda e: e[field]), _empty_strings())
 
 
 def parse_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
