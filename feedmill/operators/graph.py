@@ -73,6 +73,22 @@ def directed_pairs(statuses: DataFrame) -> DataFrame:
     )
 
 
+def _authors_and_pairs(statuses: DataFrame) -> DataFrame:
+    """``(src, dst)``: every author once with a null ``dst``, plus its distinct mention pairs.
+
+    One pass over the statuses yields both the node list and the edge list
+    of the mention graph, reduced to distinct rows; self-mentions are left
+    out.  It is checkpointed so the graph algorithms read this small table
+    instead of parsing the feed again for every use.
+    """
+    targets = F.filter("mentions", lambda x: x.isNotNull() & (x != F.col("screen_name")))
+    rows = statuses.select(
+        F.col("screen_name").alias("src"),
+        F.explode(F.array_union(F.array(F.lit(None).cast("string")), targets)).alias("dst"),
+    )
+    return _checkpointed(rows.distinct())
+
+
 def mention_reach_two_hops(statuses: DataFrame) -> DataFrame:
     """``(screen_name, direct, two_hop)`` for every author.
 
@@ -81,7 +97,8 @@ def mention_reach_two_hops(statuses: DataFrame) -> DataFrame:
     distinct edge list with itself on ``b``; they are reduced to distinct
     ``(a, c)`` pairs with a map-side-combined aggregation before counting.
     """
-    edges = directed_pairs(statuses)
+    base = _authors_and_pairs(statuses)
+    edges = base.where(F.col("dst").isNotNull())
     second = edges.select(F.col("src").alias("mid"), F.col("dst").alias("far"))
     two = (
         edges.join(second, edges["dst"] == second["mid"])
@@ -89,16 +106,11 @@ def mention_reach_two_hops(statuses: DataFrame) -> DataFrame:
         .select("src", F.col("far").alias("dst"))
     )
     reach = edges.unionByName(two).distinct().groupBy("src").agg(F.count(F.lit(1)).alias("two_hop"))
-    direct = edges.groupBy("src").agg(F.count(F.lit(1)).alias("direct"))
-    authors = statuses.select(F.col("screen_name").alias("src")).distinct()
-    return (
-        authors.join(direct, "src", "left")
-        .join(reach, "src", "left")
-        .select(
-            F.col("src").alias("screen_name"),
-            F.coalesce("direct", F.lit(0)).cast("bigint").alias("direct"),
-            F.coalesce("two_hop", F.lit(0)).cast("bigint").alias("two_hop"),
-        )
+    direct = base.groupBy("src").agg(F.count("dst").alias("direct"))
+    return direct.join(reach, "src", "left").select(
+        F.col("src").alias("screen_name"),
+        F.col("direct").cast("bigint").alias("direct"),
+        F.coalesce("two_hop", F.lit(0)).cast("bigint").alias("two_hop"),
     )
 
 
@@ -167,12 +179,9 @@ def pagerank(
 
 def mention_pagerank(statuses: DataFrame, damping: float = 0.85) -> DataFrame:
     """``(screen_name, rank)``: PageRank over authors and mentioned names."""
-    edges = directed_pairs(statuses)
-    nodes = (
-        statuses.select(F.col("screen_name").alias("node"))
-        .unionByName(statuses.select(F.explode(_non_null("mentions")).alias("node")))
-        .distinct()
-    )
+    base = _authors_and_pairs(statuses)
+    edges = base.where(F.col("dst").isNotNull())
+    nodes = base.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
     return pagerank(nodes, edges, damping).select(F.col("node").alias("screen_name"), "rank")
 
 
@@ -222,18 +231,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
 
 def conversation_components(statuses: DataFrame) -> DataFrame:
     """``(screen_name, component, size)`` over the mention and reply graph."""
-    mentions = statuses.select(
-        F.col("screen_name").alias("src"), F.explode(_non_null("mentions")).alias("dst")
+    targets = F.array_union(
+        F.array(F.lit(None).cast("string"), F.col("in_reply_to_screen_name")), _non_null("mentions")
     )
-    replies = statuses.where(F.col("in_reply_to_screen_name").isNotNull()).select(
-        F.col("screen_name").alias("src"), F.col("in_reply_to_screen_name").alias("dst")
-    )
-    edges = mentions.unionByName(replies).distinct()
-    nodes = (
-        statuses.select(F.col("screen_name").alias("node"))
-        .unionByName(edges.select(F.col("dst").alias("node")))
-        .distinct()
+    base = _checkpointed(
+        statuses.select(F.col("screen_name").alias("src"), F.explode(targets).alias("dst")).distinct()
     )
+    edges = base.where(F.col("dst").isNotNull())
+    nodes = base.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
     comps = connected_components(nodes, edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "component").select(

@@ -50,7 +50,7 @@ def influential_users(spark: SparkSession, feed: DataFrame, output_path: str) ->
     ``feed`` holds raw messages in a ``value`` column; anything that is not
     a status is skipped.
     """
-    totals = feed_stats.influential_users(statuses(feed))
+    totals = feed_stats.influential_users(statuses(feed, columns=["screen_name", "retweet_count"]))
     tsv_sink(totals, output_path)
     return read_tsv(spark, output_path, [("screen_name", "string"), ("retweets", "bigint")])
 
@@ -121,9 +121,12 @@ def scheduled_word_count(
     """Word counts per fixed-length slot of landing time in ``[start, end)``.
 
     ``lines`` has ``landed_at`` and ``value``.  Slots are aligned to
-    ``start``.  Results are written partitioned by the slot's epoch second,
-    overwriting only the slots this run produces, so rerunning one slot
-    leaves the others as they were.  Returns the run's slots read back.
+    ``start``.  Counts are combined map side per (slot, word); the
+    ``rebalance`` hint then gathers each slot into few tasks (splitting a
+    very busy slot) so every slot folder gets few files.  Results are
+    written partitioned by the slot's epoch second, overwriting only the
+    slots this run produces, so rerunning one slot leaves the others as
+    they were.  Returns the run's slots read back.
     """
     start_s = epoch_seconds(start)
     end_s = epoch_seconds(end)
@@ -134,6 +137,7 @@ def scheduled_word_count(
     counts = words.word_count_by(in_range, slot_start("landed_at", start_s, slot_s), "slot")
     (
         counts.select("word", "count", F.unix_seconds("slot").alias("slot_epoch"))
+        .hint("rebalance", "slot_epoch")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("slot_epoch")
@@ -181,7 +185,7 @@ def archive_backfill(
     very busy hour over several tasks and merge quiet ones, and files are
     rolled after ``max_records_per_file`` lines.
     """
-    laid_out = archive_layout(statuses(feed)).hint("rebalance", *ARCHIVE_PARTITIONS)
+    laid_out = archive_layout(statuses(feed, columns=["event_time"])).hint("rebalance", *ARCHIVE_PARTITIONS)
     (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -25,14 +25,14 @@ from feedmill.sources.tables import (
 )
 
 
-def feed_statuses(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Status rows of the stored feed with their parsed columns."""
-    return statuses(read_table(spark, table_dir, STATUS_FEED))
+def feed_statuses(spark: SparkSession, table_dir: str, *columns: str) -> DataFrame:
+    """Status rows of the stored feed with the parsed ``columns`` (all when none are named)."""
+    return statuses(read_table(spark, table_dir, STATUS_FEED), columns=columns or None)
 
 
-def feed_messages(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every message of the stored feed with its parsed columns."""
-    return parse_feed(read_table(spark, table_dir, STATUS_FEED))
+def feed_messages(spark: SparkSession, table_dir: str, *columns: str) -> DataFrame:
+    """Every message of the stored feed with the parsed ``columns`` (all when none are named)."""
+    return parse_feed(read_table(spark, table_dir, STATUS_FEED), columns=columns or None)
 
 
 def text_lines(spark: SparkSession, table_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -121,7 +121,9 @@ def order_file_checks(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def parse_statuses(spark: SparkSession, table_dir: str) -> DataFrame:
     """The typed status table."""
-    return feed_statuses(spark, table_dir).select(
+    parsed = ("id", "event_time", "text", "retweet_count", "in_reply_to_screen_name", "screen_name",
+              "hashtags", "urls", "mentions")
+    return feed_statuses(spark, table_dir, *parsed).select(
         "msg_id",
         "id",
         F.col("event_time").alias("created_at"),
@@ -136,155 +138,155 @@ def parse_statuses(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def feed_message_kinds(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.feed_message_kinds(feed_messages(spark, table_dir))
+    return feed_stats.feed_message_kinds(feed_messages(spark, table_dir, "has_delete", "has_limit", "has_scrub_geo", "has_warning"))
 
 
 def influential_users(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.influential_users(feed_statuses(spark, table_dir))
+    return feed_stats.influential_users(feed_statuses(spark, table_dir, "screen_name", "retweet_count"))
 
 
 def influential_users_top_k(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.influential_users_top_k(feed_statuses(spark, table_dir), 100)
+    return feed_stats.influential_users_top_k(feed_statuses(spark, table_dir, "screen_name", "retweet_count"), 100)
 
 
 def influential_users_by_hour(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.influential_users_by_hour(feed_statuses(spark, table_dir))
+    return feed_stats.influential_users_by_hour(feed_statuses(spark, table_dir, "hour", "screen_name", "retweet_count"))
 
 
 def influential_users_distinct(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.influential_users_distinct(feed_statuses(spark, table_dir))
+    return feed_stats.influential_users_distinct(feed_statuses(spark, table_dir, "id", "screen_name", "retweet_count"))
 
 
 def author_activity(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.author_activity(feed_statuses(spark, table_dir))
+    return feed_stats.author_activity(feed_statuses(spark, table_dir, "id", "screen_name", "event_time", "in_reply_to_screen_name"))
 
 
 def statuses_per_hour(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.statuses_per_hour(feed_statuses(spark, table_dir))
+    return feed_stats.statuses_per_hour(feed_statuses(spark, table_dir, "id", "hour"))
 
 
 def late_arrivals(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.late_arrivals(feed_statuses(spark, table_dir))
+    return feed_stats.late_arrivals(feed_statuses(spark, table_dir, "event_time", "hour"))
 
 
 def duplicate_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.duplicate_deliveries(feed_statuses(spark, table_dir))
+    return feed_stats.duplicate_deliveries(feed_statuses(spark, table_dir, "id"))
 
 
 def deleted_statuses(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.deleted_statuses(feed_messages(spark, table_dir))
+    return feed_stats.deleted_statuses(feed_messages(spark, table_dir, "id", "screen_name", "deleted_id"))
 
 
 def feed_sample(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.feed_sample(feed_statuses(spark, table_dir), 0.1, 42)
+    return feed_stats.feed_sample(feed_statuses(spark, table_dir, "id"), 0.1, 42)
 
 
 def feed_keyword_filter(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.feed_keyword_filter(feed_statuses(spark, table_dir), "Ka, lo ")
+    return feed_stats.feed_keyword_filter(feed_statuses(spark, table_dir, "text"), "Ka, lo ")
 
 
 def keyword_hour_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.keyword_hour_counts(feed_statuses(spark, table_dir), "ka, lo, sol")
+    return feed_stats.keyword_hour_counts(feed_statuses(spark, table_dir, "hour", "text"), "ka, lo, sol")
 
 
 def status_word_count(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.status_word_count(feed_statuses(spark, table_dir))
+    return feed_stats.status_word_count(feed_statuses(spark, table_dir, "text"))
 
 
 def status_urls(spark: SparkSession, table_dir: str) -> DataFrame:
-    return ent.status_urls(feed_statuses(spark, table_dir))
+    return ent.status_urls(feed_statuses(spark, table_dir, "id", "screen_name", "urls"))
 
 
 def text_with_urls(spark: SparkSession, table_dir: str) -> DataFrame:
-    return ent.text_with_urls(feed_statuses(spark, table_dir))
+    return ent.text_with_urls(feed_statuses(spark, table_dir, "id", "text", "urls"))
 
 
 def status_hashtags(spark: SparkSession, table_dir: str) -> DataFrame:
-    return ent.status_hashtags(feed_statuses(spark, table_dir))
+    return ent.status_hashtags(feed_statuses(spark, table_dir, "id", "screen_name", "hashtags"))
 
 
 def status_mentions(spark: SparkSession, table_dir: str) -> DataFrame:
-    return ent.status_mentions(feed_statuses(spark, table_dir))
+    return ent.status_mentions(feed_statuses(spark, table_dir, "id", "screen_name", "mentions"))
 
 
 def status_digest(spark: SparkSession, table_dir: str) -> DataFrame:
-    return ent.status_digest(feed_statuses(spark, table_dir))
+    return ent.status_digest(feed_statuses(spark, table_dir, "id", "screen_name", "mentions", "in_reply_to_screen_name", "text"))
 
 
 def hashtag_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.hashtag_counts(feed_statuses(spark, table_dir))
+    return feed_stats.hashtag_counts(feed_statuses(spark, table_dir, "screen_name", "hashtags"))
 
 
 def hashtag_reach(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.hashtag_reach(feed_statuses(spark, table_dir))
+    return feed_stats.hashtag_reach(feed_statuses(spark, table_dir, "screen_name", "retweet_count", "hashtags"))
 
 
 def top_hashtags_per_hour(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.top_hashtags_per_hour(feed_statuses(spark, table_dir), 10)
+    return feed_stats.top_hashtags_per_hour(feed_statuses(spark, table_dir, "hour", "hashtags"), 10)
 
 
 def hashtag_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.hashtag_pairs(feed_statuses(spark, table_dir))
+    return feed_stats.hashtag_pairs(feed_statuses(spark, table_dir, "hashtags"))
 
 
 def mention_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.mention_counts(feed_statuses(spark, table_dir))
+    return feed_stats.mention_counts(feed_statuses(spark, table_dir, "screen_name", "mentions"))
 
 
 def url_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.url_counts(feed_statuses(spark, table_dir))
+    return feed_stats.url_counts(feed_statuses(spark, table_dir, "screen_name", "urls"))
 
 
 def url_domains(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.url_domains(feed_statuses(spark, table_dir))
+    return feed_stats.url_domains(feed_statuses(spark, table_dir, "urls"))
 
 
 def url_users(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.url_users(feed_statuses(spark, table_dir))
+    return feed_stats.url_users(feed_statuses(spark, table_dir, "screen_name", "urls"))
 
 
 def approx_distinct_authors_per_hour(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.approx_distinct_authors_per_hour(feed_statuses(spark, table_dir))
+    return feed_stats.approx_distinct_authors_per_hour(feed_statuses(spark, table_dir, "hour", "screen_name"))
 
 
 def approx_retweet_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.approx_retweet_quantiles(feed_statuses(spark, table_dir))
+    return feed_stats.approx_retweet_quantiles(feed_statuses(spark, table_dir, "hour", "retweet_count"))
 
 
 def approx_top_hashtags(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.approx_top_hashtags(feed_statuses(spark, table_dir))
+    return feed_stats.approx_top_hashtags(feed_statuses(spark, table_dir, "hashtags"))
 
 
 # ------------------------------------------------------------ graph
 
 
 def mention_edges(spark: SparkSession, table_dir: str) -> DataFrame:
-    return graph.mention_edges(feed_statuses(spark, table_dir))
+    return graph.mention_edges(feed_statuses(spark, table_dir, "screen_name", "mentions"))
 
 
 def reply_edges(spark: SparkSession, table_dir: str) -> DataFrame:
-    return graph.reply_edges(feed_statuses(spark, table_dir))
+    return graph.reply_edges(feed_statuses(spark, table_dir, "screen_name", "in_reply_to_screen_name"))
 
 
 def mutual_mentions(spark: SparkSession, table_dir: str) -> DataFrame:
-    return graph.mutual_mentions(graph.mention_edges(feed_statuses(spark, table_dir)))
+    return graph.mutual_mentions(graph.mention_edges(feed_statuses(spark, table_dir, "screen_name", "mentions")))
 
 
 def mention_reach_two_hops(spark: SparkSession, table_dir: str) -> DataFrame:
-    return graph.mention_reach_two_hops(feed_statuses(spark, table_dir))
+    return graph.mention_reach_two_hops(feed_statuses(spark, table_dir, "screen_name", "mentions"))
 
 
 def mention_pagerank(spark: SparkSession, table_dir: str) -> DataFrame:
     """PageRank of the mention graph; needs a reliable checkpoint folder on the session."""
-    return graph.mention_pagerank(feed_statuses(spark, table_dir))
+    return graph.mention_pagerank(feed_statuses(spark, table_dir, "screen_name", "mentions"))
 
 
 def conversation_components(spark: SparkSession, table_dir: str) -> DataFrame:
     """Connected users; needs a reliable checkpoint folder on the session."""
-    return graph.conversation_components(feed_statuses(spark, table_dir))
+    return graph.conversation_components(feed_statuses(spark, table_dir, "screen_name", "mentions", "in_reply_to_screen_name"))
 
 
 def hashtag_communities(spark: SparkSession, table_dir: str) -> DataFrame:
     """Hashtag topics from co-occurrence; needs a reliable checkpoint folder on the session."""
-    st = feed_statuses(spark, table_dir)
+    st = feed_statuses(spark, table_dir, "screen_name", "hashtags")
     return graph.hashtag_communities(feed_stats.hashtag_pairs(st), feed_stats.hashtag_counts(st))

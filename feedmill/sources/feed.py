@@ -22,6 +22,8 @@ filter on a parsed field cannot be pushed below it and re-run the parser.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,54 +121,121 @@ def _field_list(arr: Column, field: str) -> Column:
     return F.coalesce(F.transform(arr, lambda e: e[field]), _empty_strings())
 
 
-def parse_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the parsed, typed columns of every feed message.
+# For each parsed column, the message fields it is read from.
+_SOURCES: dict[str, tuple[str, ...]] = {
+    "id": ("id",),
+    "created_at_text": ("created_at",),
+    "event_time": ("created_at",),
+    "hour": ("created_at",),
+    "text": ("text",),
+    "retweet_count": ("retweet_count",),
+    "in_reply_to_screen_name": ("in_reply_to_screen_name",),
+    "screen_name": (),
+    "hashtags": ("entities.hashtags",),
+    "urls": ("entities.urls",),
+    "mentions": ("entities.user_mentions",),
+    "deleted_id": ("delete",),
+    "has_delete": ("delete",),
+    "has_limit": ("limit",),
+    "has_scrub_geo": ("scrub_geo",),
+    "has_warning": ("warning",),
+}
+
+PARSED_COLUMNS = tuple(_SOURCES)
+
+
+def message_schema(columns: Iterable[str] | None = None) -> T.StructType:
+    """The part of ``MESSAGE_SCHEMA`` needed to derive ``columns`` (all when None).
 
-    Returns ``feed`` with these columns added:
-    ``is_object, is_status, id, created_at_text, event_time, hour, text,
-    retweet_count, in_reply_to_screen_name, screen_name, hashtags, urls,
-    mentions, deleted_id, has_delete, has_limit, has_scrub_geo, has_warning``.
+    The author and the corrupt-record marker are always included, since
+    every parsed row needs them to decide whether it is a status.  A
+    narrower schema lets the JSON parser skip whole subtrees.
     """
+    if columns is None:
+        return MESSAGE_SCHEMA
+    wanted = {"user", "_corrupt_record"}
+    nested: dict[str, set[str]] = {}
+    for c in columns:
+        if c not in _SOURCES:
+            raise ValueError(f"unknown parsed column {c!r}; expected one of {PARSED_COLUMNS}")
+        for path in _SOURCES[c]:
+            top, _, sub = path.partition(".")
+            wanted.add(top)
+            if sub:
+                nested.setdefault(top, set()).add(sub)
+    fields = []
+    for f in MESSAGE_SCHEMA.fields:
+        if f.name not in wanted:
+            continue
+        if f.name in nested:
+            inner = [g for g in f.dataType.fields if g.name in nested[f.name]]
+            f = T.StructField(f.name, T.StructType(inner))
+        fields.append(f)
+    return T.StructType(fields)
+
+
+def parse_feed(
+    feed: DataFrame, value_col: str = "value", columns: Iterable[str] | None = None
+) -> DataFrame:
+    """Add ``is_object``, ``is_status`` and the parsed, typed columns of every message.
+
+    ``columns`` names the parsed columns wanted (default: all of
+    ``PARSED_COLUMNS``); only the message fields they need are parsed.
+    The input columns are carried along unchanged.
+    """
+    wanted = list(PARSED_COLUMNS if columns is None else dict.fromkeys(columns))
     value = F.col(value_col)
-    parsed = F.from_json(value, MESSAGE_SCHEMA, JSON_OPTIONS)
+    parsed = F.from_json(value, message_schema(wanted), JSON_OPTIONS)
     keep = [F.col(c) for c in feed.columns]
-    one = feed.select(
-        *keep, F.inline(F.array(F.struct(parsed.alias("m"))))
-    )
+    one = feed.select(*keep, F.inline(F.array(F.struct(parsed.alias("m")))))
     m = F.col("m")
     is_object = is_json_object(value, m)
     screen_name = m["user"]["screen_name"]
-    event_time = parse_created_at(m["created_at"])
+
+    def derive(name: str) -> Column:
+        if name == "id":
+            return m["id"]
+        if name == "created_at_text":
+            return m["created_at"]
+        if name == "event_time":
+            return parse_created_at(m["created_at"])
+        if name == "hour":
+            return hour_start(parse_created_at(m["created_at"]))
+        if name == "text":
+            return m["text"]
+        if name == "retweet_count":
+            return integer_or_null(m["retweet_count"])
+        if name == "in_reply_to_screen_name":
+            return m["in_reply_to_screen_name"]
+        if name == "screen_name":
+            return screen_name
+        if name == "hashtags":
+            return _field_list(m["entities"]["hashtags"], "text")
+        if name == "urls":
+            return _field_list(m["entities"]["urls"], "expanded_url")
+        if name == "mentions":
+            return _field_list(m["entities"]["user_mentions"], "screen_name")
+        if name == "deleted_id":
+            return m["delete"]["status"]["id"]
+        if name == "has_delete":
+            return m["delete"].isNotNull()
+        return m[name.removeprefix("has_")].isNotNull()
+
     return one.select(
         *keep,
         is_object.alias("is_object"),
         (is_object & screen_name.isNotNull()).alias("is_status"),
-        m["id"].alias("id"),
-        m["created_at"].alias("created_at_text"),
-        event_time.alias("event_time"),
-        hour_start(event_time).alias("hour"),
-        m["text"].alias("text"),
-        integer_or_null(m["retweet_count"]).alias("retweet_count"),
-        m["in_reply_to_screen_name"].alias("in_reply_to_screen_name"),
-        screen_name.alias("screen_name"),
-        _field_list(m["entities"]["hashtags"], "text").alias("hashtags"),
-        _field_list(m["entities"]["urls"], "expanded_url").alias("urls"),
-        _field_list(m["entities"]["user_mentions"], "screen_name").alias("mentions"),
-        m["delete"]["status"]["id"].alias("deleted_id"),
-        m["delete"].isNotNull().alias("has_delete"),
-        m["limit"].isNotNull().alias("has_limit"),
-        m["scrub_geo"].isNotNull().alias("has_scrub_geo"),
-        m["warning"].isNotNull().alias("has_warning"),
+        *[derive(c).alias(c) for c in wanted],
     )
 
 
-def statuses(feed: DataFrame, value_col: str = "value") -> DataFrame:
-    """Only the status messages of ``feed``, with the parsed columns of ``parse_feed``.
+def statuses(feed: DataFrame, value_col: str = "value", columns: Iterable[str] | None = None) -> DataFrame:
+    """Only the status messages of ``feed``, with the parsed ``columns`` (default all).
 
     Notices, blank lines, junk and cut-off JSON are dropped; redelivered
     statuses stay as separate rows.
     """
-    return parse_feed(feed, value_col).where(F.col("is_status"))
+    return parse_feed(feed, value_col, columns).where(F.col("is_status"))
 
 
 def message_kind() -> Column:

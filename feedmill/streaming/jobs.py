@@ -23,8 +23,10 @@ from feedmill.streaming import archive
 from feedmill.streaming.sources import feed_stream, text_stream
 
 
-def _statuses(spark: SparkSession, landing_path: str, max_files: int | None) -> DataFrame:
-    return archive.status_filter(feed_stream(spark, landing_path, max_files))
+def _statuses(
+    spark: SparkSession, landing_path: str, max_files: int | None, *columns: str
+) -> DataFrame:
+    return archive.status_filter(feed_stream(spark, landing_path, max_files), columns or None)
 
 
 def status_hourly_archive(
@@ -38,7 +40,7 @@ def status_hourly_archive(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Archive every status of the feed, unchanged, under its creation hour."""
-    stamped = archive.stamp_event_time(_statuses(spark, landing_path, max_files_per_trigger))
+    stamped = archive.stamp_event_time(_statuses(spark, landing_path, max_files_per_trigger, "event_time"))
     return archive.hourly_archive(
         stamped, archive_path, checkpoint_path, max_records_per_file, interval, available_now
     )
@@ -55,7 +57,7 @@ def keyword_archive(
     interval: str = "600 seconds",
 ) -> StreamingQuery:
     """Archive by hour only the statuses whose text holds one of ``keywords``."""
-    kept = archive.keyword_filter(_statuses(spark, landing_path, None), keywords)
+    kept = archive.keyword_filter(_statuses(spark, landing_path, None, "event_time", "text"), keywords)
     return archive.hourly_archive(
         archive.stamp_event_time(kept), archive_path, checkpoint_path, max_records_per_file, interval, available_now
     )
@@ -73,7 +75,7 @@ def sample_archive(
     interval: str = "600 seconds",
 ) -> StreamingQuery:
     """Archive by hour a repeatable sample of the statuses, chosen by status id."""
-    kept = archive.sample_filter(_statuses(spark, landing_path, None), fraction, seed)
+    kept = archive.sample_filter(_statuses(spark, landing_path, None, "event_time", "id"), fraction, seed)
     return archive.hourly_archive(
         archive.stamp_event_time(kept), archive_path, checkpoint_path, max_records_per_file, interval, available_now
     )
@@ -91,7 +93,7 @@ def influential_users(
     spark: SparkSession, landing_path: str, table_root: str, checkpoint_path: str, available_now: bool = False
 ) -> StreamingQuery:
     """Running retweet totals per author of the live feed, kept as complete snapshots."""
-    result = agg.running_influential_users(_statuses(spark, landing_path, None))
+    result = agg.running_influential_users(_statuses(spark, landing_path, None, "screen_name", "retweet_count"))
     return agg.complete_to_snapshots(result, table_root, checkpoint_path, available_now)
 
 
@@ -117,7 +119,7 @@ def statuses_per_hour(
     allowance: str = "4 days",
 ) -> StreamingQuery:
     """Status counts per event hour, each hour appended once its allowance has passed."""
-    result = agg.hourly_status_counts(_statuses(spark, landing_path, None), allowance)
+    result = agg.hourly_status_counts(_statuses(spark, landing_path, None, "hour"), allowance)
     return agg.append_to_parquet(result, output_path, checkpoint_path, available_now)
 
 
@@ -130,7 +132,7 @@ def hashtag_hour_counts(
     allowance: str = "4 days",
 ) -> StreamingQuery:
     """Hashtag uses per event hour, each hour appended once its allowance has passed."""
-    result = agg.hourly_hashtag_counts(_statuses(spark, landing_path, None), allowance)
+    result = agg.hourly_hashtag_counts(_statuses(spark, landing_path, None, "hour", "hashtags"), allowance)
     return agg.append_to_parquet(result, output_path, checkpoint_path, available_now)
 
 
@@ -150,7 +152,7 @@ def dedup_statuses(
     redelivery_window: str = "1 hour",
 ) -> StreamingQuery:
     """Pass each status id on once, at its first delivery, appending to Parquet."""
-    result = agg.first_deliveries(_statuses(spark, landing_path, None), redelivery_window)
+    result = agg.first_deliveries(_statuses(spark, landing_path, None, "id"), redelivery_window)
     return agg.append_to_parquet(result, output_path, checkpoint_path, available_now)
 
 
