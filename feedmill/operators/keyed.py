@@ -53,6 +53,17 @@ def count_cells(word_counts: DataFrame) -> DataFrame:
     )
 
 
+def keyed_upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """``current`` with every row of ``updates`` inserted or replacing the row with its key.
+
+    Rows whose key is absent from ``updates`` survive unchanged; a stored
+    value is replaced, never added to.  ``updates`` must hold each key once
+    (see ``check_update``).
+    """
+    survivors = current.join(updates.select(*keys), keys, "left_anti")
+    return survivors.unionByName(updates.select(*current.columns))
+
+
 def upsert_cells(current: DataFrame, updates: DataFrame, written_at=None) -> DataFrame:
     """The table after replacing or inserting every cell of ``updates``.
 

@@ -249,3 +249,19 @@ def message_kind() -> Column:
         .when(F.col("has_warning"), F.lit("warning"))
         .otherwise(F.lit("other"))
     )
+
+
+def drop_malformed(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """Only the messages that are one valid JSON object; blank, junk and cut-off lines are skipped."""
+    parsed = parse_feed(messages, value_col, columns=[])
+    return parsed.where(F.col("is_object")).select(*messages.columns)
+
+
+def tweet_scan(spark, paths, columns: Iterable[str] | None = None) -> DataFrame:
+    """Statuses of JSON-lines files (one message per line), with the parsed ``columns``.
+
+    Only line feeds end a message, so a carriage return stays inside it.
+    """
+    path_list = [paths] if isinstance(paths, str) else list(paths)
+    lines = spark.read.option("lineSep", "\n").text(path_list)
+    return statuses(lines, columns=columns)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from feedmill.operators import entities, feed_stats
-from feedmill.sources.feed import parse_feed, statuses
+from feedmill.sources.feed import drop_malformed, parse_feed, statuses, tweet_scan
 
 # Made-up feed messages: five statuses, two notices, a cut-off line, a blank
 # line and plain text.
@@ -126,3 +127,12 @@ def test_narrow_parse_gives_the_same_rows(spark):
         "msg_id", "screen_name", "retweet_count"
     ).collect()
     assert sorted(full) == sorted(narrow)
+
+
+def test_drop_malformed_and_tweet_scan(spark, scratch):
+    kept = drop_malformed(feed_df(spark))
+    assert kept.count() == 7
+    path = os.path.join(scratch, "feed.jsonl")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(MESSAGES) + "\n")
+    assert sorted(r.id for r in tweet_scan(spark, path, ["id"]).collect()) == [1, 2, 3, 4, 5]

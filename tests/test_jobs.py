@@ -149,3 +149,10 @@ def test_archive_backfill_rerun_is_idempotent_and_range_read_prunes(spark, scrat
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
     counts = {(r.hour,): r.messages for r in jobs.archive_hourly_counts(jobs.read_archive(spark, out)).collect()}
     assert sum(counts.values()) == 5
+
+
+def test_generic_keyed_upsert(spark):
+    current = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    updates = spark.createDataFrame([("b", 5), ("c", 7)], "k string, v long")
+    got = sorted(tuple(r) for r in keyed.keyed_upsert(current, updates, ["k"]).collect())
+    assert got == [("a", 1), ("b", 5), ("c", 7)]
