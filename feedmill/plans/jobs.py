@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,22 +83,30 @@ def import_cells(spark: SparkSession, cells: DataFrame, table_root: str) -> int:
     """Create a keyed snapshot table from existing cells; exact copies are merged."""
     clean = keyed.distinct_cells(
         cells.select(*keyed.CELL_KEYS, "value", F.col("written_at").cast("timestamp").alias("written_at"))
-    )
-    keyed.check_update(clean)
-    return SnapshotTable(spark, table_root).write(clean)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        keyed.check_update(clean)
+        return SnapshotTable(spark, table_root).write(clean)
+    finally:
+        clean.unpersist()
 
 
 def upsert_into(spark: SparkSession, updates: DataFrame, table_root: str, tag: str | None = None) -> DataFrame:
     """Replace or insert the cells of ``updates`` as a new version of the keyed table.
 
-    The update is validated first (no null or repeated cell keys).  The new
-    version is complete on its own; until it is committed readers keep
-    seeing the previous one.  ``tag`` makes a replayed write a no-op.
+    The update is validated first (no null or repeated cell keys); it is
+    persisted for the check and the write so that computing it (a word
+    count over all text, say) happens once.  The new version is complete on
+    its own; until it is committed readers keep seeing the previous one.
+    ``tag`` makes a replayed write a no-op.
     """
-    keyed.check_update(updates)
-    table = SnapshotTable(spark, table_root)
-    current = table.read()
-    version = table.write(keyed.upsert_cells(current, updates), tag=tag)
+    updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        keyed.check_update(updates)
+        table = SnapshotTable(spark, table_root)
+        version = table.write(keyed.upsert_cells(table.read(), updates), tag=tag)
+    finally:
+        updates.unpersist()
     return table.read(version)
 
 

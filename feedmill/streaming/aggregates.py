@@ -15,9 +15,9 @@ Hourly counts (``append`` results)
     anything twice.
 
 Deduplication
-    ``applyInPandasWithState`` keeps one small state per status id with an
-    event-time timeout, so the first delivery (smallest ``msg_id``) passes
-    and later ones are dropped while state stays bounded.
+    Each micro-batch is reduced to its first delivery per status id and
+    anti-joined with a table of ids already passed on, read only for the
+    hours inside the redelivery window; all of it runs in the JVM.
 
 Keyed-table upsert
     Running word counts in update mode; each batch's changed counts are
@@ -26,17 +26,16 @@ Keyed-table upsert
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from feedmill.functions.text import tokens
 from feedmill.operators import feed_stats, keyed, orders
 from feedmill.plans.jobs import upsert_into
 from feedmill.sources.orders import parse_order_lines
-from feedmill.sources.snapshots import SnapshotTable
-from feedmill.streaming.first_delivery import OUTPUT_SCHEMA, STATE_SCHEMA, first_delivery
+from feedmill.sources.snapshots import SnapshotTable, path_exists
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -141,27 +140,92 @@ def open_groups(spark: SparkSession, checkpoint_path: str) -> DataFrame:
 
 # ------------------------------------------------------------ deduplication
 
-def first_deliveries(status_rows: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
-    """Streaming ``(id, msg_id, value)``: each status id once, at its first delivery.
+SECONDS_PER_DAY = 86400
 
-    Redeliveries arrive within ``redelivery_window`` of the first copy.  An
-    id's state expires once the arrival-time watermark (latest arrival
-    minus the window) passes its first arrival; a copy arriving later than
-    that would be behind the watermark and is dropped as late, so state
-    stays bounded by the ids seen within one window.
-    Statuses without an integer id are passed on every time.
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def first_deliveries_to_folder(
+    status_rows: DataFrame,
+    output_path: str,
+    seen_path: str,
+    checkpoint_path: str,
+    redelivery_window_seconds: int = 3600,
+    available_now: bool = False,
+    interval: str = "60 seconds",
+) -> StreamingQuery:
+    """Pass each status id on once, at its first delivery (smallest ``msg_id``).
+
+    Every micro-batch, as a plain DataFrame job:
+
+    1. reduce the batch to its first delivery per id (``min_by`` on
+       ``msg_id``, combined map side);
+    2. drop ids already passed on, found in the seen-id table; redeliveries
+       arrive within ``redelivery_window_seconds`` of the first copy, so only
+       the day folders of the seen table reaching into that window are read,
+       which bounds the working state however long the stream runs;
+    3. append the survivors, plus every status without an integer id, to
+       ``output_path/batch=<id>``, then record the survivors' ids in
+       ``seen_path/day=<first arrival day>``.
+
+    The output write is skipped when its batch folder is already committed,
+    so a batch replayed after a failure emits nothing twice; files of a
+    failed attempt never leave the committer's temporary folder, so the
+    retry appends next to nothing.  A replay may record seen ids twice,
+    which the anti join ignores.
     """
-    with_id = (
-        status_rows.where(F.col("id").isNotNull())
-        .select("id", "msg_id", "value", "received_at")
-        .withWatermark("received_at", redelivery_window)
-        .groupBy("id")
-        .applyInPandasWithState(
-            first_delivery, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-        )
+    spark = status_rows.sparkSession
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        out_dir = f"{output_path}/batch={batch_id}"
+        rows = batch.select("id", "msg_id", "value", "received_at").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            earliest = rows.agg(F.min("received_at")).first()[0]
+            if earliest is None:
+                return
+            cutoff = int(earliest.timestamp()) - redelivery_window_seconds
+            firsts = (
+                rows.where(F.col("id").isNotNull())
+                .groupBy("id")
+                .agg(F.min_by(F.struct("msg_id", "value", "received_at"), F.col("msg_id")).alias("f"))
+                .select("id", "f.*")
+            )
+            if path_exists(spark, seen_path):
+                seen = (
+                    spark.read.schema("id bigint, day bigint")
+                    .parquet(seen_path)
+                    .where(F.col("day") >= cutoff - cutoff % SECONDS_PER_DAY)
+                    .select("id")
+                )
+                firsts = firsts.join(seen, "id", "left_anti")
+            firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
+            if not _committed(spark, out_dir):
+                passed = firsts.select("id", "msg_id", "value").unionByName(
+                    rows.where(F.col("id").isNull()).select("id", "msg_id", "value")
+                )
+                passed.write.mode("append").parquet(out_dir)
+            secs = F.unix_seconds("received_at")
+            (
+                firsts.select("id", (secs - F.pmod(secs, F.lit(SECONDS_PER_DAY))).alias("day"))
+                .write.mode("append")
+                .partitionBy("day")
+                .parquet(seen_path)
+            )
+            firsts.unpersist()
+        finally:
+            rows.unpersist()
+
+    writer = status_rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(store)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_first_deliveries(spark: SparkSession, output_path: str) -> DataFrame:
+    """``(id, msg_id, value)`` passed on so far by ``first_deliveries_to_folder``."""
+    return spark.read.parquet(output_path).select(
+        F.col("id").cast("bigint"), F.col("msg_id").cast("bigint"), F.col("value").cast("string")
     )
-    without_id = status_rows.where(F.col("id").isNull()).select("id", "msg_id", "value")
-    return with_id.unionByName(without_id)
 
 
 # ------------------------------------------------------------ keyed-table upsert

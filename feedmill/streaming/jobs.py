@@ -149,11 +149,22 @@ def dedup_statuses(
     output_path: str,
     checkpoint_path: str,
     available_now: bool = False,
-    redelivery_window: str = "1 hour",
+    redelivery_window_seconds: int = 3600,
 ) -> StreamingQuery:
-    """Pass each status id on once, at its first delivery, appending to Parquet."""
-    result = agg.first_deliveries(_statuses(spark, landing_path, None, "id"), redelivery_window)
-    return agg.append_to_parquet(result, output_path, checkpoint_path, available_now)
+    """Pass each status id on once, at its first delivery, into ``output_path``.
+
+    The ids already passed on are kept next to the checkpoint, in
+    ``<checkpoint_path>/seen``.
+    """
+    rows = _statuses(spark, landing_path, None, "id")
+    return agg.first_deliveries_to_folder(
+        rows, output_path, f"{checkpoint_path}/seen", checkpoint_path, redelivery_window_seconds, available_now
+    )
+
+
+def final_first_deliveries(spark: SparkSession, output_path: str) -> DataFrame:
+    """Statuses passed on so far by ``dedup_statuses``."""
+    return agg.read_first_deliveries(spark, output_path)
 
 
 def word_count_upsert(

@@ -78,7 +78,7 @@ def test_dedup_passes_first_delivery_once_across_restarts(spark, scratch):
     sjobs.dedup_statuses(spark, landing, out, ck, available_now=True).awaitTermination()
     land(spark, feed_rows([b, no_id], start_id=5, start=dt.datetime(2024, 1, 2, 0, 4, tzinfo=UTC)), landing)
     sjobs.dedup_statuses(spark, landing, out, ck, available_now=True).awaitTermination()
-    got = sorted((r.msg_id, r.id) for r in spark.read.parquet(out).collect())
+    got = sorted((r.msg_id, r.id) for r in sjobs.final_first_deliveries(spark, out).collect())
     assert got == [(1, 1), (2, 2), (4, None), (6, None)]
 
 
