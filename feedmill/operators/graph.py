@@ -124,7 +124,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-6,
+    tol: float = 1e-4,
     max_iter: int = 300,
     check_every: int = 10,
 ) -> DataFrame:
@@ -141,7 +141,9 @@ def pagerank(
     and one aggregation per iteration, no global sum) and normalises once at
     the end.  Every ``check_every`` iterations ``x`` is checkpointed and the
     largest relative change since the previous check is measured; the loop
-    stops when it falls below ``tol``.
+    stops when it falls below ``tol``.  Changes shrink by at least
+    ``damping ** check_every`` per check, so the error left after stopping is
+    about a quarter of ``tol`` (relative) for the defaults.
     """
     nodes = _checkpointed(nodes.select("node").distinct())
     n = nodes.count()
