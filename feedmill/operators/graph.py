@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.feed_stats import hashtag_pairs
 from feedmill.plans.workspace import shared_root
 
 
@@ -289,25 +290,48 @@ def label_propagation(
     return labels
 
 
-def hashtag_communities(pairs: DataFrame, uses: DataFrame, min_statuses: int = 2) -> DataFrame:
+def hashtag_communities(
+    statuses: DataFrame, min_statuses: int = 2, min_jaccard: float = 0.02
+) -> DataFrame:
     """``(hashtag, community, size, uses)``: topics from hashtag co-occurrence.
 
-    ``pairs`` is ``hashtag_pairs`` output and ``uses`` is ``hashtag_counts``
-    output.  Pairs seen together in at least ``min_statuses`` statuses
-    become weighted edges; label propagation groups the hashtags, and each
-    community is named by its most used hashtag (smallest name on ties).
-    Hashtags without a strong enough pair form their own community.
+    Two hashtags are linked when at least ``min_statuses`` statuses carry
+    both and their Jaccard similarity (statuses with both over statuses
+    with either) is at least ``min_jaccard``; the similarity is the edge
+    weight.  Weighting by similarity rather than raw co-occurrence keeps a
+    few very popular hashtags from pulling everything into one community.
+    Label propagation then groups the hashtags, and each community is named
+    by its most used hashtag (smallest name on ties).  Hashtags without a
+    strong enough link form their own community.
+
+    The per-status hashtag lists are checkpointed once, so the feed is read
+    a single time for the counts, the pairs and the graph.
     """
-    edges = pairs.where(F.col("statuses") >= min_statuses).select(
-        F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), F.col("statuses").cast("double").alias("w")
+    tagged = _checkpointed(
+        statuses.select(_non_null("hashtags").alias("hashtags")).where(F.size("hashtags") > 0)
+    )
+    uses = tagged.select(F.explode("hashtags").alias("hashtag")).groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("uses")
+    )
+    carried = tagged.select(F.explode(F.array_distinct("hashtags")).alias("hashtag")).groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("carried")
     )
-    nodes = uses.select(F.col("hashtag").alias("node"))
-    labels = label_propagation(nodes, edges)
-    tagged = labels.join(uses.select(F.col("hashtag").alias("node"), "uses"), "node")
-    names = tagged.groupBy("label").agg(
+    pairs = hashtag_pairs(tagged)
+    edges = (
+        pairs.where(F.col("statuses") >= min_statuses)
+        .join(carried.select(F.col("hashtag").alias("tag_a"), F.col("carried").alias("na")), "tag_a")
+        .join(carried.select(F.col("hashtag").alias("tag_b"), F.col("carried").alias("nb")), "tag_b")
+        .select(
+            F.col("tag_a").alias("src"),
+            F.col("tag_b").alias("dst"),
+            (F.col("statuses") / (F.col("na") + F.col("nb") - F.col("statuses"))).alias("w"),
+        )
+        .where(F.col("w") >= min_jaccard)
+    )
+    labels = label_propagation(uses.select(F.col("hashtag").alias("node")), edges)
+    named = labels.join(uses.select(F.col("hashtag").alias("node"), "uses"), "node")
+    names = named.groupBy("label").agg(
         F.min_by("node", F.struct(-F.col("uses"), F.col("node"))).alias("community"),
         F.count(F.lit(1)).alias("size"),
     )
-    return tagged.join(names, "label").select(
-        F.col("node").alias("hashtag"), "community", "size", "uses"
-    )
+    return named.join(names, "label").select(F.col("node").alias("hashtag"), "community", "size", "uses")

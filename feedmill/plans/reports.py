@@ -288,5 +288,4 @@ def conversation_components(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def hashtag_communities(spark: SparkSession, table_dir: str) -> DataFrame:
     """Hashtag topics from co-occurrence; needs a reliable checkpoint folder on the session."""
-    st = feed_statuses(spark, table_dir, "screen_name", "hashtags")
-    return graph.hashtag_communities(feed_stats.hashtag_pairs(st), feed_stats.hashtag_counts(st))
+    return graph.hashtag_communities(feed_statuses(spark, table_dir, "hashtags"))

@@ -125,3 +125,13 @@ def test_hashtag_communities_cover_every_hashtag(spark, sf001):
         sizes[r.community] = sizes.get(r.community, 0) + 1
     assert all(sizes[r.community] == r.size for r in comm)
     assert all(r.community in {c.hashtag for c in comm} for r in comm)
+
+
+def test_hashtag_communities_split_by_co_occurrence(spark):
+    # Made-up statuses: two pairs of tags that always travel together, one loner.
+    rows = [(["a", "b"],)] * 3 + [(["c", "d"],)] * 3 + [(["e"],)] + [(["a", "c"],)]
+    st = spark.createDataFrame(rows, "hashtags array<string>")
+    got = {r.hashtag: (r.community, r.size) for r in graph.hashtag_communities(st).collect()}
+    assert got["a"][0] == got["b"][0] and got["c"][0] == got["d"][0]
+    assert got["a"][0] != got["c"][0]
+    assert got["e"] == ("e", 1)
