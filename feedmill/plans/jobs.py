@@ -126,8 +126,9 @@ def scheduled_word_count(
 ) -> DataFrame:
     """Word counts per fixed-length slot of landing time in ``[start, end)``.
 
-    ``lines`` has ``landed_at`` and ``value``.  Slots are aligned to
-    ``start``.  Counts are combined map side per (slot, word); the
+    ``lines`` has ``landed_at`` and ``value``; the range condition is on
+    the raw column, so a Parquet scan pushes it down and skips row groups
+    outside the range.  Slots are aligned to ``start``.  Counts are combined map side per (slot, word); the
     ``rebalance`` hint then gathers each slot into few tasks (splitting a
     very busy slot) so every slot folder gets few files.  Results are
     written partitioned by the slot's epoch second, overwriting only the
@@ -137,9 +138,9 @@ def scheduled_word_count(
     start_s = epoch_seconds(start)
     end_s = epoch_seconds(end)
     slot_s = minutes * 60
-    in_range = lines.where(
-        (F.unix_micros("landed_at") >= start_s * 1_000_000) & (F.unix_micros("landed_at") < end_s * 1_000_000)
-    )
+    lo = dt.datetime.fromtimestamp(start_s, dt.timezone.utc)
+    hi = dt.datetime.fromtimestamp(end_s, dt.timezone.utc)
+    in_range = lines.where((F.col("landed_at") >= F.lit(lo)) & (F.col("landed_at") < F.lit(hi)))
     counts = words.word_count_by(in_range, slot_start("landed_at", start_s, slot_s), "slot")
     (
         counts.select("word", "count", F.unix_seconds("slot").alias("slot_epoch"))
