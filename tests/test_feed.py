@@ -136,3 +136,18 @@ def test_drop_malformed_and_tweet_scan(spark, scratch):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("\n".join(MESSAGES) + "\n")
     assert sorted(r.id for r in tweet_scan(spark, path, ["id"]).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = {r.id: r.hour for r in statuses(feed_df(spark), columns=["id", "hour"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    expected = {
+        1: dt.datetime(2024, 1, 1, 5, tzinfo=dt.timezone.utc),
+        3: dt.datetime(2024, 1, 2, 0, tzinfo=dt.timezone.utc),
+    }
+    for key, hour in expected.items():
+        assert rows[key].replace(tzinfo=dt.timezone.utc) == hour
