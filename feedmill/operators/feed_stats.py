@@ -41,6 +41,21 @@ def influential_users(statuses: DataFrame) -> DataFrame:
     return author_retweets(statuses).groupBy("screen_name").agg(_total_retweets().alias("retweets"))
 
 
+def retweeted_authors(statuses: DataFrame) -> DataFrame:
+    """``(screen_name, retweets, retweeters)``: how often each original author is retweeted.
+
+    A retweet is a status carrying a nested original status; it is credited
+    to the original author, with the number of distinct accounts that
+    retweeted them.
+    """
+    return (
+        statuses.where(F.col("retweeted_author").isNotNull())
+        .groupBy(F.col("retweeted_author").alias("author"))
+        .agg(F.count(F.lit(1)).alias("retweets"), F.count_distinct("screen_name").alias("retweeters"))
+        .withColumnRenamed("author", "screen_name")
+    )
+
+
 def influential_users_top_k(statuses: DataFrame, k: int = 100) -> DataFrame:
     """``(screen_name, retweets, rank)`` for the ``k`` authors with the highest totals, ties kept."""
     return top_k_with_ties(influential_users(statuses), "retweets", k)

@@ -157,6 +157,11 @@ def influential_users_distinct(spark: SparkSession, table_dir: str) -> DataFrame
     return feed_stats.influential_users_distinct(feed_statuses(spark, table_dir, "id", "screen_name", "retweet_count"))
 
 
+def retweeted_authors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Retweets in the feed credited to the original authors."""
+    return feed_stats.retweeted_authors(feed_statuses(spark, table_dir, "screen_name", "retweeted_author"))
+
+
 def author_activity(spark: SparkSession, table_dir: str) -> DataFrame:
     return feed_stats.author_activity(feed_statuses(spark, table_dir, "id", "screen_name", "event_time", "in_reply_to_screen_name"))
 

@@ -211,6 +211,17 @@ SELECT screen_name, count(*)::BIGINT AS statuses, coalesce(sum(retweet_count), 0
 FROM counted GROUP BY screen_name
 """
 
+RETWEETED_AUTHORS_SQL = _MESSAGES + """
+SELECT original AS screen_name, count(*)::BIGINT AS retweets, count(DISTINCT screen_name)::BIGINT AS retweeters
+FROM (
+    SELECT screen_name,
+           CASE WHEN json_type(j, '$.retweeted_status.user.screen_name') = 'VARCHAR'
+                THEN json_extract_string(j, '$.retweeted_status.user.screen_name') END AS original
+    FROM st
+) WHERE original IS NOT NULL
+GROUP BY original
+"""
+
 AUTHOR_ACTIVITY_SQL = _MESSAGES + """
 SELECT screen_name, count(*)::BIGINT AS statuses, count(DISTINCT id)::BIGINT AS distinct_ids,
        min(event_time) AS first_created, max(event_time) AS last_created,
@@ -432,6 +443,7 @@ ORACLES: dict[str, str] = {
     "influential_users_top_k": INFLUENTIAL_USERS_TOP_K_SQL,
     "influential_users_by_hour": INFLUENTIAL_USERS_BY_HOUR_SQL,
     "influential_users_distinct": INFLUENTIAL_USERS_DISTINCT_SQL,
+    "retweeted_authors": RETWEETED_AUTHORS_SQL,
     "author_activity": AUTHOR_ACTIVITY_SQL,
     "statuses_per_hour": STATUSES_PER_HOUR_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,

@@ -68,6 +68,10 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField("limit", _STR),
         T.StructField("scrub_geo", _STR),
         T.StructField("warning", _STR),
+        T.StructField(
+            "retweeted_status",
+            T.StructType([T.StructField("user", T.StructType([T.StructField("screen_name", _STR)]))]),
+        ),
         T.StructField("_corrupt_record", _STR),
     ]
 )
@@ -139,6 +143,7 @@ _SOURCES: dict[str, tuple[str, ...]] = {
     "has_limit": ("limit",),
     "has_scrub_geo": ("scrub_geo",),
     "has_warning": ("warning",),
+    "retweeted_author": ("retweeted_status",),
 }
 
 PARSED_COLUMNS = tuple(_SOURCES)
@@ -219,6 +224,8 @@ def parse_feed(
             return m["delete"]["status"]["id"]
         if name == "has_delete":
             return m["delete"].isNotNull()
+        if name == "retweeted_author":
+            return m["retweeted_status"]["user"]["screen_name"]
         return m[name.removeprefix("has_")].isNotNull()
 
     return one.select(
