@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 import compare
@@ -11,9 +13,17 @@ REPORT_NAMES = {"word_count_files": "word_count"}
 RUN_NAMES = [n for n in runs_sql.ORACLES if n != "word_count_files"]
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    return compare.duck_connection(sf001)
+# The small copy of the tables with nulls, repeated rows and repeated keys
+# sits next to the scale-factor folders.
+TABLE_SETS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=TABLE_SETS)
+def tables(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is missing")
+    return path, compare.duck_connection(path)
 
 
 def check(df, con, sql):
@@ -24,11 +34,13 @@ def check(df, con, sql):
 
 
 @pytest.mark.parametrize("name", sorted(reports_sql.ORACLES))
-def test_report_matches_duckdb(spark, sf001, duck, name):
+def test_report_matches_duckdb(spark, tables, name):
+    table_dir, duck = tables
     fn = getattr(reports, REPORT_NAMES.get(name, name))
-    check(fn(spark, sf001), duck, reports_sql.ORACLES[name])
+    check(fn(spark, table_dir), duck, reports_sql.ORACLES[name])
 
 
 @pytest.mark.parametrize("name", sorted(RUN_NAMES))
-def test_job_matches_duckdb(spark, sf001, duck, name):
-    check(getattr(runs, name)(spark, sf001), duck, runs_sql.ORACLES[name])
+def test_job_matches_duckdb(spark, tables, name):
+    table_dir, duck = tables
+    check(getattr(runs, name)(spark, table_dir), duck, runs_sql.ORACLES[name])
