@@ -115,6 +115,50 @@ def mention_reach_two_hops(statuses: DataFrame) -> DataFrame:
     )
 
 
+def approx_mention_reach_two_hops(statuses: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """``(screen_name, direct, two_hop)`` with ``two_hop`` estimated from sketches.
+
+    Instead of listing every path ``a -> b -> c``, each name ``b`` gets one
+    HyperLogLog sketch of the names it mentions (a few kilobytes at most,
+    exact for small sets).  Each author's sketch of its own mentions is
+    unioned with the sketches of the names it mentions, so the work per
+    author grows with its out-degree only and a hub is shipped to its
+    mentioners as one small sketch, not as all of its edges.  The author
+    itself is taken out when a two-step cycle leads back to it.
+    """
+    base = _authors_and_pairs(statuses)
+    edges = base.where(F.col("dst").isNotNull())
+    own = edges.groupBy("src").agg(F.hll_sketch_agg("dst", lg_config_k).alias("sk"))
+    via = (
+        edges.join(own.select(F.col("src").alias("dst"), F.col("sk").alias("next")), "dst")
+        .select("src", F.col("next").alias("sk"))
+    )
+    union = (
+        own.unionByName(via)
+        .groupBy("src")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("reach"))
+    )
+    back = (
+        edges.alias("e")
+        .join(edges.alias("r"), (F.col("e.dst") == F.col("r.src")) & (F.col("r.dst") == F.col("e.src")))
+        .select(F.col("e.src").alias("src"))
+        .distinct()
+        .withColumn("cycle", F.lit(1))
+    )
+    direct = base.groupBy("src").agg(F.count("dst").alias("direct"))
+    return (
+        direct.join(union, "src", "left")
+        .join(back, "src", "left")
+        .select(
+            F.col("src").alias("screen_name"),
+            F.col("direct").cast("bigint").alias("direct"),
+            F.greatest(F.coalesce("reach", F.lit(0)) - F.coalesce("cycle", F.lit(0)), F.lit(0))
+            .cast("bigint")
+            .alias("two_hop"),
+        )
+    )
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
     shared_root(df.sparkSession)

@@ -281,6 +281,11 @@ def mention_reach_two_hops(spark: SparkSession, table_dir: str) -> DataFrame:
     return graph.mention_reach_two_hops(feed_statuses(spark, table_dir, "screen_name", "mentions"))
 
 
+def approx_mention_reach_two_hops(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Two-hop mention reach per author from unioned sketches; needs a reliable checkpoint folder."""
+    return graph.approx_mention_reach_two_hops(feed_statuses(spark, table_dir, "screen_name", "mentions"))
+
+
 def mention_pagerank(spark: SparkSession, table_dir: str) -> DataFrame:
     """PageRank of the mention graph; needs a reliable checkpoint folder on the session."""
     return graph.mention_pagerank(feed_statuses(spark, table_dir, "screen_name", "mentions"))

@@ -135,3 +135,16 @@ def test_hashtag_communities_split_by_co_occurrence(spark):
     assert got["a"][0] == got["b"][0] and got["c"][0] == got["d"][0]
     assert got["a"][0] != got["c"][0]
     assert got["e"] == ("e", 1)
+
+
+def test_sketched_two_hop_reach_matches_exact_on_small_graphs(spark):
+    got = {r.screen_name: (r.direct, r.two_hop) for r in graph.approx_mention_reach_two_hops(statuses_df(spark, SMALL)).collect()}
+    assert got == {"a": (2, 3), "b": (1, 3), "c": (2, 3), "d": (1, 3), "e": (0, 0)}
+
+
+def test_sketched_two_hop_reach_within_two_percent(spark, sf001):
+    exact = {r.screen_name: r.two_hop for r in reports.mention_reach_two_hops(spark, sf001).collect()}
+    approx = {r.screen_name: r.two_hop for r in reports.approx_mention_reach_two_hops(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    for name, n in exact.items():
+        assert abs(approx[name] - n) <= max(1, 0.02 * n)
