@@ -182,9 +182,11 @@ def pagerank(
 
     Because the jump and the dangling mass are both spread uniformly, ``r``
     is proportional to the solution ``x`` of the same equation without the
-    ``D/N`` term, so the loop iterates ``x <- (1-d)/N + d * P^T x`` (one join
-    and one aggregation per iteration, no global sum) and normalises once at
-    the end.  Every ``check_every`` iterations ``x`` is checkpointed and the
+    ``D/N`` term, so the loop iterates ``x <- (1-d)/N + d * P^T x`` and
+    normalises once at the end.  Each iteration is one join (edges with the
+    current values) and one aggregation over the contributions plus a zero
+    row per node, so nodes without in-edges need no extra join and no
+    global sum is taken.  Every ``check_every`` iterations ``x`` is checkpointed and the
     largest relative change since the previous check is measured; the loop
     stops when it falls below ``tol``.  Changes shrink by at least
     ``damping ** check_every`` per check, so the error left after stopping is
@@ -201,14 +203,15 @@ def pagerank(
     base = (1.0 - damping) / n
     x = _checkpointed(nodes.withColumn("x", F.lit(1.0 / n)))
     previous = x
+    zeros = nodes.select("node", F.lit(0.0).alias("c"))
     for i in range(1, max_iter + 1):
-        contrib = (
-            weighted.join(x.select(F.col("node").alias("src"), "x"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("x") * F.col("w")).alias("c"))
+        contrib = weighted.join(x.select(F.col("node").alias("src"), "x"), "src").select(
+            F.col("dst").alias("node"), (F.col("x") * F.col("w")).alias("c")
         )
-        x = nodes.join(contrib, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
+        x = (
+            contrib.unionByName(zeros)
+            .groupBy("node")
+            .agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("x"))
         )
         if i % check_every == 0 or i == max_iter:
             x = _checkpointed(x)
