@@ -76,6 +76,48 @@ def keyed_counts_export(spark: SparkSession, cells: DataFrame, output_path: str)
     return read_tsv(spark, output_path, [("word", "string"), ("count", "bigint")])
 
 
+# ------------------------------------------------------------ typed status table
+
+STATUS_TABLE_COLUMNS = [
+    "msg_id",
+    "received_at",
+    "value",
+    "id",
+    "event_time",
+    "hour",
+    "text",
+    "retweet_count",
+    "in_reply_to_screen_name",
+    "screen_name",
+    "hashtags",
+    "urls",
+    "mentions",
+    "retweeted_author",
+]
+
+
+def write_status_table(spark: SparkSession, feed: DataFrame, output_path: str) -> DataFrame:
+    """Parse the raw feed once into a typed Parquet table of statuses, by UTC arrival day.
+
+    Every report operator takes a DataFrame of statuses, so running many
+    reports over this table instead of the raw feed replaces a JSON parse
+    per report with a columnar scan of only the columns each one needs.
+    The table is partitioned by the day the messages arrived, so daily
+    loads append new folders and reports over a period read only its days.
+    """
+    parsed = statuses(feed, columns=[c for c in STATUS_TABLE_COLUMNS if c not in feed.columns])
+    secs = F.unix_seconds("received_at")
+    day = F.date_from_unix_date(F.floor(secs / 86400).cast("int")).cast("string")
+    (
+        parsed.select(*STATUS_TABLE_COLUMNS, day.alias("arrival_day"))
+        .hint("rebalance", "arrival_day")
+        .write.mode("errorifexists")
+        .partitionBy("arrival_day")
+        .parquet(output_path)
+    )
+    return spark.read.parquet(output_path)
+
+
 # ------------------------------------------------------------ keyed table
 
 

@@ -7,10 +7,11 @@ import os
 
 import pytest
 
-from feedmill.operators import keyed
-from feedmill.plans import jobs
+from feedmill.operators import entities, feed_stats, keyed
+from feedmill.plans import jobs, reports
 from feedmill.sources.files import delimited_scan, read_tsv, tsv_sink
 from feedmill.sources.snapshots import SnapshotTable
+from feedmill.sources.tables import STATUS_FEED, read_table
 from test_feed import feed_df
 
 UTC = dt.timezone.utc
@@ -156,3 +157,11 @@ def test_generic_keyed_upsert(spark):
     updates = spark.createDataFrame([("b", 5), ("c", 7)], "k string, v long")
     got = sorted(tuple(r) for r in keyed.keyed_upsert(current, updates, ["k"]).collect())
     assert got == [("a", 1), ("b", 5), ("c", 7)]
+
+
+def test_reports_over_the_typed_status_table_equal_reports_over_the_raw_feed(spark, scratch, sf001):
+    table = jobs.write_status_table(spark, read_table(spark, sf001, STATUS_FEED), os.path.join(scratch, "statuses"))
+    raw = reports.feed_statuses(spark, sf001)
+    for op in (feed_stats.influential_users, feed_stats.hashtag_counts, feed_stats.statuses_per_hour,
+               entities.status_digest, feed_stats.retweeted_authors):
+        assert sorted(op(table).collect(), key=str) == sorted(op(raw).collect(), key=str)
