@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.text import keyword_list
 from feedmill.operators import words
 
-# Lines with every separator and non-separator the tokenizer must tell apart.
+# Lines made up for the test, with every separator and non-separator the tokenizer must tell apart.
 LINES = ["the cat  the", "\tThe cat,\f\"hi\" ", "", None, "a\u000bb c\u00a0d", "the\r\ncat"]
 
 EXPECTED = {"the": 3, "cat": 2, "The": 1, "cat,": 1, '"hi"': 1, "a\u000bb": 1, "c\u00a0d": 1}
