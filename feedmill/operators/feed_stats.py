@@ -307,13 +307,18 @@ def url_counts(statuses: DataFrame) -> DataFrame:
     )
 
 
-# Host: after the first "://", up to the next "/", "?", "#" or ":".
-_HOST_PATTERN = r"^.*?://([^/?#:]*)"
+# The host ends at the first of these characters after the "://".
+_HOST_END = r"[/?#:]"
 
 
 def url_host(url: Column) -> Column:
-    """Lower-cased host of a URL, or null when it has no ``://`` or an empty host."""
-    host = F.regexp_extract(url, _HOST_PATTERN, 1)
+    """Lower-cased host of a URL, or null when it has no ``://`` or an empty host.
+
+    The host is the text after the first ``://`` up to the next ``/``,
+    ``?``, ``#`` or ``:``.
+    """
+    after_scheme = F.element_at(F.split(url, "://", 2), 2)
+    host = F.element_at(F.split(after_scheme, _HOST_END, 2), 1)
     return F.when(url.contains("://") & (host != ""), F.lower(host))
 
 

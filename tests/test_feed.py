@@ -151,3 +151,18 @@ def test_hours_do_not_depend_on_the_session_time_zone(spark):
     }
     for key, hour in expected.items():
         assert rows[key].replace(tzinfo=dt.timezone.utc) == hour
+
+
+def test_url_host_rules(spark):
+    urls = [
+        "HTTP://A.Example:8080/x",
+        "https://b.test?q=1",
+        "ftp://c.example#frag",
+        "https://",
+        "no-scheme.example/path",
+        "x://d.test/a://e.test",
+        "https://f.example",
+    ]
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = [r.h for r in df.select(feed_stats.url_host(F.col("url")).alias("h")).collect()]
+    assert got == ["a.example", "b.test", "c.example", None, None, "d.test", "f.example"]
