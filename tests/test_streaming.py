@@ -116,3 +116,17 @@ def test_running_word_count_and_upsert_match_batch(spark, scratch):
     sjobs.word_count_upsert(spark, landing, keyed_root, ck2, available_now=True).awaitTermination()
     cells = {r.row_key: r.value for r in sjobs.final_snapshot(spark, keyed_root).collect()}
     assert cells == {"a": "2", "b": "2", "c": "1", "z": "4"}
+
+
+def test_late_status_is_counted_in_its_own_hour(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
+    status = '{"id":%d,"created_at":"%s","user":{"screen_name":"a"},"entities":{"hashtags":[{"text":"t"}]}}'
+    first = [status % (1, "Mon Jan 01 05:00:00 +0000 2024"), status % (2, "Tue Jan 02 07:00:00 +0000 2024")]
+    land(spark, feed_rows(first), landing)
+    sjobs.hashtag_hour_counts(spark, landing, out, ck, available_now=True).awaitTermination()
+    # Arrives two days after its creation hour, inside the four-day allowance.
+    late = [status % (3, "Mon Jan 01 05:30:00 +0000 2024")]
+    land(spark, feed_rows(late, start_id=3, start=dt.datetime(2024, 1, 3, tzinfo=UTC)), landing)
+    sjobs.hashtag_hour_counts(spark, landing, out, ck, available_now=True).awaitTermination()
+    final = {(r.hour, r.hashtag): r.uses for r in sjobs.final_hourly(spark, out, ck).collect()}
+    assert final == {(dt.datetime(2024, 1, 1, 5), "t"): 2, (dt.datetime(2024, 1, 2, 7), "t"): 1}
