@@ -16,8 +16,9 @@ Hourly counts (``append`` results)
 
 Deduplication
     Each micro-batch is reduced to its first delivery per status id and
-    anti-joined with a table of ids already passed on, read only for the
-    hours inside the redelivery window; all of it runs in the JVM.
+    anti-joined with a day-partitioned table of ids already passed on, read
+    only for the days reaching into the redelivery window; all of it runs
+    in the JVM.
 
 Keyed-table upsert
     Running word counts in update mode; each batch's changed counts are
