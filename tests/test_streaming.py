@@ -130,3 +130,15 @@ def test_late_status_is_counted_in_its_own_hour(spark, scratch):
     sjobs.hashtag_hour_counts(spark, landing, out, ck, available_now=True).awaitTermination()
     final = {(r.hour, r.hashtag): r.uses for r in sjobs.final_hourly(spark, out, ck).collect()}
     assert final == {(dt.datetime(2024, 1, 1, 5), "t"): 2, (dt.datetime(2024, 1, 2, 7), "t"): 1}
+
+
+def test_backlog_is_split_into_bounded_micro_batches(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "archive", "ck"))
+    rows = feed_rows(MESSAGES)
+    for part in (rows[:4], rows[4:7], rows[7:]):
+        land(spark, part, landing)
+    query = sjobs.status_hourly_archive(spark, landing, out, ck, available_now=True, max_files_per_trigger=1)
+    query.awaitTermination()
+    batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) >= 3
+    assert sorted(r.value for r in sjobs.final_archive(spark, out).collect()) == sorted(MESSAGES[:5])
