@@ -171,7 +171,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-4,
     max_iter: int = 300,
-    check_every: int = 10,
+    check_every: int = 5,
 ) -> DataFrame:
     """``(node, rank)``: PageRank with the rank of dangling nodes spread over all nodes.
 
@@ -189,8 +189,8 @@ def pagerank(
     global sum is taken.  Every ``check_every`` iterations ``x`` is checkpointed and the
     largest relative change since the previous check is measured; the loop
     stops when it falls below ``tol``.  Changes shrink by at least
-    ``damping ** check_every`` per check, so the error left after stopping is
-    about a quarter of ``tol`` (relative) for the defaults.
+    ``damping ** check_every`` per check, so the relative error left after
+    stopping is below ``tol`` for the defaults.
     """
     nodes = _checkpointed(nodes.select("node").distinct())
     n = nodes.count()
