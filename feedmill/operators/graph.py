@@ -259,21 +259,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
             .agg(F.min("label").alias("nlabel"))
         )
         hooked = labels.join(from_neighbours, "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", F.col("label"))).alias("label")
+            "node",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("nlabel", F.col("label"))).alias("label"),
         )
-        jumped = (
-            hooked.alias("a")
-            .join(hooked.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least("a.label", F.coalesce("b.label", F.col("a.label"))).alias("label"))
-        )
-        jumped = _checkpointed(jumped)
-        changed = (
-            jumped.join(labels.select("node", F.col("label").alias("old")), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        target = hooked.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
+        jumped = _checkpointed(
+            hooked.join(target, hooked["label"] == target["t_node"], "left").select(
+                "node", "old", F.least("label", F.coalesce("t_label", F.col("label"))).alias("label")
+            )
         )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
