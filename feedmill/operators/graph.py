@@ -318,17 +318,13 @@ def label_propagation(
         chosen = score.groupBy("node").agg(
             F.min_by("label", F.struct(-F.col("score"), F.col("label"))).alias("label")
         )
-        new_labels = labels.select("node").join(chosen, "node", "left").select(
-            "node", F.coalesce("label", F.col("node")).alias("label")
+        new_labels = _checkpointed(
+            labels.select("node", F.col("label").alias("old"))
+            .join(chosen, "node", "left")
+            .select("node", "old", F.coalesce("label", F.col("node")).alias("label"))
         )
-        new_labels = _checkpointed(new_labels)
-        changed = (
-            new_labels.join(labels.select("node", F.col("label").alias("old")), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
+        changed = new_labels.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new_labels.select("node", "label")
         if changed == 0:
             break
     return labels
