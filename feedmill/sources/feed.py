@@ -13,7 +13,9 @@ schema that holds only the fields the jobs read, and derives:
 
 Parsing is permissive: a field of an unexpected JSON type becomes null and
 the rest of the message still parses, and a line that is not JSON at all
-becomes a row with every field null.  A malformed line therefore never
+becomes a row with every field null.  A number, boolean or object given
+where a string belongs (author, text, reply target) is null as well; the
+rare values that look like one are checked against a variant parse.  A malformed line therefore never
 fails a job; it simply is not a status.
 
 The parse sits in a ``Generate`` node (``inline(array(struct))``) so that a
@@ -121,6 +123,45 @@ def is_json_object(value: Column, parsed: Column) -> Column:
     )
 
 
+# How Spark's JSON reader prints a number, boolean, object or array read into a string field.
+_NON_STRING_TOKEN = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false)$|^[\[{]"
+
+# Variant type names of JSON integers.
+_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+def _json_type(value: Column, path: str) -> Column:
+    """Variant type name of the value at ``path`` (a second parse; used only on rare rows)."""
+    return F.schema_of_variant(F.variant_get(F.try_parse_json(value), path, "variant"))
+
+
+def _string_or_null(text: Column, value: Column, path: str) -> Column:
+    """``text`` when the field at ``path`` is a JSON string, else null.
+
+    The reader renders numbers, booleans, objects and arrays as text in a
+    string field; only text that looks like one of those is checked again
+    against the actual JSON type.
+    """
+    return F.when(
+        text.rlike(_NON_STRING_TOKEN),
+        F.when(_json_type(value, path) == "STRING", text),
+    ).otherwise(text)
+
+
+def _retweet_count(text: Column, value: Column) -> Column:
+    """A JSON integer or a string of digits as a 64-bit integer, else null.
+
+    Read as text, a JSON integer and a string of digits look alike; only a
+    leading minus sign needs the JSON type to decide (allowed for an
+    integer, not for a digit string).
+    """
+    number = integer_or_null(text)
+    return F.when(
+        text.startswith("-"),
+        F.when(_json_type(value, "$.retweet_count").isin(*_INTEGER_TYPES), number),
+    ).otherwise(number)
+
+
 def _field_list(arr: Column, field: str) -> Column:
     return F.coalesce(F.transform(arr, lambda e: e[field]), _empty_strings())
 
@@ -195,7 +236,7 @@ def parse_feed(
     one = feed.select(*keep, F.inline(F.array(F.struct(parsed.alias("m")))))
     m = F.col("m")
     is_object = is_json_object(value, m)
-    screen_name = m["user"]["screen_name"]
+    screen_name = _string_or_null(m["user"]["screen_name"], value, "$.user.screen_name")
 
     def derive(name: str) -> Column:
         if name == "id":
@@ -207,11 +248,11 @@ def parse_feed(
         if name == "hour":
             return hour_start(parse_created_at(m["created_at"]))
         if name == "text":
-            return m["text"]
+            return _string_or_null(m["text"], value, "$.text")
         if name == "retweet_count":
-            return integer_or_null(m["retweet_count"])
+            return _retweet_count(m["retweet_count"], value)
         if name == "in_reply_to_screen_name":
-            return m["in_reply_to_screen_name"]
+            return _string_or_null(m["in_reply_to_screen_name"], value, "$.in_reply_to_screen_name")
         if name == "screen_name":
             return screen_name
         if name == "hashtags":

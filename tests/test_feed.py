@@ -166,3 +166,22 @@ def test_url_host_rules(spark):
     df = spark.createDataFrame([(u,) for u in urls], "url string")
     got = [r.h for r in df.select(feed_stats.url_host(F.col("url")).alias("h")).collect()]
     assert got == ["a.example", "b.test", "c.example", None, None, "d.test", "f.example"]
+
+
+def test_fields_of_the_wrong_json_type_are_null(spark):
+    # Made-up messages with numbers, booleans and objects where strings belong.
+    odd = [
+        '{"id":1,"user":{"screen_name":12345},"text":"a"}',
+        '{"id":2,"user":{"screen_name":"12345"},"text":7,"retweet_count":-3}',
+        '{"id":3,"user":{"screen_name":"b"},"text":{"x":1},"retweet_count":"-3"}',
+        '{"id":4,"user":{"screen_name":"c"},"text":"true","in_reply_to_screen_name":false,"retweet_count":"42"}',
+    ]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(odd)], "msg_id long, value string")
+    got = {r.id: (r.screen_name, r.text, r.retweet_count, r.in_reply_to_screen_name) for r in statuses(df).collect()}
+    assert got == {
+        2: ("12345", None, -3, None),
+        3: ("b", None, None, None),
+        4: ("c", "true", 42, None),
+    }
+    kinds = {r.kind: r.messages for r in feed_stats.feed_message_kinds(parse_feed(df)).collect()}
+    assert kinds == {"other": 1, "status": 3}
