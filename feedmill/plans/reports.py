@@ -138,32 +138,39 @@ def parse_statuses(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def feed_message_kinds(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.feed_message_kinds(feed_messages(spark, table_dir, "has_delete", "has_limit", "has_scrub_geo", "has_warning"))
+    rows = feed_messages(spark, table_dir, "has_delete", "has_limit", "has_scrub_geo", "has_warning")
+    return feed_stats.feed_message_kinds(rows)
 
 
 def influential_users(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.influential_users(feed_statuses(spark, table_dir, "screen_name", "retweet_count"))
+    rows = feed_statuses(spark, table_dir, "screen_name", "retweet_count")
+    return feed_stats.influential_users(rows)
 
 
 def influential_users_top_k(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.influential_users_top_k(feed_statuses(spark, table_dir, "screen_name", "retweet_count"), 100)
+    rows = feed_statuses(spark, table_dir, "screen_name", "retweet_count")
+    return feed_stats.influential_users_top_k(rows, 100)
 
 
 def influential_users_by_hour(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.influential_users_by_hour(feed_statuses(spark, table_dir, "hour", "screen_name", "retweet_count"))
+    rows = feed_statuses(spark, table_dir, "hour", "screen_name", "retweet_count")
+    return feed_stats.influential_users_by_hour(rows)
 
 
 def influential_users_distinct(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.influential_users_distinct(feed_statuses(spark, table_dir, "id", "screen_name", "retweet_count"))
+    rows = feed_statuses(spark, table_dir, "id", "screen_name", "retweet_count")
+    return feed_stats.influential_users_distinct(rows)
 
 
 def retweeted_authors(spark: SparkSession, table_dir: str) -> DataFrame:
     """Retweets in the feed credited to the original authors."""
-    return feed_stats.retweeted_authors(feed_statuses(spark, table_dir, "screen_name", "retweeted_author"))
+    rows = feed_statuses(spark, table_dir, "screen_name", "retweeted_author")
+    return feed_stats.retweeted_authors(rows)
 
 
 def author_activity(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.author_activity(feed_statuses(spark, table_dir, "id", "screen_name", "event_time", "in_reply_to_screen_name"))
+    rows = feed_statuses(spark, table_dir, "id", "screen_name", "event_time", "in_reply_to_screen_name")
+    return feed_stats.author_activity(rows)
 
 
 def statuses_per_hour(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -179,7 +186,8 @@ def duplicate_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def deleted_statuses(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.deleted_statuses(feed_messages(spark, table_dir, "id", "screen_name", "deleted_id"))
+    rows = feed_messages(spark, table_dir, "id", "screen_name", "deleted_id")
+    return feed_stats.deleted_statuses(rows)
 
 
 def feed_sample(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -191,7 +199,8 @@ def feed_keyword_filter(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def keyword_hour_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.keyword_hour_counts(feed_statuses(spark, table_dir, "hour", "text"), "ka, lo, sol")
+    rows = feed_statuses(spark, table_dir, "hour", "text")
+    return feed_stats.keyword_hour_counts(rows, "ka, lo, sol")
 
 
 def status_word_count(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -215,7 +224,8 @@ def status_mentions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def status_digest(spark: SparkSession, table_dir: str) -> DataFrame:
-    return ent.status_digest(feed_statuses(spark, table_dir, "id", "screen_name", "mentions", "in_reply_to_screen_name", "text"))
+    rows = feed_statuses(spark, table_dir, "id", "screen_name", "mentions", "in_reply_to_screen_name", "text")
+    return ent.status_digest(rows)
 
 
 def hashtag_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -223,7 +233,8 @@ def hashtag_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def hashtag_reach(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.hashtag_reach(feed_statuses(spark, table_dir, "screen_name", "retweet_count", "hashtags"))
+    rows = feed_statuses(spark, table_dir, "screen_name", "retweet_count", "hashtags")
+    return feed_stats.hashtag_reach(rows)
 
 
 def top_hashtags_per_hour(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -251,11 +262,13 @@ def url_users(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def approx_distinct_authors_per_hour(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.approx_distinct_authors_per_hour(feed_statuses(spark, table_dir, "hour", "screen_name"))
+    rows = feed_statuses(spark, table_dir, "hour", "screen_name")
+    return feed_stats.approx_distinct_authors_per_hour(rows)
 
 
 def approx_retweet_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
-    return feed_stats.approx_retweet_quantiles(feed_statuses(spark, table_dir, "hour", "retweet_count"))
+    rows = feed_statuses(spark, table_dir, "hour", "retweet_count")
+    return feed_stats.approx_retweet_quantiles(rows)
 
 
 def approx_top_hashtags(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -270,11 +283,13 @@ def mention_edges(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def reply_edges(spark: SparkSession, table_dir: str) -> DataFrame:
-    return graph.reply_edges(feed_statuses(spark, table_dir, "screen_name", "in_reply_to_screen_name"))
+    rows = feed_statuses(spark, table_dir, "screen_name", "in_reply_to_screen_name")
+    return graph.reply_edges(rows)
 
 
 def mutual_mentions(spark: SparkSession, table_dir: str) -> DataFrame:
-    return graph.mutual_mentions(graph.mention_edges(feed_statuses(spark, table_dir, "screen_name", "mentions")))
+    rows = feed_statuses(spark, table_dir, "screen_name", "mentions")
+    return graph.mutual_mentions(graph.mention_edges(rows))
 
 
 def mention_reach_two_hops(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -283,7 +298,8 @@ def mention_reach_two_hops(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def approx_mention_reach_two_hops(spark: SparkSession, table_dir: str) -> DataFrame:
     """Two-hop mention reach per author from unioned sketches; needs a reliable checkpoint folder."""
-    return graph.approx_mention_reach_two_hops(feed_statuses(spark, table_dir, "screen_name", "mentions"))
+    rows = feed_statuses(spark, table_dir, "screen_name", "mentions")
+    return graph.approx_mention_reach_two_hops(rows)
 
 
 def mention_pagerank(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -293,7 +309,8 @@ def mention_pagerank(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def conversation_components(spark: SparkSession, table_dir: str) -> DataFrame:
     """Connected users; needs a reliable checkpoint folder on the session."""
-    return graph.conversation_components(feed_statuses(spark, table_dir, "screen_name", "mentions", "in_reply_to_screen_name"))
+    rows = feed_statuses(spark, table_dir, "screen_name", "mentions", "in_reply_to_screen_name")
+    return graph.conversation_components(rows)
 
 
 def hashtag_communities(spark: SparkSession, table_dir: str) -> DataFrame:
