@@ -40,8 +40,12 @@ def text_lines(spark: SparkSession, table_dir: str, columns: list[str] | None =
 
 
 def order_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Parsed order lines with their ``line_id``."""
-    raw = read_table(spark, table_dir, ORDER_FILES, ["line_id", "line"])
+    """Parsed order lines with their ``line_id``.
+
+    Splitting a line at commas is cheap, so a narrow scan is not spread
+    first: the extra shuffle would cost more than it saves.
+    """
+    raw = read_table(spark, table_dir, ORDER_FILES, ["line_id", "line"], spread_scan=False)
     return order_source.parse_order_lines(raw, "line", keep=["line_id"])
 
 
@@ -112,7 +116,7 @@ def customer_items(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def order_file_checks(spark: SparkSession, table_dir: str) -> DataFrame:
-    raw = read_table(spark, table_dir, ORDER_FILES, ["file_name", "line"])
+    raw = read_table(spark, table_dir, ORDER_FILES, ["file_name", "line"], spread_scan=False)
     return orders.order_file_checks(raw)
 
 
