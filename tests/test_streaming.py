@@ -142,3 +142,15 @@ def test_backlog_is_split_into_bounded_micro_batches(spark, scratch):
     batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
     assert len(batches) >= 3
     assert sorted(r.value for r in sjobs.final_archive(spark, out).collect()) == sorted(MESSAGES[:5])
+
+
+def test_keyword_and_sample_archives(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    land(spark, feed_rows(MESSAGES), landing)
+    kw_out, kw_ck = os.path.join(scratch, "kw"), os.path.join(scratch, "kw_ck")
+    sjobs.keyword_archive(spark, landing, kw_out, kw_ck, "london, Paris", available_now=True).awaitTermination()
+    kept = sorted(json.loads(r.value)["id"] for r in sjobs.final_archive(spark, kw_out).collect())
+    assert kept == [1, 3]
+    all_out, all_ck = os.path.join(scratch, "all"), os.path.join(scratch, "all_ck")
+    sjobs.sample_archive(spark, landing, all_out, all_ck, 1.0, 7, available_now=True).awaitTermination()
+    assert sjobs.final_archive(spark, all_out).count() == 5
