@@ -3,7 +3,11 @@
 A table lives under one root folder as numbered complete versions::
 
     <root>/version=00000001/part-*.parquet  _SUCCESS
-    <root>/version=00000002/...
+    <root>/version=00000002_tag=batch-7/...
+
+A version may carry a tag naming the logical write that produced it (a
+stream's micro-batch id, say); writing a tag that is already committed is
+a no-op, which makes replays idempotent.
 
 A writer always writes a whole new version next to the old ones and never
 touches a folder that a reader might be reading.  Spark's job commit writes
