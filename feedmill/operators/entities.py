@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 # Characters that count as blank around a URL: U+0000 to U+0020.
 _NON_BLANK = r"[^\x00-\x20]"
 
+# Fixed pieces of the output lines: the gap between a text and its URLs, the
+# separator after the author of a digest line, and the separator before its text.
+URL_GAP = "    "
+DIGEST_AFTER_AUTHOR = " >>>>> "
+DIGEST_BEFORE_TEXT = " --------------- "
+
 
 def kept_urls(urls: Column | str = "urls") -> Column:
     """The expanded URLs that are non-null and hold a character above U+0020, untrimmed."""
@@ -43,7 +49,7 @@ def text_with_urls(statuses: DataFrame) -> DataFrame:
             "id",
             F.concat(
                 _null_as_word(F.col("text")),
-                F.lit("    "),
+                F.lit(URL_GAP),
                 F.concat_ws("", F.transform("_urls", lambda u: F.concat(u, F.lit(" ")))),
             ).alias("text_with_urls"),
         )
@@ -76,11 +82,11 @@ def status_digest(statuses: DataFrame) -> DataFrame:
     )
     line = F.concat(
         F.col("screen_name"),
-        F.lit(" >>>>> "),
+        F.lit(DIGEST_AFTER_AUTHOR),
         mentions_part,
         F.lit(" "),
         _null_as_word(F.col("in_reply_to_screen_name")),
-        F.lit(" --------------- "),
+        F.lit(DIGEST_BEFORE_TEXT),
         _null_as_word(F.col("text")),
     )
     return statuses.select(
