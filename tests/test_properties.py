@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from feedmill.functions.numbers import decimal_or_null
 from feedmill.functions.text import tokens, word_runs
-from feedmill.operators import orders, words
+from feedmill.operators import keyed, orders, words
 from feedmill.sources.orders import parse_order_lines
 
 # Characters that matter to the rules: the five separators, look-alike
@@ -96,3 +96,17 @@ def test_order_lines_and_totals_match_python(spark, lines):
     assert result.keys() == totals.keys()
     for k, v in totals.items():
         assert (result[k] is None and v is None) or abs(result[k] - v) < 1e-9
+
+
+KEYS = st.text(alphabet=st.sampled_from(list("abcAB é")), min_size=0, max_size=3)
+
+
+@SETTINGS
+@given(st.dictionaries(KEYS, st.integers(0, 9), max_size=25), st.dictionaries(KEYS, st.integers(0, 9), max_size=25))
+def test_keyed_upsert_is_a_dict_merge(spark, current, updates):
+    cur = spark.createDataFrame(list(current.items()), "k string, v long")
+    upd = spark.createDataFrame(list(updates.items()), "k string, v long")
+    got = {r.k: r.v for r in keyed.keyed_upsert(cur, upd, ["k"]).collect()}
+    assert got == {**current, **updates}
+    again = {r.k: r.v for r in keyed.keyed_upsert(keyed.keyed_upsert(cur, upd, ["k"]), upd, ["k"]).collect()}
+    assert again == got
