@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.components import NotConverged, connected_components
 from feedmill.operators.feed_stats import hashtag_pairs
 from feedmill.plans.workspace import shared_root
 
@@ -223,6 +224,8 @@ def pagerank(
             previous = x
             if change is not None and change < tol:
                 break
+    else:
+        raise NotConverged(f"ranks still change after {max_iter} iterations")
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))
 
@@ -235,47 +238,6 @@ def mention_pagerank(statuses: DataFrame, damping: float = 0.85) -> DataFrame:
     return pagerank(nodes, edges, damping).select(F.col("node").alias("screen_name"), "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """``(node, component)``: the smallest node name of each undirected component.
-
-    Min-label propagation with pointer jumping: every round each node takes
-    the smallest label among itself and its neighbours, then jumps to the
-    label of its label.  Jumping halves path lengths, so rounds grow with
-    the logarithm of the component diameter on typical graphs rather than
-    the diameter itself.  Stops when no label changes.
-    """
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
-    both = _checkpointed(both)
-    labels = _checkpointed(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_iter):
-        from_neighbours = (
-            both.join(labels.select(F.col("node").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("nlabel"))
-        )
-        hooked = labels.join(from_neighbours, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("nlabel", F.col("label"))).alias("label"),
-        )
-        target = hooked.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
-        jumped = _checkpointed(
-            hooked.join(target, hooked["label"] == target["t_node"], "left").select(
-                "node", "old", F.least("label", F.coalesce("t_label", F.col("label"))).alias("label")
-            )
-        )
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def conversation_components(statuses: DataFrame) -> DataFrame:
     """``(screen_name, component, size)`` over the mention and reply graph."""
     targets = F.array_union(
