@@ -28,6 +28,7 @@ from feedmill.llm.text import hash_words, in_chunks, rolling_hashes
 from feedmill.plans.workspace import RunFolder
 
 _PACKED = "shard int, hashes binary, docs binary, marks binary"
+_ARROW = pa.schema([("shard", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()), ("marks", pa.binary())])
 
 
 def _squeeze(values: np.ndarray) -> bytes:
@@ -40,28 +41,26 @@ def _expand(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
 
 
-def _deal(found: list[tuple[int, np.ndarray, np.ndarray]], shards: int, kind: type) -> pa.RecordBatch | None:
-    """Entries ``(doc_id, hashes, marks)`` as one packed row for each shard they fall into."""
-    if not found:
-        return None
+def _deal(shard: np.ndarray, docs: np.ndarray, values: np.ndarray, marks: np.ndarray | None) -> pd.DataFrame:
+    """Entries as one packed row for each shard that they fall into."""
+    order = np.argsort(shard.astype(np.uint16) if shard.max(initial=0) < 1 << 16 else shard, kind="stable")
+    names, starts = np.unique(shard[order], return_index=True)
+    rows = [
+        (int(name), values[at].tobytes(), _squeeze(docs[at]), b"" if marks is None else marks[at].tobytes())
+        for name, at in zip(names, np.split(order, starts[1:]))
+    ]
+    return pd.DataFrame(rows, columns=["shard", "hashes", "docs", "marks"])
+
+
+def _deal_hashes(found: list[tuple[int, np.ndarray, np.ndarray]], shards: int, kind: type) -> pa.RecordBatch:
+    """Entries ``(doc_id, hashes, marks)`` dealt by hash, of which ``kind`` says how many bits to keep."""
     found.sort(key=lambda x: x[0])
-    hashes = np.concatenate([h for _, h, _ in found])
-    if not len(hashes):
-        return None
+    hashes = np.concatenate([np.empty(0, np.uint64), *(h for _, h, _ in found)])
     docs = np.repeat(np.array([d for d, _, _ in found], np.int64), [len(h) for _, h, _ in found])
-    marks = np.concatenate([m for _, _, m in found])
-    shard = (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(shards)
-    order = np.argsort(shard.astype(np.uint16 if shards < 1 << 16 else np.uint32), kind="stable")
-    ends = np.cumsum(np.bincount(shard.astype(np.int64), minlength=shards))
+    marks = np.concatenate([np.empty(0, found[0][2].dtype if found else np.uint8), *(m for _, _, m in found)])
+    shard = ((hashes & np.uint64(0xFFFFFFFF)) % np.uint64(shards)).astype(np.int64)
     short = hashes if kind is np.uint64 else (hashes >> np.uint64(32)).astype(kind)
-    rows = [
-        (i, short[at].tobytes(), _squeeze(docs[at]), marks[at].tobytes())
-        for i, at in enumerate(np.split(order, ends[:-1]))
-        if len(at)
-    ]
-    types = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
-    columns = [pa.array(x, t) for x, t in zip(zip(*rows), types)]
-    return pa.RecordBatch.from_arrays(columns, names=["shard", "hashes", "docs", "marks"])
+    return pa.RecordBatch.from_pandas(_deal(shard, docs, short, marks), _ARROW, preserve_index=False)
 
 
 def _entries(pdf: pd.DataFrame, kind: type, mark: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,12 +71,12 @@ def _entries(pdf: pd.DataFrame, kind: type, mark: type) -> tuple[np.ndarray, np.
     )
 
 
-def _by_document(docs: np.ndarray, values: np.ndarray) -> pd.DataFrame:
-    """One row per document with its values packed."""
+def _by_document(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One row per document with all that was found for it."""
+    values, docs, _ = _entries(pdf, np.uint32, np.uint8)
     order = np.argsort(docs, kind="stable")
     ids, starts = np.unique(docs[order], return_index=True)
-    found = [x.tobytes() for x in np.split(values[order], starts[1:])]
-    return pd.DataFrame({"doc_id": ids, "found": found[: len(ids)]})
+    return pd.DataFrame({"_doc": ids, "_found": [x.tobytes() for x in np.split(values[order], starts[1:])]})
 
 
 def _shared(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,25 +87,29 @@ def _shared(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order, np.repeat(docs[order][first], sizes)
 
 
-def _anchors(pdf: pd.DataFrame) -> pd.DataFrame:
+def _deal_back(docs: np.ndarray, values: np.ndarray, shards: int) -> pd.DataFrame:
+    """What was found, dealt by document."""
+    order = np.argsort(docs, kind="stable")
+    return _deal(docs[order] % shards, docs[order], values[order], None)
+
+
+def _anchors(pdf: pd.DataFrame, shards: int) -> pd.DataFrame:
     """Runs that equal an indexed block and occur in several documents."""
     hashes, docs, marks = _entries(pdf, np.uint32, np.uint8)
     hit = np.isin(hashes, np.unique(hashes[marks == 1]))
     hashes, docs = hashes[hit], docs[hit]
-    if not len(hashes):
-        return _by_document(docs, hashes)
     order, first = _shared(hashes, docs)
     several = np.unique(hashes[order][docs[order] != first])
     keep = np.isin(hashes, several)
-    return _by_document(docs[keep], hashes[keep])
+    return _deal_back(docs[keep], hashes[keep], shards)
 
 
-def _later(pdf: pd.DataFrame) -> pd.DataFrame:
+def _later(pdf: pd.DataFrame, shards: int) -> pd.DataFrame:
     """Starts of the windows whose words also start in an earlier document."""
     hashes, docs, starts = _entries(pdf, np.uint64, np.uint32)
     order, first = _shared(hashes, docs)
     later = docs[order] > first
-    return _by_document(docs[order][later], starts[order][later])
+    return _deal_back(docs[order][later], starts[order][later], shards)
 
 
 def _python(value: pa.Scalar):
@@ -150,8 +153,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_chars: int = 16_000_
                     if len(words) >= window:
                         hashes = rolling_hashes(hash_words(words), block)
                         found.append((doc_id, hashes, (np.arange(len(hashes)) % block == 0).view(np.uint8)))
-                if packed := _deal(found, shards, np.uint32):
-                    yield packed
+                yield _deal_hashes(found, shards, np.uint32)
 
     def extend(batches):
         for batch in batches:
@@ -161,13 +163,12 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_chars: int = 16_000_
                 found = []
                 for doc_id, text, hits, _ in chunk:
                     runs = rolling_hashes(hash_words(text.split()), block)
-                    anchors = np.frombuffer(b"".join(hits), np.uint32)
+                    anchors = np.frombuffer(hits, np.uint32)
                     at = np.flatnonzero(np.isin((runs >> np.uint64(32)).astype(np.uint32), anchors))
                     starts = np.flatnonzero(_covered(len(runs), at, rest + 1)[rest:])
                     full = runs[starts] * np.uint64(0x9E3779B97F4A7C15) + runs[starts + rest]
                     found.append((doc_id, full ^ (full >> np.uint64(29)), starts.astype(np.uint32)))
-                if packed := _deal(found, shards, np.uint64):
-                    yield packed
+                yield _deal_hashes(found, shards, np.uint64)
 
     def remove(batches):
         for batch in batches:
@@ -176,7 +177,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_chars: int = 16_000_
                 words, hits = (text.as_py() or "").encode().split(), hits.as_py()
                 total = len(words)
                 if hits:
-                    gone = _covered(total, np.frombuffer(b"".join(hits), np.uint32).astype(np.int64), window)
+                    gone = _covered(total, np.frombuffer(hits, np.uint32).astype(np.int64), window)
                     words = [w for w, g in zip(words, gone) if not g]
                 out.append((total, total - len(words), b" ".join(words).decode()))
             types = (pa.int64(), pa.int64(), pa.string())
@@ -185,18 +186,17 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_chars: int = 16_000_
                 [*batch.columns[: len(names)], *new], names=[*names, "n_words", "n_removed", "kept_text"]
             )
 
-    def per_document(found: DataFrame) -> DataFrame:
-        return found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("found").alias("_found"))
+    def met(packed: DataFrame, compare) -> DataFrame:
+        """What ``compare`` finds in each shard, as one row per document."""
+        found = packed.groupBy("shard").applyInPandas(lambda pdf: compare(pdf, shards), _PACKED)
+        return found.groupBy("shard").applyInPandas(_by_document, "_doc bigint, _found binary")
 
     def joined(found: DataFrame) -> DataFrame:
         return docs.join(found, docs["doc_id"] == found["_doc"], "left").select(*(docs[f"`{n}`"] for n in names), "_found")
 
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("binary"))
-    hits = folder.store(
-        per_document(texts.mapInArrow(index, _PACKED).groupBy("shard").applyInPandas(_anchors, "doc_id bigint, found binary"))
-    )
-    windows = joined(hits).mapInArrow(extend, _PACKED)
-    later = per_document(windows.groupBy("shard").applyInPandas(_later, "doc_id bigint, found binary"))
+    hits = folder.store(met(texts.mapInArrow(index, _PACKED), _anchors))
+    later = met(joined(hits).mapInArrow(extend, _PACKED), _later)
     number = F.lit(0).cast("bigint")
     added = (number.alias("n_words"), number.alias("n_removed"), F.lit("").alias("kept_text"))
     return joined(later).mapInArrow(remove, docs.select("*", *added).schema)
