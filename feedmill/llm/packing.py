@@ -11,10 +11,13 @@ each group is padded.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from array import array
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
@@ -27,7 +30,12 @@ from feedmill.plans.workspace import RunFolder
 _PIECE = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
-_SPACED = str.maketrans("", "", "\x1c\x1d\x1e\x1f")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+
+#: How the tokenizer cuts lower-cased words, and the same for words of ASCII and Latin-1 letters.
+_CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LATIN_CUT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+_LATIN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 
 
 class WordEncoder:
@@ -36,31 +44,66 @@ class WordEncoder:
     The tokenizer drops white space, so a text's ids are those of its words
     in a row.  Two generations of words are kept, which bounds the memory and
     still remembers the frequent ones.
+
+    A tokenizer with the pattern ``_CUT`` encodes the parts of a word one by
+    one and marks the last token of each.  New words of Latin letters are cut
+    here by the same pattern, and their parts encoded many at once.
     """
 
-    def __init__(self, model: str, remembered: int = 250_000):
+    def __init__(self, model: str, remembered: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(model)
         self.remembered = remembered
         self.new: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
+        self.parts = None
+        if json.dumps(_CUT) in model:
+            self.parts = Tokenizer.from_str(model)
+            self.parts.normalizer = None
+            self.parts.pre_tokenizer = pre_tokenizers.Sequence(
+                [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+            )
+            ends = [i for token, i in self.parts.get_vocab().items() if token.endswith("</w>")]
+            self.ends = np.zeros(self.parts.get_vocab_size(), bool)
+            self.ends[ends] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of lower-cased parts, encoded many at once and separated by their end-of-word tokens."""
+        texts = [" ".join(parts[i : i + 1_000]) for i in range(0, len(parts), 1_000)]
+        ids = array("I")
+        for found in self.parts.encode_batch_fast(texts, add_special_tokens=False):
+            ids.extend(found.ids)
+        stops = (np.flatnonzero(self.ends[np.frombuffer(ids, np.uint32)]) + 1) * 4
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *stops.tolist()], stops.tolist(), strict=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        if not self.parts or not words:
+            return self._encode(words)
+        plain = [bool(_LATIN_WORD.fullmatch(w)) and "<|" not in w for w in words]
+        cut = [_LATIN_CUT.findall(w.lower()) for w, p in zip(words, plain) if p]
+        parts = list(set().union(*cut))
+        known = dict(zip(parts, self._encode_parts(parts), strict=True))
+        simple = iter([b"".join(map(known.__getitem__, x)) for x in cut])
+        others = iter(self._encode([w for w, p in zip(words, plain) if not p]))
+        return [next(simple if p else others) for p in plain]
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         # str.split also cuts at four control characters that are ordinary symbols to the tokenizer
-        split = [[t] if t != t.translate(_SPACED) else t.split() for t in texts]
+        split = [[t] if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
         if len(self.new) > self.remembered:
             self.old, self.new = self.new, {}
         missing = set().union(*split) - self.new.keys()
         for word in missing & self.old.keys():
             self.new[word] = self.old[word]
         fresh = list(missing - self.old.keys())
-        self.new.update(zip(fresh, self._encode(fresh)))
+        self.new.update(zip(fresh, self._encode_words(fresh)))
         return [b"".join(map(self.new.__getitem__, words)) for words in split]
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from feedmill.llm import packing
 
-WORDS = ["Hello", "wor'ld", "É", "don't", "á", "x\x1cy", "<|endoftext|>", "123", "　", "\xa0b", "ΑΣ", "💡", "\x85"]
+WORDS = ["Hello", "wor'ld", "É", "don't", "á", "x\x1cy", "<|endoftext|>", "123", "　", "\xa0b", "ΑΣ", "💡", "\x85", "Straße,'s", "ÀÉ''S", "a×b÷c", "it'LL...42", "ªº", "İx"]
 
 
 @pytest.fixture(scope="module")
