@@ -150,7 +150,7 @@ def score_texts(
     Without training rows both scores treat all words as unseen.  Repeated rows
     are scored each.
 
-    The first parameters come from ``first_docs`` texts, then ``passes`` passes
+    The first parameters come from about ``first_docs`` texts, then ``passes`` passes
     over all training texts set them.
     """
     spark = docs.sparkSession
@@ -246,13 +246,15 @@ def score_texts(
 def _train(encoded: DataFrame, prior: np.ndarray, k: int, passes: int, first_docs: int, seed: int) -> States:
     """Baum-Welch over all training rows, from parameters fitted to a few of them."""
     spark = encoded.sparkSession
-    training = encoded.where(~F.col("held_out")).select("doc_id", "classes")
-    first = training.orderBy(F.xxhash64("doc_id", F.lit(seed))).select(F.substring("classes", 1, 8 * BLOCK))
+    training = encoded.where(~F.col("held_out")).select("row", "classes")
+    one_in = max(1, training.count() // first_docs)
+    chosen = F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(one_in)) == 0
+    first = training.where(chosen).select("row", F.substring("classes", 1, 8 * BLOCK))
     rng = np.random.default_rng(seed)
     move = np.full((k, k), 0.1 / k) + 0.9 * np.eye(k)
     emit = prior * rng.gamma(4.0, 0.25, (k, CLASSES))
     now = States(np.full(k, 1 / k), move, emit / emit.sum(1, keepdims=True))
-    few = [np.frombuffer(r[0], np.uint16) for r in first.limit(first_docs).collect()]
+    few = [np.frombuffer(r[1], np.uint16) for r in sorted(first.collect())]
     for _ in range(20 if few else 0):
         now = _updated(expected_counts(now, _blocks(few)), k, prior)
 
