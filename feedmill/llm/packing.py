@@ -50,7 +50,7 @@ class WordEncoder:
     here by the same pattern, and their parts encoded many at once.
     """
 
-    def __init__(self, model: str, remembered: int = 300_000):
+    def __init__(self, model: str, remembered: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -90,7 +90,7 @@ class WordEncoder:
         cut = [_LATIN_CUT.findall(w.lower()) for w, p in zip(words, plain) if p]
         parts = list(set().union(*cut))
         known = dict(zip(parts, self._encode_parts(parts), strict=True))
-        simple = iter([b"".join(map(known.__getitem__, x)) for x in cut])
+        simple = iter([known[x[0]] if len(x) == 1 else b"".join(map(known.__getitem__, x)) for x in cut])
         others = iter(self._encode([w for w, p in zip(words, plain) if not p]))
         return [next(simple if p else others) for p in plain]
 
@@ -180,7 +180,7 @@ def pack(
 
         for batch in batches:
             rows = ((i, t or "", len(t or "")) for i, t in zip(*(c.to_pylist() for c in batch.columns)))
-            for chunk in in_chunks(rows, 1 << 20):
+            for chunk in in_chunks(rows, 1 << 21):
                 pieces = []
                 for (doc_id, _, _), ids in zip(chunk, encode([t for _, t, _ in chunk])):
                     pieces += windows.place(doc_id, 0, ids + end, len(ids) // 4 + 1)
