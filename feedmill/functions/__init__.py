@@ -1,28 +1 @@
 """Scalar column expressions shared by the operators."""
-
-from feedmill.functions.numbers import decimal_or_null, digits_or_null, integer_or_null
-from feedmill.functions.sampling import in_sample, sample_bucket
-from feedmill.functions.text import keyword_list, tokens, word_runs
-from feedmill.functions.times import (
-    epoch_millis_text,
-    hour_start,
-    parse_created_at,
-    slot_start,
-    utc_parts,
-)
-
-__all__ = [
-    "decimal_or_null",
-    "digits_or_null",
-    "epoch_millis_text",
-    "hour_start",
-    "in_sample",
-    "integer_or_null",
-    "keyword_list",
-    "parse_created_at",
-    "sample_bucket",
-    "slot_start",
-    "tokens",
-    "utc_parts",
-    "word_runs",
-]

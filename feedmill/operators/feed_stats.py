@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.sampling import in_sample
@@ -114,6 +114,35 @@ def statuses_per_hour(statuses: DataFrame) -> DataFrame:
     )
 
 
+def status_languages_per_hour(statuses: DataFrame) -> DataFrame:
+    """``(hour, lang, statuses, authors)``; unreadable hours and missing languages are groups too."""
+    return statuses.groupBy("hour", "lang").agg(
+        F.count(F.lit(1)).alias("statuses"), F.count_distinct("screen_name").alias("authors")
+    )
+
+
+def trending_hashtags(statuses: DataFrame, k: int = 10) -> DataFrame:
+    """``(day, hashtag, uses, week_uses, growth, rank)``: the ``k`` fastest growing hashtags of each day.
+
+    Growth compares the uses of a day, times seven, with those of the seven
+    days before.  Uses are summed per day first, so a popular hashtag has one
+    row per day in the comparison.
+    """
+    day = F.floor(F.unix_seconds("event_time") / 86400).cast("int")
+    used = F.explode(F.filter("hashtags", lambda h: h.isNotNull())).alias("hashtag")
+    daily = (
+        statuses.where(F.col("event_time").isNotNull())
+        .select(day.alias("day"), used)
+        .groupBy("day", "hashtag")
+        .agg(F.count(F.lit(1)).alias("uses"))
+    )
+    week = Window.partitionBy("hashtag").orderBy("day").rangeBetween(-7, -1)
+    grown = daily.withColumn("week_uses", F.coalesce(F.sum("uses").over(week), F.lit(0))).withColumn(
+        "growth", 7 * F.col("uses") - F.col("week_uses")
+    )
+    return top_k_with_ties(grown, "growth", k, ["day"]).withColumn("day", F.date_from_unix_date("day"))
+
+
 def late_arrivals(statuses: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """``(hour, statuses, late, max_delay_seconds)`` of statuses with a readable time."""
     delay = F.unix_micros("received_at") - F.unix_micros("event_time")

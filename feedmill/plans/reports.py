@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from feedmill.functions.times import utc_day
 from feedmill.operators import feed_stats, graph, orders, words
 from feedmill.operators import entities as ent
+from feedmill.operators.ranking import top_k_with_ties
+from feedmill.plans.jobs import write_status_table
+from feedmill.plans.workspace import new_run_dir
 from feedmill.sources.feed import parse_feed, statuses
 from feedmill.sources import orders as order_source
 from feedmill.sources.tables import (
@@ -124,10 +127,9 @@ def order_file_checks(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def parse_statuses(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The typed status table."""
-    parsed = ("id", "event_time", "text", "retweet_count", "in_reply_to_screen_name", "screen_name",
-              "hashtags", "urls", "mentions")
-    return feed_statuses(spark, table_dir, *parsed).select(
+    """Write the typed status table and return it as read back."""
+    feed = read_table(spark, table_dir, STATUS_FEED)
+    return write_status_table(spark, feed, new_run_dir(spark, "statuses")).select(
         "msg_id",
         "id",
         F.col("event_time").alias("created_at"),
@@ -181,6 +183,16 @@ def statuses_per_hour(spark: SparkSession, table_dir: str) -> DataFrame:
     return feed_stats.statuses_per_hour(feed_statuses(spark, table_dir, "id", "hour"))
 
 
+def status_languages_per_hour(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Statuses and distinct authors per language tag and event hour."""
+    return feed_stats.status_languages_per_hour(feed_statuses(spark, table_dir, "hour", "lang"))
+
+
+def trending_hashtags(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten hashtags of each day whose use grew most against the week before."""
+    return feed_stats.trending_hashtags(feed_statuses(spark, table_dir, "event_time", "hashtags"))
+
+
 def late_arrivals(spark: SparkSession, table_dir: str) -> DataFrame:
     return feed_stats.late_arrivals(feed_statuses(spark, table_dir, "event_time", "hour"))
 
@@ -300,6 +312,11 @@ def mention_reach_two_hops(spark: SparkSession, table_dir: str) -> DataFrame:
     return graph.mention_reach_two_hops(feed_statuses(spark, table_dir, "screen_name", "mentions"))
 
 
+def mention_reach_two_hops_top_k(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 100 authors who reach the most distinct users within two mention hops."""
+    return top_k_with_ties(mention_reach_two_hops(spark, table_dir), "two_hop", 100)
+
+
 def approx_mention_reach_two_hops(spark: SparkSession, table_dir: str) -> DataFrame:
     """Two-hop mention reach per author from unioned sketches; needs a reliable checkpoint folder."""
     rows = feed_statuses(spark, table_dir, "screen_name", "mentions")

@@ -48,6 +48,7 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField("id", T.LongType()),
         T.StructField("created_at", _STR),
         T.StructField("text", _STR),
+        T.StructField("lang", _STR),
         T.StructField("retweet_count", _STR),
         T.StructField("in_reply_to_screen_name", _STR),
         T.StructField("user", T.StructType([T.StructField("screen_name", _STR)])),
@@ -97,13 +98,20 @@ def _empty_strings() -> Column:
 
 
 def is_json_object_text(value: Column) -> Column:
-    """True when the text, without surrounding JSON whitespace, is braced as one object.
+    """True when the text, without surrounding JSON whitespace, is one braced value and no more.
 
-    ``from_json`` ignores anything after the first complete value; this check
-    rejects such trailing content as well as bare values and arrays.
+    ``from_json`` ignores anything after the first complete value.  Inside
+    valid JSON a closing brace is followed by a comma, a bracket or another
+    brace, unless it stands in a string; only rows with something else after
+    one are parsed again, as the sole element of a list.
     """
     body = F.btrim(value, F.lit(_JSON_WS))
-    return body.startswith("{") & body.endswith("}")
+    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull()
+    return (
+        body.startswith("{")
+        & body.endswith("}")
+        & F.when(body.rlike(r"\}\s*[^\s,\]}]"), alone).otherwise(F.lit(True))
+    )
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
@@ -162,8 +170,28 @@ def _retweet_count(text: Column, value: Column) -> Column:
     ).otherwise(number)
 
 
-def _field_list(arr: Column, field: str) -> Column:
-    return F.coalesce(F.transform(arr, lambda e: e[field]), _empty_strings())
+def _field_list(arr: Column, field: str, value: Column, path: str) -> Column:
+    """The string ``field`` of every element of the list at ``path``; null where it is no JSON string.
+
+    As in ``_string_or_null``, only lists with text that looks like another
+    type are read again with their actual types.
+    """
+    texts = F.transform(arr, lambda e: e[field])
+    typed = F.transform(
+        F.try_variant_get(F.try_parse_json(value), path, "array<variant>"),
+        lambda e: F.when(
+            F.schema_of_variant(F.try_variant_get(e, f"$.{field}", "variant")) == "STRING",
+            F.try_variant_get(e, f"$.{field}", "string"),
+        ),
+    )
+    doubtful = F.exists(texts, lambda t: F.coalesce(t.rlike(_NON_STRING_TOKEN), F.lit(False)))
+    return F.coalesce(F.when(doubtful, typed).otherwise(texts), _empty_strings())
+
+
+def _has_key(parsed: Column, value: Column, key: str) -> Column:
+    """True when the message has the top-level ``key``, whatever its value."""
+    named = F.when(value.contains(f'"{key}"'), F.array_contains(F.json_object_keys(value), key))
+    return parsed.isNotNull() | F.coalesce(named, F.lit(False))
 
 
 # For each parsed column, the message fields it is read from.
@@ -173,6 +201,7 @@ _SOURCES: dict[str, tuple[str, ...]] = {
     "event_time": ("created_at",),
     "hour": ("created_at",),
     "text": ("text",),
+    "lang": ("lang",),
     "retweet_count": ("retweet_count",),
     "in_reply_to_screen_name": ("in_reply_to_screen_name",),
     "screen_name": (),
@@ -247,8 +276,8 @@ def parse_feed(
             return parse_created_at(m["created_at"])
         if name == "hour":
             return hour_start(parse_created_at(m["created_at"]))
-        if name == "text":
-            return _string_or_null(m["text"], value, "$.text")
+        if name in ("text", "lang"):
+            return _string_or_null(m[name], value, f"$.{name}")
         if name == "retweet_count":
             return _retweet_count(m["retweet_count"], value)
         if name == "in_reply_to_screen_name":
@@ -256,18 +285,17 @@ def parse_feed(
         if name == "screen_name":
             return screen_name
         if name == "hashtags":
-            return _field_list(m["entities"]["hashtags"], "text")
+            return _field_list(m["entities"]["hashtags"], "text", value, "$.entities.hashtags")
         if name == "urls":
-            return _field_list(m["entities"]["urls"], "expanded_url")
+            return _field_list(m["entities"]["urls"], "expanded_url", value, "$.entities.urls")
         if name == "mentions":
-            return _field_list(m["entities"]["user_mentions"], "screen_name")
+            return _field_list(m["entities"]["user_mentions"], "screen_name", value, "$.entities.user_mentions")
         if name == "deleted_id":
             return m["delete"]["status"]["id"]
-        if name == "has_delete":
-            return m["delete"].isNotNull()
         if name == "retweeted_author":
             return m["retweeted_status"]["user"]["screen_name"]
-        return m[name.removeprefix("has_")].isNotNull()
+        key = name.removeprefix("has_")
+        return _has_key(m[key], value, key)
 
     return one.select(
         *keep,

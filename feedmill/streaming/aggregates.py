@@ -22,11 +22,13 @@ Deduplication
 
 Keyed-table upsert
     Running word counts in update mode; each batch's changed counts are
-    upserted into the keyed snapshot table, tagged with the batch id.
+    upserted into the keyed snapshot table.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,11 +74,15 @@ def complete_to_snapshots(
     available_now: bool = False,
     interval: str = "60 seconds",
 ) -> StreamingQuery:
-    """Keep the complete result of a streaming aggregation as snapshot versions."""
+    """Keep the complete result of a streaming aggregation as snapshot versions.
+
+    A batch replayed after a crash runs in full again, which its state needs,
+    and writes the same result as a newer version.
+    """
     spark = result.sparkSession
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        SnapshotTable(spark, table_root).write(batch, tag=f"batch-{batch_id}")
+        SnapshotTable(spark, table_root).write(batch)
 
     writer = (
         result.writeStream.outputMode("complete")
@@ -168,7 +174,7 @@ def first_deliveries_to_folder(
        the day folders of the seen table reaching into that window are read,
        which bounds the working state however long the stream runs;
     3. append the survivors, plus every status without an integer id, to
-       ``output_path/batch=<id>``, then record the survivors' ids in
+       ``output_path/batch=<stream>-<id>``, the stream being told by its checkpoint folder, then record the survivors' ids in
        ``seen_path/day=<first arrival day>``.
 
     The output write is skipped when its batch folder is already committed,
@@ -178,9 +184,10 @@ def first_deliveries_to_folder(
     which the anti join ignores.
     """
     spark = status_rows.sparkSession
+    stream = f"{zlib.crc32(checkpoint_path.encode()):08x}"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        out_dir = f"{output_path}/batch={batch_id}"
+        out_dir = f"{output_path}/batch={stream}-{batch_id}"
         rows = batch.select("id", "msg_id", "value", "received_at").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             earliest = rows.agg(F.min("received_at")).first()[0]
@@ -242,14 +249,14 @@ def word_count_upserts(
     """Keep ``cf:count`` cells of the keyed table equal to running word counts.
 
     Update mode hands each batch only the words whose counts changed, with
-    their new totals; they replace the stored cells.  The batch id tags the
-    new table version, so a replayed batch is a no-op.
+    their new totals; they replace the stored cells.  A replayed batch runs in
+    full again and replaces them with the same totals.
     """
     spark = lines.sparkSession
     counts = running_word_count(lines)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        upsert_into(spark, keyed.count_cells(batch), table_root, tag=f"batch-{batch_id}")
+        upsert_into(spark, keyed.count_cells(batch), table_root)
 
     writer = (
         counts.writeStream.outputMode("update")
