@@ -185,7 +185,7 @@ def statuses_per_hour(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def status_languages_per_hour(spark: SparkSession, table_dir: str) -> DataFrame:
     """Statuses and distinct authors per language tag and event hour."""
-    return feed_stats.status_languages_per_hour(feed_statuses(spark, table_dir, "hour", "lang"))
+    return feed_stats.status_languages_per_hour(feed_statuses(spark, table_dir, "hour", "lang", "screen_name"))
 
 
 def trending_hashtags(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -154,3 +154,32 @@ def test_keyword_and_sample_archives(spark, scratch):
     all_out, all_ck = os.path.join(scratch, "all"), os.path.join(scratch, "all_ck")
     sjobs.sample_archive(spark, landing, all_out, all_ck, 1.0, 7, available_now=True).awaitTermination()
     assert sjobs.final_archive(spark, all_out).count() == 5
+
+
+def _forget_last_commit(checkpoint):
+    """Leave a checkpoint as a crash does between the write of a batch and its commit."""
+    last = max(int(os.path.basename(f)) for f in glob.glob(f"{checkpoint}/commits/[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+
+
+def test_word_counts_survive_a_crash_before_the_commit(spark, scratch):
+    landing, table, ck = (os.path.join(scratch, d) for d in ("landing", "table", "ck"))
+    spark.createDataFrame([("a b a",)], "value string").write.mode("append").text(landing)
+    for text in (None, "b c"):
+        sjobs.word_count(spark, landing, table, ck, available_now=True).awaitTermination()
+        _forget_last_commit(ck)
+        if text:
+            spark.createDataFrame([(text,)], "value string").write.mode("append").text(landing)
+    sjobs.word_count(spark, landing, table, ck, available_now=True).awaitTermination()
+    sjobs.word_count(spark, landing, table, ck, available_now=True).awaitTermination()
+    assert {r.word: r["count"] for r in sjobs.final_snapshot(spark, table).collect()} == {"a": 2, "b": 2, "c": 1}
+
+
+def test_new_checkpoint_over_existing_deliveries_loses_nothing(spark, scratch):
+    landing, out = (os.path.join(scratch, d) for d in ("landing", "out"))
+    status = '{"id":%d,"user":{"screen_name":"a"}}'
+    for i in (1, 2):
+        land(spark, feed_rows([status % i], i), f"{landing}{i}")
+        sjobs.dedup_statuses(spark, f"{landing}{i}", out, f"{scratch}/ck{i}", available_now=True).awaitTermination()
+    assert sorted(r.id for r in sjobs.final_first_deliveries(spark, out).collect()) == [1, 2]
