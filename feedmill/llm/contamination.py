@@ -163,8 +163,8 @@ def item_hits(docs: DataFrame, items: DataFrame, window: int = 10, clean: bool =
     kept = [i for i, name in enumerate(docs.columns) if clean or name != "text"]
     text_at = docs.columns.index("text")
     none = F.lit(None)
-    added = [none.cast("bigint").alias("n_words"), none.cast("bigint").alias("n_hit"), none.cast("array<bigint>").alias("item_ids")]
-    added += [none.cast("string").alias("clean_text")] * clean
+    names = {"n_words": "bigint", "n_hit": "bigint", "item_ids": "array<bigint>"} | ({"clean_text": "string"} if clean else {})
+    added = [none.cast(kind).alias(name) for name, kind in names.items()]
     types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.string())[: len(added)]
     schema = docs.select(*(docs.columns[i] for i in kept), *added).schema
 
@@ -180,7 +180,7 @@ def item_hits(docs: DataFrame, items: DataFrame, window: int = 10, clean: bool =
                 cut = text if not (clean and spans) else _cut(data, spans)
                 rows.append((len(words), sum(b - a for a, b in spans), sorted(found), cut))
             new = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *new], names=names)
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *new], names=all_names)
 
-    names = schema.names
+    all_names = schema.names
     return docs.mapInArrow(scan, schema)

@@ -30,7 +30,7 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _CUE = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
+_HIDDEN = re.compile(r"\s(?:aria-)?hidden(?:=\"?(?:true|hidden|)\"?)?(?=\s|$)|display\s*:\s*none", re.I)
 
 #: Elements without article text.
 DROPPED = frozenset("nav footer aside form button menu dialog head object audio video canvas map datalist".split())
@@ -47,7 +47,14 @@ INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 #: Start tags that end an open element, which need not be closed itself.
-IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+IMPLIED_END = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "tr": {"tr", "td", "th"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+}
 _SCOPES = frozenset("ul ol dl table article section div td th main body blockquote".split())
 _ARTICLE = frozenset(("article", "main"))
 
@@ -75,7 +82,7 @@ def _boilerplate(tag: str, attrs: str, parent: Node) -> int:
     if not attrs or tag in ("html", "body", "main"):
         return 0
     words = {w for m in _CUE.findall(attrs) for w in re.split(r"[^a-z]+", m.lower())}
-    return int(not words.isdisjoint(CUES) or bool(_HIDDEN.search(re.sub(r"\"[^\"]*\"", lambda m: m[0] if ":" in m[0] else "", attrs))))
+    return int(not words.isdisjoint(CUES) or bool(_HIDDEN.search(attrs)))
 
 
 def parse(page: str) -> Node:
@@ -149,9 +156,8 @@ def _measure(nodes: list[Node]) -> None:
             plain = max(node.chars - node.link_chars, 1)
             base = log(node.chars / plain * node.link_chars + in_links * node.chars + e)
             ratio = node.chars / max(node.link_chars, 1) * max(node.tags, 1) / max(node.link_tags, 1)
-            node.density = node.chars / max(node.tags, 1) * log(max(ratio, 1)) / log(base) if base > e else (
-                node.chars / max(node.tags, 1) * log(max(ratio, 1))
-            )
+            # a divisor of at least 1 keeps the density of text without links finite
+            node.density = node.chars / max(node.tags, 1) * log(max(ratio, 1)) / max(log(base), 1)
 
 
 def article(root: Node) -> Node:

@@ -26,14 +26,17 @@ def _line(name: str, value: Column) -> Column:
 
 def _header(captured_at: str) -> Column:
     revisit = F.col("refers_to").isNotNull()
-    name = lambda c: F.format_string("<urn:page:%d>", c)
+
+    def name(page_id: str) -> Column:
+        return F.format_string("<urn:page:%d>", F.col(page_id))
+
     return F.concat(
         F.lit(f"WARC/1.1{_END}"),
         _line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        _line("WARC-Record-ID", name(F.col("page_id"))),
+        _line("WARC-Record-ID", name("page_id")),
         _line("WARC-Date", F.lit(captured_at)),
         _line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "%20")),
-        _line("WARC-Refers-To", name(F.col("refers_to"))),
+        _line("WARC-Refers-To", name("refers_to")),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         _line("Content-Type", F.lit("text/html; charset=utf-8")),
         _line("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("payload_bytes")).cast("string")),

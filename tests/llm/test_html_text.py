@@ -14,7 +14,7 @@ def test_article_without_its_surroundings():
       <article><header><h1>Head&amp;line</h1></header><p><b>{LONG}<br>next<p>Two
       lines &lt;b&gt; and <i>in</i>line</p><form><input><button>Send</button></form>
       <section class="comments"><p>A reader says so.</p></section></article></div>
-      <aside>See also</aside><div id="cookie-notice">We use cookies</div><footer>&copy; me</footer>"""
+      <aside>See also</aside><div id="cookie-notice">We use cookies</div><p hidden>Not shown</p><footer>&copy; me</footer>"""
     assert main_text(page) == f"Head&line {LONG} next Two lines <b> and inline"
 
 
