@@ -68,29 +68,32 @@ def influential_users_by_hour(statuses: DataFrame) -> DataFrame:
     )
 
 
+def author_totals(statuses: DataFrame) -> DataFrame:
+    """``(screen_name, statuses, retweets)``: statuses and their retweets per author."""
+    return statuses.groupBy("screen_name").agg(
+        F.count(F.lit(1)).alias("statuses"), _total_retweets().alias("retweets")
+    )
+
+
 def first_deliveries(statuses: DataFrame, columns: Iterable[str]) -> DataFrame:
     """One row per integer status id (the smallest ``msg_id``) plus every id-less row.
 
-    Rows without an id are passed through untouched rather than grouped,
-    so they never pile up in one null-key group.
+    A row without an id gets a number of its own as second grouping key, so
+    one pass serves both kinds and such rows never pile up in one group.
     """
     cols = [c for c in columns if c not in ("id", "msg_id")]
-    with_id = (
-        statuses.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.min_by(F.struct("msg_id", *cols), F.col("msg_id")).alias("first"))
+    own = F.when(F.col("id").isNull(), F.monotonically_increasing_id())
+    return (
+        statuses.select("id", "msg_id", *cols, own.alias("own"))
+        .groupBy("id", "own")
+        .agg(F.min(F.struct("msg_id", *cols)).alias("first"))
         .select("id", "first.*")
     )
-    without_id = statuses.where(F.col("id").isNull()).select("id", "msg_id", *cols)
-    return with_id.unionByName(without_id)
 
 
 def influential_users_distinct(statuses: DataFrame) -> DataFrame:
     """``(screen_name, statuses, retweets)`` counting each status id once."""
-    counted = first_deliveries(statuses, ["screen_name", "retweet_count"])
-    return counted.groupBy("screen_name").agg(
-        F.count(F.lit(1)).alias("statuses"), _total_retweets().alias("retweets")
-    )
+    return author_totals(first_deliveries(statuses, ["screen_name", "retweet_count"]))
 
 
 def author_activity(statuses: DataFrame) -> DataFrame:
@@ -159,17 +162,19 @@ def late_arrivals(statuses: DataFrame, late_after_seconds: int = 3600) -> DataFr
 def duplicate_deliveries(statuses: DataFrame) -> DataFrame:
     """``(id, deliveries, first_msg_id, last_msg_id, identical)`` for ids delivered twice or more.
 
-    All deliveries are identical exactly when the least and greatest value
-    are equal, which avoids a distinct count.
+    Nearly every id occurs once, so the shuffle carries a digest of each
+    message instead of its text; all deliveries are identical exactly when the
+    least and greatest digest are equal.
     """
     return (
         statuses.where(F.col("id").isNotNull())
+        .select("id", "msg_id", F.unhex(F.sha2("value", 256)).alias("digest"))
         .groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.min("msg_id").alias("first_msg_id"),
             F.max("msg_id").alias("last_msg_id"),
-            (F.min("value") == F.max("value")).alias("identical"),
+            (F.min("digest") == F.max("digest")).alias("identical"),
         )
         .where(F.col("deliveries") >= 2)
     )
@@ -178,24 +183,35 @@ def duplicate_deliveries(statuses: DataFrame) -> DataFrame:
 def deleted_statuses(messages: DataFrame) -> DataFrame:
     """``(id, screen_name, deleted_at, notices)`` for statuses that also have a deletion notice.
 
-    ``messages`` is the parsed feed with all message kinds.  Notices are
-    aggregated per id first; statuses are then narrowed to those ids with a
-    semi join before picking the author of the first delivery.
+    ``messages`` is the parsed feed with all message kinds.  Each message
+    gives a narrow row for the status that it is and one for the status that
+    it deletes; one aggregation per id then sees both.
     """
-    notices = (
-        messages.where(F.col("is_object") & F.col("deleted_id").isNotNull())
-        .groupBy(F.col("deleted_id").alias("id"))
-        .agg(F.min("received_at").alias("deleted_at"), F.count(F.lit(1)).alias("notices"))
+    as_status = F.when(
+        F.col("is_status") & F.col("id").isNotNull(),
+        F.struct(
+            "id", F.struct("msg_id", "screen_name").alias("first"), F.lit(None).cast("timestamp").alias("deleted_at"),
+            F.lit(0).alias("notice"),
+        ),
     )
-    status_rows = messages.where(F.col("is_status") & F.col("id").isNotNull()).select(
-        "id", "msg_id", "screen_name"
+    as_notice = F.when(
+        F.col("is_object") & F.col("deleted_id").isNotNull(),
+        F.struct(
+            F.col("deleted_id").alias("id"), F.lit(None).alias("first"), F.col("received_at").alias("deleted_at"),
+            F.lit(1).alias("notice"),
+        ),
     )
-    authors = (
-        status_rows.join(notices.select("id"), "id", "left_semi")
+    return (
+        messages.select(F.inline(F.array_compact(F.array(as_status, as_notice))))
         .groupBy("id")
-        .agg(F.min_by("screen_name", "msg_id").alias("screen_name"))
+        .agg(
+            F.min("first").alias("first"),
+            F.min("deleted_at").alias("deleted_at"),
+            F.sum("notice").alias("notices"),
+        )
+        .where(F.col("first").isNotNull() & (F.col("notices") > 0))
+        .select("id", "first.screen_name", "deleted_at", "notices")
     )
-    return authors.join(notices, "id").select("id", "screen_name", "deleted_at", "notices")
 
 
 # ---------------------------------------------------------------- messages

@@ -75,34 +75,27 @@ def word_file_frequency(lines: DataFrame) -> DataFrame:
 def words_per_file(lines: DataFrame) -> DataFrame:
     """Size statistics per file: lines, blank lines, tokens, distinct words, landing time.
 
-    Two aggregations share one pass over the lines: per-line figures are
-    summed per file, and distinct words come from ``(file_name, word)`` pairs.
+    Every line adds a null to its tokens, so the counts per file and word of
+    one pass hold the number of lines as well.
     """
-    per_line = lines.select(
-        "file_name", "landed_at", F.size(tokens("value")).alias("n_tokens")
-    )
-    line_stats = per_line.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.when(F.col("n_tokens") == 0, 1).otherwise(0)).cast("bigint").alias("blank_lines"),
-        F.sum("n_tokens").cast("bigint").alias("tokens"),
-        F.min("landed_at").alias("landed_at"),
-    )
-    distinct_words = (
-        tokenize(lines, "value", keep=["file_name"])
-        .distinct()
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("distinct_words"))
-    )
-    return (
-        line_stats.join(distinct_words, "file_name", "left")
-        .select(
+    found = tokens("value")
+    per_word = (
+        lines.select(
             "file_name",
-            "lines",
-            "blank_lines",
-            "tokens",
-            F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
             "landed_at",
+            (F.size(found) == 0).cast("int").alias("blank"),
+            F.explode(F.array_append(found, F.lit(None))).alias("word"),
         )
+        .groupBy("file_name", "word")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("blank").alias("blank"), F.min("landed_at").alias("landed_at"))
+    )
+    is_line = F.col("word").isNull()
+    return per_word.groupBy("file_name").agg(
+        F.sum(F.when(is_line, F.col("n")).otherwise(0)).alias("lines"),
+        F.sum("blank").alias("blank_lines"),
+        F.sum(F.when(is_line, 0).otherwise(F.col("n"))).alias("tokens"),
+        F.count("word").alias("distinct_words"),
+        F.min("landed_at").alias("landed_at"),
     )
 
 

@@ -12,13 +12,16 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import slot_start, utc_parts
 from feedmill.operators import feed_stats, keyed, orders, words
+from feedmill.plans.workspace import RunFolder
 from feedmill.sources.feed import statuses
 from feedmill.sources.files import read_tsv, text_scan, tsv_sink
 from feedmill.sources.orders import parse_order_lines
@@ -34,7 +37,6 @@ def epoch_seconds(instant: dt.datetime) -> int:
     return int(instant.timestamp())
 
 
-
 # ------------------------------------------------------------ tab-separated results
 
 
@@ -222,27 +224,55 @@ def archive_layout(status_rows: DataFrame) -> DataFrame:
     )
 
 
-def archive_backfill(
-    spark: SparkSession, feed: DataFrame, archive_path: str, max_records_per_file: int = 10000
-) -> DataFrame:
-    """Rebuild hourly archive folders in one batch from stored raw messages.
+def write_archive(
+    laid_out: DataFrame, archive_path: str, max_records_per_file: int, load: str | None = None
+) -> None:
+    """Write laid-out messages as text lines into their hour folders.
 
-    Statuses are written unchanged as text lines under
-    ``year=/month=/day=/hour=`` folders.  Only the hour folders this batch
-    produces are replaced, so a rerun gives the same archive rather than a
-    doubled one.  The ``rebalance`` hint lets adaptive execution split a
-    very busy hour over several tasks and merge quiet ones, and files are
-    rolled after ``max_records_per_file`` lines.
+    With ``load`` they go to a ``load=`` subfolder of each hour, and only the
+    earlier subfolders of that name are replaced; without it the hour folders
+    are replaced whole, subfolders included.  The ``rebalance`` hint lets
+    adaptive execution split a very busy hour over several tasks and merge
+    quiet ones; files are rolled after ``max_records_per_file`` lines.
     """
-    laid_out = archive_layout(statuses(feed, columns=["event_time"])).hint("rebalance", *ARCHIVE_PARTITIONS)
+    rows = laid_out if load is None else laid_out.withColumn("load", F.lit(load))
     (
-        laid_out.write.mode("overwrite")
+        rows.hint("rebalance", *ARCHIVE_PARTITIONS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .option("lineSep", "\n")
-        .partitionBy(*ARCHIVE_PARTITIONS)
+        .partitionBy(*ARCHIVE_PARTITIONS, *([] if load is None else ["load"]))
         .text(archive_path)
     )
+
+
+def archive_backfill(
+    spark: SparkSession,
+    feed: DataFrame,
+    archive_path: str,
+    max_records_per_file: int = 10000,
+    start: dt.datetime | None = None,
+    end: dt.datetime | None = None,
+) -> DataFrame:
+    """Rebuild hourly archive folders in one batch from stored raw messages.
+
+    Statuses are written unchanged as text lines under
+    ``year=/month=/day=/hour=`` folders.  Only the hour folders this batch
+    produces are replaced, so a rerun gives the same archive rather than a
+    doubled one.  ``start`` and ``end`` (excluded) restrict it to event times
+    in between, and then statuses of unreadable time are left alone.
+
+    The archive may be one that a stream adds to.  Stop the stream first, when
+    it has archived all of ``feed``: a message that it only takes up
+    afterwards would be archived twice.
+    """
+    rows = statuses(feed, columns=["event_time"])
+    if start is not None:
+        rows = rows.where(F.unix_seconds("event_time") >= epoch_seconds(start))
+    if end is not None:
+        rows = rows.where(F.unix_seconds("event_time") < epoch_seconds(end))
+    write_archive(archive_layout(rows), archive_path, max_records_per_file)
     return read_archive(spark, archive_path)
 
 
@@ -251,10 +281,34 @@ def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
 
     Folder values are read as discovered partitions and cast to integers;
     the unreadable-time folder reads back as nulls.  Filters on these
-    columns prune folders before any file is opened.
+    columns prune folders before any file is opened.  Rebuilt hours hold
+    their files directly and streamed ones in a subfolder per load; Spark
+    discovers partitions of one depth at a time, hence the two reads.
+    """
+    hours = "/".join([archive_path.rstrip("/"), *[f"{c}=*" for c in ARCHIVE_PARTITIONS]])
+    columns = [F.col("value"), *[F.col(c).cast("int").alias(c) for c in ARCHIVE_PARTITIONS]]
+    found = []
+    for files in ("part-*", "load=*"):
+        reader = spark.read.option("lineSep", "\n").option("basePath", archive_path)
+        try:
+            found.append(reader.text(f"{hours}/{files}").select(*columns))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    if not found:
+        return spark.createDataFrame([], "value string, year int, month int, day int, hour int")
+    return reduce(DataFrame.unionByName, found)
+
+
+def archive_influential_users(spark: SparkSession, archive_path: str, output_path: str) -> DataFrame:
+    """``(screen_name, statuses, retweets)`` per author of the archived statuses.
+
+    The totals are also written as ``screen_name<TAB>retweets`` lines.
     """
-    raw = spark.read.option("lineSep", "\n").text(archive_path)
-    return raw.select("value", *[F.col(c).cast("int").alias(c) for c in ARCHIVE_PARTITIONS])
+    archived = statuses(read_archive(spark, archive_path), columns=["screen_name", "retweet_count"])
+    totals = RunFolder(spark, "archive_authors").store(feed_stats.author_totals(archived))
+    tsv_sink(totals.select("screen_name", "retweets"), output_path)
+    return totals
 
 
 def archive_hourly_counts(archive: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Running totals (``complete`` results)
     ``groupBy`` aggregations in complete mode; every micro-batch hands the
     whole current result to ``foreachBatch``, which stores it as a new
-    version of a snapshot table tagged with the batch id.  A batch replayed
-    after a failure finds its tag committed and writes nothing.
+    version of a snapshot table.  A batch replayed after a failure writes
+    the same result once more.
 
 Hourly counts (``append`` results)
     Grouped by the event hour with a watermark on that hour, so each hour
@@ -27,8 +27,6 @@ Keyed-table upsert
 
 from __future__ import annotations
 
-import zlib
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +37,7 @@ from feedmill.operators import feed_stats, keyed, orders
 from feedmill.plans.jobs import upsert_into
 from feedmill.sources.orders import parse_order_lines
 from feedmill.sources.snapshots import SnapshotTable, path_exists
+from feedmill.streaming.batches import batch_name
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -174,7 +173,7 @@ def first_deliveries_to_folder(
        the day folders of the seen table reaching into that window are read,
        which bounds the working state however long the stream runs;
     3. append the survivors, plus every status without an integer id, to
-       ``output_path/batch=<stream>-<id>``, the stream being told by its checkpoint folder, then record the survivors' ids in
+       ``output_path/batch=<stream>-<id>``, then record the survivors' ids in
        ``seen_path/day=<first arrival day>``.
 
     The output write is skipped when its batch folder is already committed,
@@ -184,10 +183,9 @@ def first_deliveries_to_folder(
     which the anti join ignores.
     """
     spark = status_rows.sparkSession
-    stream = f"{zlib.crc32(checkpoint_path.encode()):08x}"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        out_dir = f"{output_path}/batch={stream}-{batch_id}"
+        out_dir = f"{output_path}/batch={batch_name(batch, batch_id)}"
         rows = batch.select("id", "msg_id", "value", "received_at").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             earliest = rows.agg(F.min("received_at")).first()[0]

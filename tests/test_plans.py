@@ -32,3 +32,8 @@ def test_global_top_k_limits_before_the_single_partition_window(spark, sf001):
 def test_order_totals_read_two_columns(spark, sf001):
     plan = plan_text(reports.item_quantity(spark, sf001))
     assert "ReadSchema: struct<line_id:bigint,line:string>" in plan or "ReadSchema: struct<line:string>" in plan
+
+
+def test_reports_scan_their_table_once(spark, sf001):
+    for name in ("deleted_statuses", "influential_users_distinct", "duplicate_deliveries", "words_per_file"):
+        assert plan_text(getattr(reports, name)(spark, sf001)).count("FileScan parquet") == 1, name

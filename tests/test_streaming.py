@@ -58,11 +58,42 @@ def test_archive_rolls_files_after_max_records(spark, scratch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     sizes = sorted(
-        sum(1 for _ in open(f)) for f in glob.glob(os.path.join(out, "year=2024", "month=01", "day=01", "hour=05", "part-*"))
+        sum(1 for _ in open(f)) for f in glob.glob(f"{out}/year=2024/month=01/day=01/hour=05/load=*/part-*")
     )
     assert sizes == [5, 10, 10]
 
 
+def test_stream_and_backfill_share_an_archive(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "archive", "ck"))
+    rows = feed_rows(MESSAGES)
+    land(spark, rows[:3], landing)
+    sjobs.status_hourly_archive(spark, landing, out, ck, available_now=True).awaitTermination()
+    so_far = spark.createDataFrame(rows[:3], FEED_SCHEMA)
+    hours = {"start": dt.datetime(2024, 1, 1, 5), "end": dt.datetime(2024, 1, 1, 6)}
+    for _ in range(2):
+        rebuilt = jobs.archive_backfill(spark, so_far, out, **hours)
+        assert sorted(r.value for r in rebuilt.collect()) == sorted(MESSAGES[:3])
+    assert len(glob.glob(f"{out}/year=2024/month=01/day=01/hour=05/*")) == 1
+    land(spark, rows[3:], landing)
+    sjobs.status_hourly_archive(spark, landing, out, ck, available_now=True).awaitTermination()
+    assert sorted(r.value for r in sjobs.final_archive(spark, out).collect()) == sorted(MESSAGES[:5])
+    report = jobs.archive_influential_users(spark, out, os.path.join(scratch, "report"))
+    assert sum(r.statuses for r in report.collect()) == 5
+
+
+def test_archive_survives_a_crash_before_the_commit(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "archive", "ck"))
+    land(spark, feed_rows(MESSAGES), landing)
+    for _ in range(2):
+        sjobs.status_hourly_archive(spark, landing, out, ck, available_now=True).awaitTermination()
+        _forget_last_commit(ck)
+    assert sorted(r.value for r in sjobs.final_archive(spark, out).collect()) == sorted(MESSAGES[:5])
+
+
+def test_archive_without_statuses_is_empty(spark, scratch):
+    assert sjobs.final_archive(spark, os.path.join(scratch, "none")).count() == 0
+
+
 def test_stamp_event_time_header(spark):
     df = spark.createDataFrame(feed_rows(MESSAGES[:3]), FEED_SCHEMA)
     stamped = {json.loads(r.value)["id"]: r.headers for r in stamp_event_time(status_filter(df)).collect()}
