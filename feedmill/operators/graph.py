@@ -22,9 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.components import NotConverged, connected_components
+from feedmill.operators.components import NotConverged, component_roots, connected_components
 from feedmill.operators.feed_stats import hashtag_pairs
-from feedmill.plans.workspace import shared_root
+from feedmill.plans.workspace import RunFolder, shared_root
 
 
 def _non_null(arr: str) -> Column:
@@ -255,6 +255,31 @@ def conversation_components(statuses: DataFrame) -> DataFrame:
     )
 
 
+def reply_threads(statuses: DataFrame) -> DataFrame:
+    """``(thread, statuses, authors, first_created, last_created)`` of statuses joined by replies.
+
+    A reply links two ids, also when the feed lacks the older one.  A thread
+    is named by its smallest id and has at least two statuses of the feed.
+    The parsed rows are stored once for the links and the totals.
+    """
+    rows = RunFolder(statuses.sparkSession, "reply_threads").store(
+        statuses.where(F.col("id").isNotNull()).select("id", "in_reply_to_status_id", "screen_name", "event_time")
+    )
+    links = rows.where(F.col("in_reply_to_status_id").isNotNull())
+    roots = component_roots(links.select(F.col("id").alias("src"), F.col("in_reply_to_status_id").alias("dst")))
+    return (
+        rows.join(roots.withColumnRenamed("node", "id"), "id", "left")
+        .groupBy(F.coalesce("component", "id").alias("thread"))
+        .agg(
+            F.count_distinct("id").alias("statuses"),
+            F.count_distinct("screen_name").alias("authors"),
+            F.min("event_time").alias("first_created"),
+            F.max("event_time").alias("last_created"),
+        )
+        .where(F.col("statuses") >= 2)
+    )
+
+
 def label_propagation(
     nodes: DataFrame, weighted_edges: DataFrame, max_iter: int = 20
 ) -> DataFrame:

@@ -104,6 +104,31 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     return top_k_with_ties(word_count(lines), "count", k)
 
 
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """``(file_name, word, count, files, score, rank)``: the ``k`` most characteristic words of each file.
+
+    The score is the word's count in the file times ``ln(N / files)``, with
+    ``files`` of all ``N`` files holding the word; words of every file are
+    left out.  Scores that differ by less than one part in 10^9 are ties, so a
+    word's rank counts the words whose logarithm is greater by at least that.
+    """
+    n_files = lines.agg(F.count_distinct("file_name")).scalar()
+    per_file = word_count_by(lines, F.col("file_name"), "file_name")
+    spread = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    scored = (
+        per_file.join(spread, "word")
+        .withColumn("score", F.col("count") * F.ln(n_files / F.col("files")))
+        .where(F.col("score") > 0)
+        .withColumn("ln_score", F.ln("score"))
+    )
+    greater = F.expr(
+        "count(1) OVER (PARTITION BY file_name ORDER BY ln_score DESC"
+        " RANGE BETWEEN UNBOUNDED PRECEDING AND 1e-9D PRECEDING)"
+    )
+    ranked = scored.withColumn("rank", (greater + 1).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("file_name", "word", "count", "files", "score", "rank")
+
+
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
     """One row: exact token total and a HyperLogLog++ estimate of distinct words."""
     return tokenize(lines).agg(

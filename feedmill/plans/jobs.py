@@ -15,17 +15,16 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import slot_start, utc_parts
 from feedmill.operators import feed_stats, keyed, orders, words
 from feedmill.plans.workspace import RunFolder
-from feedmill.sources.feed import statuses
-from feedmill.sources.files import read_tsv, text_scan, tsv_sink
-from feedmill.sources.orders import parse_order_lines
-from feedmill.sources.snapshots import SnapshotTable
+from feedmill.sources.feed import parse_feed, statuses
+from feedmill.sources.files import delimited_scan, read_tsv, text_scan, tsv_sink
+from feedmill.sources.orders import ORDER_FIELDS, parse_order_lines
+from feedmill.sources.snapshots import SnapshotTable, path_exists
 
 ARCHIVE_PARTITIONS = ["year", "month", "day", "hour"]
 
@@ -72,6 +71,11 @@ def item_quantity(spark: SparkSession, input_paths: str | Sequence[str], output_
     return read_tsv(spark, output_path, [("item_id", "string"), ("total_quantity", "double")])
 
 
+def items_bought_together(spark: SparkSession, input_paths: str | Sequence[str]) -> DataFrame:
+    """Pairs of items with common customers, from headerless comma-separated order files."""
+    return orders.items_bought_together(delimited_scan(spark, input_paths, ORDER_FIELDS))
+
+
 def keyed_counts_export(spark: SparkSession, cells: DataFrame, output_path: str) -> DataFrame:
     """Readable word counts of a keyed table, written as ``word<TAB>count`` lines."""
     tsv_sink(keyed.stored_counts(cells), output_path)
@@ -120,6 +124,47 @@ def write_status_table(spark: SparkSession, feed: DataFrame, output_path: str) -
     return spark.read.parquet(output_path)
 
 
+MERGED_COLUMNS = ["screen_name", "event_time", "text", "retweet_count", "hashtags"]
+
+
+def merge_status_feeds(spark: SparkSession, feeds: Sequence[tuple[str, DataFrame]], output_path: str) -> DataFrame:
+    """One typed row per status id from several raw feeds, each in its newest version.
+
+    ``feeds`` names the feeds; of versions that arrived at the same time, the
+    one of the feed named first counts, then the greatest ``msg_id``.  The
+    table goes to ``statuses`` under ``output_path``; messages that are neither a usable
+    status nor a notice go to ``rejected`` as received, with their feed.
+    """
+    messages = reduce(
+        DataFrame.unionByName,
+        [
+            feed.select("msg_id", "received_at", "value", F.lit(name).alias("feed"), F.lit(-i).alias("priority"))
+            for i, (name, feed) in enumerate(feeds)
+        ],
+    )
+    parsed = parse_feed(messages, columns=["id", *MERGED_COLUMNS])
+    (
+        parsed.where(F.col("is_status") & F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(
+            F.max_by(F.struct(*MERGED_COLUMNS), F.struct("received_at", "priority", "msg_id")).alias("newest"),
+            F.count(F.lit(1)).alias("deliveries"),
+            F.size(F.collect_set("priority")).alias("feeds"),
+        )
+        .select("id", "newest.*", "deliveries", "feeds")
+        .withColumnRenamed("event_time", "created_at")
+        .write.parquet(f"{output_path}/statuses")
+    )
+    unusable = ~F.col("is_object") | (F.col("is_status") & F.col("id").isNull())
+    (
+        parse_feed(messages, columns=["id"])
+        .where(F.coalesce(unusable, F.lit(True)))
+        .select("feed", "msg_id", "value")
+        .write.parquet(f"{output_path}/rejected")
+    )
+    return spark.read.parquet(f"{output_path}/statuses")
+
+
 # ------------------------------------------------------------ keyed table
 
 
@@ -279,25 +324,20 @@ def archive_backfill(
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """``(value, year, month, day, hour)`` of every archived message.
 
-    Folder values are read as discovered partitions and cast to integers;
-    the unreadable-time folder reads back as nulls.  Filters on these
-    columns prune folders before any file is opened.  Rebuilt hours hold
-    their files directly and streamed ones in a subfolder per load; Spark
-    discovers partitions of one depth at a time, hence the two reads.
+    Rebuilt hours hold their files directly and streamed ones in a subfolder
+    per load, so the hour is taken from each file's path as integers; the
+    unreadable-time folder reads back as nulls.  Filters on these columns
+    leave out files before any is opened.  An archive that nothing was
+    written to is empty.
     """
-    hours = "/".join([archive_path.rstrip("/"), *[f"{c}=*" for c in ARCHIVE_PARTITIONS]])
-    columns = [F.col("value"), *[F.col(c).cast("int").alias(c) for c in ARCHIVE_PARTITIONS]]
-    found = []
-    for files in ("part-*", "load=*"):
-        reader = spark.read.option("lineSep", "\n").option("basePath", archive_path)
-        try:
-            found.append(reader.text(f"{hours}/{files}").select(*columns))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-    if not found:
+    if not path_exists(spark, archive_path):
         return spark.createDataFrame([], "value string, year int, month int, day int, hour int")
-    return reduce(DataFrame.unionByName, found)
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(archive_path)
+    file = F.col("_metadata.file_path")
+    return lines.select(
+        "value",
+        *[F.regexp_extract(file, f"^.*/{c}=([0-9]+)/", 1).try_cast("int").alias(c) for c in ARCHIVE_PARTITIONS],
+    )
 
 
 def archive_influential_users(spark: SparkSession, archive_path: str, output_path: str) -> DataFrame:
@@ -319,8 +359,8 @@ def archive_hourly_counts(archive: DataFrame) -> DataFrame:
 def archive_range(archive: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """``(value, hour)`` of archived messages whose event hour lies in ``[start, end)``.
 
-    The condition is on the folder columns only, so Spark prunes the scan
-    to the folders of the requested hours.
+    The condition is on the folder columns only, so Spark opens just the
+    files of the requested hours.
     """
     hour_ts = F.make_timestamp(
         F.col("year"), F.col("month"), F.col("day"), F.col("hour"), F.lit(0), F.lit(0), F.lit("UTC")

@@ -82,6 +82,11 @@ def top_words(spark: SparkSession, table_dir: str) -> DataFrame:
     return words.top_words(text_lines(spark, table_dir), 100)
 
 
+def file_keywords(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten most characteristic words of each file."""
+    return words.file_keywords(text_lines(spark, table_dir, ["file_name", "value"]), 10)
+
+
 def approx_distinct_words(spark: SparkSession, table_dir: str) -> DataFrame:
     return words.approx_distinct_words(text_lines(spark, table_dir))
 
@@ -334,6 +339,12 @@ def conversation_components(spark: SparkSession, table_dir: str) -> DataFrame:
     return graph.conversation_components(rows)
 
 
+def reply_threads(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Conversations of statuses that reply to one another."""
+    rows = feed_statuses(spark, table_dir, "id", "in_reply_to_status_id", "screen_name", "event_time")
+    return graph.reply_threads(rows)
+
+
 def hashtag_communities(spark: SparkSession, table_dir: str) -> DataFrame:
     """Hashtag topics from co-occurrence; needs a reliable checkpoint folder on the session."""
     return graph.hashtag_communities(feed_statuses(spark, table_dir, "hashtags"))

@@ -40,8 +40,9 @@ WITH raw AS (
         CASE WHEN json_type(j, '$.created_at') = 'VARCHAR'
              THEN try_strptime(json_extract_string(j, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') END
              AS event_time,
-        coalesce(list_transform(json_transform(json_extract(j, '$.entities.hashtags'), '[{"text":"VARCHAR"}]'),
-                                lambda x: x.text), []) AS hashtags,
+        coalesce(list_transform(json_transform(json_extract(j, '$.entities.hashtags'), '[{"text":"JSON"}]'),
+                                lambda x: CASE WHEN json_type(x.text) = 'VARCHAR'
+                                               THEN json_extract_string(x.text, '$') END), []) AS hashtags,
         coalesce(list_transform(json_transform(json_extract(j, '$.entities.urls'), '[{"expanded_url":"VARCHAR"}]'),
                                 lambda x: x.expanded_url), []) AS urls,
         coalesce(list_transform(json_transform(json_extract(j, '$.entities.user_mentions'),
@@ -424,6 +425,44 @@ SELECT count(*)::BIGINT AS tokens, count(DISTINCT word)::BIGINT AS distinct_word
 FROM (SELECT unnest(regexp_extract_all(value, {_TOKENS})) AS word FROM text_lines)
 """
 
+FILE_KEYWORDS_SQL = rf"""
+WITH per_file AS (
+    SELECT file_name, word, count(*)::BIGINT AS count
+    FROM (SELECT file_name, unnest(regexp_extract_all(value, {_TOKENS})) AS word FROM text_lines)
+    GROUP BY file_name, word
+), scored AS (
+    SELECT *, count(*) OVER (PARTITION BY word) AS files,
+           count * ln((SELECT count(DISTINCT file_name) FROM text_lines) / files) AS score
+    FROM per_file
+), ranked AS (
+    SELECT *, (1 + count(*) OVER (PARTITION BY file_name ORDER BY ln(score) DESC
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1e-9 PRECEDING))::INTEGER AS rank
+    FROM scored WHERE score > 0
+)
+SELECT file_name, word, count, files, score, rank FROM ranked WHERE rank <= 10
+"""
+
+REPLY_THREADS_SQL = _MESSAGES.replace("WITH raw", "WITH RECURSIVE raw", 1) + """
+, rows AS (
+    SELECT id, screen_name, event_time,
+           CASE WHEN json_type(j, '$.in_reply_to_status_id') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract_string(j, '$.in_reply_to_status_id') AS BIGINT) END AS parent
+    FROM st WHERE id IS NOT NULL
+), links AS MATERIALIZED (
+    SELECT id AS a, parent AS b FROM rows WHERE parent IS NOT NULL
+    UNION SELECT parent, id FROM rows WHERE parent IS NOT NULL
+), reach AS (
+    SELECT a AS id, b AS other FROM links
+    UNION SELECT r.id, l.b FROM reach r JOIN links l ON l.a = r.other
+), named AS (
+    SELECT id, least(id, min(other)) AS thread FROM reach GROUP BY id
+)
+SELECT coalesce(thread, rows.id) AS thread, count(DISTINCT rows.id)::BIGINT AS statuses,
+       count(DISTINCT screen_name)::BIGINT AS authors, min(event_time) AS first_created, max(event_time) AS last_created
+FROM rows LEFT JOIN named ON rows.id = named.id
+GROUP BY ALL HAVING count(DISTINCT rows.id) >= 2
+"""
+
 ORACLES: dict[str, str] = {
     "word_count_files": WORD_COUNT_SQL,
     "merge_partial_counts": MERGE_PARTIAL_COUNTS_SQL,
@@ -470,4 +509,6 @@ ORACLES: dict[str, str] = {
     "reply_edges": REPLY_EDGES_SQL,
     "mutual_mentions": MUTUAL_MENTIONS_SQL,
     "mention_reach_two_hops": MENTION_REACH_TWO_HOPS_SQL,
+    "file_keywords": FILE_KEYWORDS_SQL,
+    "reply_threads": REPLY_THREADS_SQL,
 }

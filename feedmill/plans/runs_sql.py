@@ -89,11 +89,27 @@ FROM arch
 WHERE event_us >= 1710028800000000 AND event_us < 1710201600000000
 """
 
+_BOTH_FEEDS = """(
+    SELECT msg_id, received_at, value, 1 AS tracked FROM tracked_feed
+    UNION ALL SELECT msg_id, received_at, value, 0 FROM status_feed
+)"""
+
+STATUS_TABLE_MERGE_SQL = _MESSAGES.replace("SELECT msg_id, received_at, value", "SELECT tracked, msg_id, received_at, value").replace(
+    "FROM status_feed", f"FROM {_BOTH_FEEDS}"
+) + """
+SELECT id, screen_name, event_time AS created_at, text, retweet_count, hashtags,
+       count(*) OVER (PARTITION BY id) AS deliveries,
+       (max(tracked) OVER (PARTITION BY id) - min(tracked) OVER (PARTITION BY id) + 1)::INTEGER AS feeds
+FROM st WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC NULLS LAST, tracked DESC, msg_id DESC NULLS LAST) = 1
+"""
+
 ORACLES: dict[str, str] = {
     "word_count_table_upsert": WORD_COUNT_TABLE_UPSERT_SQL,
     "keyed_table_diff": KEYED_TABLE_DIFF_SQL,
     "keyed_counts_export": KEYED_COUNTS_EXPORT_SQL,
     "influential_users": INFLUENTIAL_USERS_TSV_SQL,
+    "status_table_merge": STATUS_TABLE_MERGE_SQL,
     "scheduled_word_count": SCHEDULED_WORD_COUNT_SQL,
     "archive_backfill": ARCHIVE_BACKFILL_SQL,
     "archive_hourly_counts": ARCHIVE_HOURLY_COUNTS_SQL,

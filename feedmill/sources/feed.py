@@ -51,6 +51,7 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField("lang", _STR),
         T.StructField("retweet_count", _STR),
         T.StructField("in_reply_to_screen_name", _STR),
+        T.StructField("in_reply_to_status_id", T.LongType()),
         T.StructField("user", T.StructType([T.StructField("screen_name", _STR)])),
         T.StructField(
             "entities",
@@ -102,15 +103,16 @@ def is_json_object_text(value: Column) -> Column:
 
     ``from_json`` ignores anything after the first complete value.  Inside
     valid JSON a closing brace is followed by a comma, a bracket or another
-    brace, unless it stands in a string; only rows with something else after
-    one are parsed again, as the sole element of a list.
+    brace, and every one has an opening brace, unless they stand in a string;
+    only rows that break this are parsed again, as the sole element of a list.
     """
     body = F.btrim(value, F.lit(_JSON_WS))
     alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull()
+    opened, closed = (F.length(F.replace(body, F.lit(brace), F.lit(""))) for brace in "{}")
     return (
         body.startswith("{")
         & body.endswith("}")
-        & F.when(body.rlike(r"\}\s*[^\s,\]}]"), alone).otherwise(F.lit(True))
+        & F.when((opened != closed) | body.rlike(r"\}\s*[^\s,\]}]"), alone).otherwise(F.lit(True))
     )
 
 
@@ -204,6 +206,7 @@ _SOURCES: dict[str, tuple[str, ...]] = {
     "lang": ("lang",),
     "retweet_count": ("retweet_count",),
     "in_reply_to_screen_name": ("in_reply_to_screen_name",),
+    "in_reply_to_status_id": ("in_reply_to_status_id",),
     "screen_name": (),
     "hashtags": ("entities.hashtags",),
     "urls": ("entities.urls",),
@@ -268,8 +271,8 @@ def parse_feed(
     screen_name = _string_or_null(m["user"]["screen_name"], value, "$.user.screen_name")
 
     def derive(name: str) -> Column:
-        if name == "id":
-            return m["id"]
+        if name in ("id", "in_reply_to_status_id"):
+            return m[name]
         if name == "created_at_text":
             return m["created_at"]
         if name == "event_time":

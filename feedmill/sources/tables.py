@@ -1,10 +1,11 @@
 """Readers for the stored input tables.
 
-The jobs read four Parquet tables kept side by side in one folder:
+The jobs read five Parquet tables kept side by side in one folder:
 
 * ``text_lines``  (line_id, file_name, line_no, landed_at, value)
 * ``order_files`` (line_id, file_name, line_no, line)
 * ``status_feed`` (msg_id, received_at, value)
+* ``tracked_feed`` (msg_id, received_at, value), of a second collector
 * ``keyed_cells`` (row_key, family, qualifier, value, written_at)
 
 Parquet gives column pruning and filter pushdown for free.  What it cannot
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 TEXT_LINES = "text_lines"
 ORDER_FILES = "order_files"
 STATUS_FEED = "status_feed"
+TRACKED_FEED = "tracked_feed"
 KEYED_CELLS = "keyed_cells"
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("text_lines", "order_files", "status_feed", "keyed_cells")
+TABLES = ("text_lines", "order_files", "status_feed", "tracked_feed", "keyed_cells")
 
 
 def duck_connection(table_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,6 +6,7 @@ import datetime as dt
 
 from feedmill.functions.numbers import digits_or_null
 from feedmill.operators import feed_stats
+from feedmill.plans import jobs
 from feedmill.sources.feed import message_kind, parse_feed, statuses
 
 
@@ -49,3 +50,25 @@ def test_trending_hashtags_and_languages(spark):
     assert sorted((r.lang or "", r.statuses, r.authors) for r in feed_stats.status_languages_per_hour(spoken).collect()) == [
         ("", 1, 1), ("en", 2, 1)
     ]
+
+
+def test_an_extra_closing_brace_is_not_a_status(spark):
+    status = '{"id":1,"text":"a } b","user":{"screen_name":"a"}}'
+    rows = spark.createDataFrame([(status,), (status + "}",), (status + " }",)], "value string")
+    assert [r.value for r in statuses(rows, columns=["id"]).collect()] == [status]
+
+
+def test_merged_feeds_keep_the_newest_version_and_set_unusable_messages_apart(spark, tmp_path):
+    at = [dt.datetime(2024, 1, day) for day in (1, 2, 3)]
+    status = '{"id":%s,"text":"%s","user":{"screen_name":"a"}}'
+    schema = "msg_id bigint, received_at timestamp, value string"
+    followed = spark.createDataFrame([(1, at[1], status % (7, "tie")), (2, at[0], "junk"), (3, at[0], None)], schema)
+    whole = spark.createDataFrame(
+        [(1, at[0], status % (7, "old")), (2, at[1], status % (7, "same time")), (3, at[2], status % ('"8"', "text id")),
+         (4, at[2], '{"limit":{"track":1}}')],
+        schema,
+    )
+    merged = jobs.merge_status_feeds(spark, [("followed", followed), ("whole", whole)], f"{tmp_path}/out").collect()
+    assert [(r.id, r.text, r.deliveries, r.feeds) for r in merged] == [(7, "tie", 3, 2)]
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected").collect()
+    assert sorted((r.feed, r.msg_id) for r in rejected) == [("followed", 2), ("followed", 3), ("whole", 3)]

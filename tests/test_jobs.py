@@ -146,8 +146,8 @@ def test_archive_backfill_rerun_is_idempotent_and_range_read_prunes(spark, scrat
     assert by_id['{"id":5'] == (None, None, None, None)
     ranged = jobs.archive_range(jobs.read_archive(spark, out), dt.datetime(2024, 1, 1, 5, tzinfo=UTC), dt.datetime(2024, 1, 1, 6, tzinfo=UTC))
     assert sorted(r.value.split(",")[0] for r in ranged.collect()) == ['{"id":1', '{"id":4']
-    plan = ranged._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    scan = ranged._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert scan.metrics().apply("numFiles").value() == len(os.listdir(f"{out}/year=2024/month=01/day=01/hour=05")) // 2
     counts = {(r.hour,): r.messages for r in jobs.archive_hourly_counts(jobs.read_archive(spark, out)).collect()}
     assert sum(counts.values()) == 5
 
