@@ -281,40 +281,43 @@ def reply_threads(statuses: DataFrame) -> DataFrame:
 
 
 def label_propagation(
-    nodes: DataFrame, weighted_edges: DataFrame, max_iter: int = 20
+    nodes: DataFrame, weighted_edges: DataFrame, max_iter: int = 200
 ) -> DataFrame:
     """``(node, label)``: weighted label propagation communities.
 
-    Each round every node adopts the label carrying the largest total edge
-    weight among its neighbours, counting its own current label with the
-    weight of its strongest edge so that labels do not flip back and forth;
-    ties go to the smallest label.  Stops when no label changes.
+    In each round half of the nodes, another half every time, adopt the label
+    carrying the largest total edge weight among their neighbours, counting
+    their own current label with the weight of their strongest edge; ties go to
+    the smallest label.  Neighbours that would swap labels for ever thus move
+    one after the other.  Ends when no node at all prefers another label, and
+    raises ``NotConverged`` if that takes more than ``max_iter`` rounds.
     """
     both = weighted_edges.select("src", "dst", "w").unionByName(
         weighted_edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")
     )
-    both = _checkpointed(both)
-    self_w = both.groupBy(F.col("src").alias("node")).agg(F.max("w").alias("w"))
-    labels = _checkpointed(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_iter):
+    folder = RunFolder(nodes.sparkSession, "labels")
+    both = folder.store(both)
+    self_w = folder.store(both.groupBy(F.col("src").alias("node")).agg(F.max("w").alias("w")))
+    labels = folder.store(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    for i in range(max_iter):
         votes = both.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
             F.col("dst").alias("node"), "label", "w"
         )
         own = labels.join(self_w, "node").select("node", "label", "w")
         score = votes.unionByName(own).groupBy("node", "label").agg(F.sum("w").alias("score"))
         chosen = score.groupBy("node").agg(
-            F.min_by("label", F.struct(-F.col("score"), F.col("label"))).alias("label")
+            F.min_by("label", F.struct(-F.col("score"), F.col("label"))).alias("best")
         )
-        new_labels = _checkpointed(
-            labels.select("node", F.col("label").alias("old"))
-            .join(chosen, "node", "left")
-            .select("node", "old", F.coalesce("label", F.col("node")).alias("label"))
+        moves = F.pmod(F.xxhash64("node", F.lit(i // 2)) + i, F.lit(2)) == 0
+        voted = folder.replace(
+            labels.join(chosen, "node", "left")
+            .withColumn("wants", F.coalesce(F.col("best") != F.col("label"), F.lit(False)))
+            .select("node", F.when(F.col("wants") & moves, F.col("best")).otherwise(F.col("label")).alias("label"), "wants")
         )
-        changed = new_labels.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new_labels.select("node", "label")
-        if changed == 0:
-            break
-    return labels
+        labels = voted.select("node", "label")
+        if voted.where("wants").isEmpty():
+            return labels
+    raise NotConverged(f"labels still change after {max_iter} rounds")
 
 
 def hashtag_communities(

@@ -64,6 +64,18 @@ def keyed_upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
     return survivors.unionByName(updates.select(*current.columns))
 
 
+def newest_totals(current: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """``current`` with the rows of ``changes`` in place of those with the same key.
+
+    Null is a key like any other.  One aggregation over both, combined map
+    side; ``changes`` must hold each key once.
+    """
+    values = [c for c in current.columns if c not in keys]
+    both = current.withColumn("_new", F.lit(False)).unionByName(changes.withColumn("_new", F.lit(True)))
+    newest = both.groupBy(*keys).agg(F.max_by(F.struct(*values), "_new").alias("_row"))
+    return newest.select(*keys, "_row.*").select(*current.columns)
+
+
 def upsert_cells(current: DataFrame, updates: DataFrame, written_at=None) -> DataFrame:
     """The table after replacing or inserting every cell of ``updates``.
 

@@ -174,7 +174,7 @@ def import_cells(spark: SparkSession, cells: DataFrame, table_root: str) -> int:
         cells.select(*keyed.CELL_KEYS, "value", F.col("written_at").cast("timestamp").alias("written_at"))
     )
     keyed.check_update(clean)
-    return SnapshotTable(spark, table_root).write(clean)
+    return SnapshotTable(spark, table_root, keyed.CELL_KEYS).write(clean)
 
 
 def upsert_into(spark: SparkSession, updates: DataFrame, table_root: str, tag: str | None = None) -> DataFrame:
@@ -182,15 +182,16 @@ def upsert_into(spark: SparkSession, updates: DataFrame, table_root: str, tag: s
 
     The update is validated first (no null or repeated cell keys); it is
     persisted for the check and the write so that computing it (a word
-    count over all text, say) happens once.  The new version is complete on
-    its own; until it is committed readers keep seeing the previous one.
+    count over all text, say) happens once.  Only buckets with updated cells
+    are written anew; until that is committed readers keep seeing the previous
+    version.
     ``tag`` makes a replayed write a no-op.
     """
     updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         keyed.check_update(updates)
-        table = SnapshotTable(spark, table_root)
-        version = table.write(keyed.upsert_cells(table.read(), updates), tag=tag)
+        table = SnapshotTable(spark, table_root, keyed.CELL_KEYS)
+        version = table.merge(updates, keyed.upsert_cells, tag)
     finally:
         updates.unpersist()
     return table.read(version)

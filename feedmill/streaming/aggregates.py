@@ -1,10 +1,11 @@
 """Stateful streaming jobs: running totals, hourly counts and deduplication.
 
-Running totals (``complete`` results)
-    ``groupBy`` aggregations in complete mode; every micro-batch hands the
-    whole current result to ``foreachBatch``, which stores it as a new
-    version of a snapshot table.  A batch replayed after a failure writes
-    the same result once more.
+Running totals
+    ``groupBy`` aggregations in update mode; every micro-batch hands the
+    totals that changed to ``foreachBatch``, which merges them into a snapshot
+    table.  Its newest version is the complete result, but only buckets with
+    changed totals are written.  A batch replayed after a failure merges the
+    same totals once more.
 
 Hourly counts (``append`` results)
     Grouped by the event hour with a watermark on that hour, so each hour
@@ -66,25 +67,34 @@ def running_item_quantity(lines: DataFrame) -> DataFrame:
     return orders.item_quantity(parse_order_lines(lines, "value"))
 
 
-def complete_to_snapshots(
+def totals_to_snapshots(
     result: DataFrame,
+    key: str,
     table_root: str,
     checkpoint_path: str,
     available_now: bool = False,
     interval: str = "60 seconds",
 ) -> StreamingQuery:
-    """Keep the complete result of a streaming aggregation as snapshot versions.
+    """Keep the complete result of a streaming aggregation by ``key`` as snapshot versions.
 
     A batch replayed after a crash runs in full again, which its state needs,
-    and writes the same result as a newer version.
+    and merges the same totals into a newer version.
     """
     spark = result.sparkSession
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        SnapshotTable(spark, table_root).write(batch)
+        table = SnapshotTable(spark, table_root, [key])
+        if table.latest_version() is None:
+            table.write(batch)
+            return
+        changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            table.merge(changed, lambda stored, new: keyed.newest_totals(stored, new, [key]))
+        finally:
+            changed.unpersist()
 
     writer = (
-        result.writeStream.outputMode("complete")
+        result.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(store)
     )
@@ -262,4 +272,3 @@ def word_count_upserts(
         .foreachBatch(store)
     )
     return _trigger(writer, available_now, interval).start()
-

@@ -86,7 +86,7 @@ def word_count(
 ) -> StreamingQuery:
     """Running word count of landing text files, kept as complete snapshots."""
     result = agg.running_word_count(text_stream(spark, landing_path))
-    return agg.complete_to_snapshots(result, table_root, checkpoint_path, available_now)
+    return agg.totals_to_snapshots(result, "word", table_root, checkpoint_path, available_now)
 
 
 def influential_users(
@@ -94,7 +94,7 @@ def influential_users(
 ) -> StreamingQuery:
     """Running retweet totals per author of the live feed, kept as complete snapshots."""
     result = agg.running_influential_users(_statuses(spark, landing_path, None, "screen_name", "retweet_count"))
-    return agg.complete_to_snapshots(result, table_root, checkpoint_path, available_now)
+    return agg.totals_to_snapshots(result, "screen_name", table_root, checkpoint_path, available_now)
 
 
 def item_quantity(
@@ -102,7 +102,7 @@ def item_quantity(
 ) -> StreamingQuery:
     """Running total quantity per item of landing order files, kept as complete snapshots."""
     result = agg.running_item_quantity(text_stream(spark, landing_path))
-    return agg.complete_to_snapshots(result, table_root, checkpoint_path, available_now)
+    return agg.totals_to_snapshots(result, "item_id", table_root, checkpoint_path, available_now)
 
 
 def final_snapshot(spark: SparkSession, table_root: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmill.operators import entities, feed_stats, keyed
 from feedmill.plans import jobs, reports
@@ -165,3 +167,60 @@ def test_reports_over_the_typed_status_table_equal_reports_over_the_raw_feed(spa
     for op in (feed_stats.influential_users, feed_stats.hashtag_counts, feed_stats.statuses_per_hour,
                entities.status_digest, feed_stats.retweeted_authors):
         assert sorted(op(table).collect(), key=str) == sorted(op(raw).collect(), key=str)
+
+
+def _bucket_files(root):
+    """Names of the data files in each bucket folder, by version."""
+    found = {}
+    for path in glob.glob(f"{root}/version=*/bucket=*/part-*.parquet"):
+        found.setdefault(os.path.relpath(os.path.dirname(path), root), set()).add(os.path.basename(path))
+    return found
+
+
+def test_merge_writes_only_the_touched_buckets(spark, scratch):
+    root = os.path.join(scratch, "t")
+    table = SnapshotTable(spark, root, ["k"], buckets=8)
+    schema = "k string, n long"
+    table.write(spark.createDataFrame([(None, 0), *((f"w{i}", i) for i in range(100))], schema))
+    before = _bucket_files(root)
+    assert len(before) == 8
+
+    def newest(stored, changes):
+        return keyed.newest_totals(stored, changes, ["k"])
+
+    assert table.merge(spark.createDataFrame([("w5", 500)], schema), newest) == 2
+    assert table.merge(spark.createDataFrame([(None, 7), ("new", 1)], schema), newest) == 3
+    after = _bucket_files(root)
+    assert {k: v for k, v in after.items() if k in before} == before
+    assert len([k for k in after if k.startswith("version=00000002/")]) == 1
+    assert len([k for k in after if k.startswith("version=00000003/")]) <= 2
+    expected = {None: 7, "new": 1, **{f"w{i}": i for i in range(100)}, "w5": 500}
+    rows = SnapshotTable(spark, root).read().collect()
+    assert {r.k: r.n for r in rows} == expected and len(rows) == len(expected)
+    assert {r.k: r.n for r in table.read(1).collect()}["w5"] == 5
+
+
+def test_merge_into_empty_and_unkeyed_tables(spark, scratch):
+    schema = "k string, n long"
+    one = spark.createDataFrame([("a", 1)], schema)
+    none = spark.createDataFrame([], schema)
+    for name, keys in (("keyed", ["k"]), ("plain", [])):
+        root = os.path.join(scratch, name)
+        SnapshotTable(spark, root, keys).write(none)
+        table = SnapshotTable(spark, root, ["k"])
+        assert table.read().collect() == []
+        for changes in (one, none, one):
+            table.merge(changes, lambda stored, new: keyed.newest_totals(stored, new, ["k"]))
+        assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
+
+
+def test_failed_merge_leaves_the_table_readable(spark, scratch):
+    table = SnapshotTable(spark, os.path.join(scratch, "t"), ["k"])
+    schema = "k string, n long"
+    table.write(spark.createDataFrame([("a", 1)], schema))
+    changes = spark.createDataFrame([("a", 2)], schema)
+    with pytest.raises(Exception, match="on purpose"):
+        table.merge(changes, lambda stored, new: new.withColumn("n", F.raise_error(F.lit("on purpose")).cast("long")))
+    assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
+    assert table.merge(changes, lambda stored, new: new) == 3
+    assert [tuple(r) for r in table.read().collect()] == [("a", 2)]
