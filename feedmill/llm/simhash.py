@@ -34,6 +34,10 @@ from feedmill.plans.workspace import RunFolder
 _TILE = 1 << 20
 _BLOCK = 128
 
+#: Levels of the tree that names the shards, and sampled fingerprints for each shard: a million in all at most.
+_LEVELS = 14
+_SAMPLED = 64
+
 
 def fingerprint(text: bytes | None, shingle: int = 3, seed: int = 42) -> int:
     """SimHash of the lower-cased word shingles; 0 for a null text or one without words."""
@@ -147,20 +151,18 @@ def near_duplicate_groups(
     prints = folder.store(fingerprints(docs, shingle, seed))
     distinct = folder.store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     total = distinct.count()
-    depth = int(np.ceil(np.log2(max(1, total / shard_size))))
-    one_in = max(1, total // (64 << depth))
+    depth = min(_LEVELS, int(np.ceil(np.log2(max(1, total / shard_size)))))
+    one_in = max(1, total // (_SAMPLED << depth))
     chosen = F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0
     sample = [r[0] for r in distinct.where(chosen).select("fingerprint").collect()] if depth else []
     tree = shard_tree(np.sort(np.array(sample, np.int64)).view(np.uint64), depth, reach)
 
     def assign(batches):
-        for batch in batches:
-            points = batch.column(0).to_numpy().view(np.uint64)
-            for shard, members in route(tree, points, reach):
-                names = np.full(len(members), shard, np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names), pa.array(members.view(np.int64))], names=["shard", "fingerprint"]
-                )
+        for batch in filter(len, batches):
+            shards, members = zip(*route(tree, batch.column(0).to_numpy().view(np.uint64), reach))
+            names = np.repeat(np.array(shards, np.int64), [len(m) for m in members])
+            points = np.concatenate(members).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(points)], names=["shard", "fingerprint"])
 
     def link(pdf: pd.DataFrame) -> pd.DataFrame:
         points = np.sort(pdf["fingerprint"].to_numpy().view(np.uint64))
