@@ -14,10 +14,18 @@ Blocks and probes meet in shards by hash.  A shard gets them as packed arrays,
 about five bytes per word, and reports each hit once per document however many
 copies there are.  Short hashes may let a false hit through; the comparison of
 windows by their full 64-bit hash weeds these out.
+
+A passage that very many documents share, such as a licence, would still fill
+one shard.  A sample of the documents shows which these are.  They skip the
+shards: their first document is found by an aggregation that combines within
+each task, and sent to the executors, which mark the other documents.  What the
+sample misses goes through the shards, so it changes no result.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -31,6 +39,88 @@ _PACKED = "shard int, hashes binary, docs binary, marks binary"
 _ARROW = pa.schema([("shard", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()), ("marks", pa.binary())])
 
 
+def _find(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash would stand in the sorted ``known``, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return at, known[at] == hashes
+
+
+class Frequent(NamedTuple):
+    """Hashes of block-long runs and of windows that very many documents have, and each window's first document."""
+
+    runs: np.ndarray
+    windows: np.ndarray
+    first: np.ndarray
+
+    def later(self, hashes: np.ndarray, doc_id: int) -> np.ndarray:
+        """Places of the windows among ``hashes`` that an earlier document has."""
+        at, known = _find(self.windows, hashes)
+        return np.flatnonzero(known)[self.first[at[known]] < doc_id]
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
+def _window_hashes(runs: np.ndarray, starts: np.ndarray, rest: int) -> np.ndarray:
+    """Hashes of the windows from ``starts``, each made of the runs at its two ends."""
+    full = runs[starts] * np.uint64(0x9E3779B97F4A7C15) + runs[starts + rest]
+    return full ^ (full >> np.uint64(29))
+
+
+def find_frequent(texts: DataFrame, window: int, hot_docs: int) -> Frequent:
+    """What about ``hot_docs`` documents or more share, judged by a sample of ``(doc_id, text)``."""
+    block = window // 2
+    rest = window - block
+    one_in = max(1, hot_docs // 64)
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
+
+    def hashed(batch: pa.RecordBatch):
+        """Hashes of the runs and of the windows of each document that has any."""
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            runs = rolling_hashes(hash_words((text.as_py() or b"").split()), block)
+            if len(runs) > rest:
+                yield doc_id, runs, _window_hashes(runs, np.arange(len(runs) - rest), rest)
+
+    def count(batches):
+        for batch in batches:
+            for _, runs, windows in hashed(batch):
+                found = [np.unique(_short(runs)).astype(np.int64), np.unique(windows).view(np.int64)]
+                is_window = np.repeat([False, True], [len(x) for x in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(is_window), pa.array(np.concatenate(found))], names=["is_window", "hash"]
+                )
+
+    shared = (
+        sample.mapInArrow(count, "is_window boolean, hash bigint")
+        .groupBy("is_window", "hash")
+        .count()
+        .where(F.col("count") >= max(2, hot_docs // one_in // 2))
+        .toPandas()
+    )
+    of_windows = shared["is_window"].astype(bool)
+    runs = np.sort(shared["hash"][~of_windows].to_numpy(np.int64).astype(np.uint32))
+    windows = np.sort(shared["hash"][of_windows].to_numpy(np.int64).view(np.uint64))
+    if not len(windows):
+        return Frequent(runs, windows, np.empty(0, np.int64))
+    sent = texts.sparkSession.sparkContext.broadcast(windows)
+
+    def holders(batches):
+        """The smallest document of each batch that has the window."""
+        for batch in batches:
+            first = np.full(len(sent.value), np.iinfo(np.int64).max)
+            for doc_id, _, own in hashed(batch):
+                at, known = _find(sent.value, own)
+                first[at[known]] = np.minimum(first[at[known]], doc_id)
+            at = np.flatnonzero(first < np.iinfo(np.int64).max)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(first[at])], names=["at", "doc_id"])
+
+    found = texts.mapInArrow(holders, "at bigint, doc_id bigint").groupBy("at").agg(F.min("doc_id").alias("doc_id"))
+    return Frequent(runs, windows, found.toPandas().sort_values("at")["doc_id"].to_numpy(np.int64))
+
+
 def _squeeze(values: np.ndarray) -> bytes:
     """Differences of the values byte by byte, so that their many zero bytes compress away."""
     steps = np.diff(values.astype(np.int64), prepend=0)
@@ -124,7 +214,9 @@ def _covered(n: int, starts: np.ndarray, width: int) -> np.ndarray:
     return np.cumsum(change)[:n] > 0
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, shard_chars: int = 16_000_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 50, shard_chars: int = 16_000_000, hot_docs: int = 1_000_000
+) -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept_text`` to every row.
 
     Words are separated by space and the control characters 9 to 13.
@@ -132,6 +224,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_chars: int = 16_000_
     empty text has no words.  Rows with a null ``doc_id`` are kept whole and
     compared with nothing; rows that repeat an id are treated alike.  Input
     columns named like the added ones are replaced.
+
+    Passages of about ``hot_docs`` documents or more are kept out of the shards.
     """
     docs = docs.drop("n_words", "n_removed", "kept_text").withColumn("doc_id", F.col("doc_id").cast("bigint"))
     spark = docs.sparkSession
@@ -140,6 +234,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_chars: int = 16_000_
     chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-chars // shard_chars))
     folder = RunFolder(spark, "repeats")
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("binary"))
+    frequent = spark.sparkContext.broadcast(find_frequent(texts, window, hot_docs))
     names = docs.columns
     doc_at, text_at = names.index("doc_id"), names.index("text")
 
@@ -152,32 +248,44 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_chars: int = 16_000_
                     words = text.split()
                     if len(words) >= window:
                         hashes = rolling_hashes(hash_words(words), block)
-                        found.append((doc_id, hashes, (np.arange(len(hashes)) % block == 0).view(np.uint8)))
+                        marks = (np.arange(len(hashes)) % block == 0).view(np.uint8)
+                        rare = ~_find(frequent.value.runs, _short(hashes))[1]
+                        found.append((doc_id, hashes[rare], marks[rare]))
                 yield _deal_hashes(found, shards, np.uint32)
 
     def extend(batches):
+        shared = frequent.value
         for batch in batches:
             columns = zip(*(batch.column(i) for i in (doc_at, text_at, len(names))))
-            rows = ((i, (t or "").encode(), hits) for i, t, hits in (map(_python, row) for row in columns) if hits)
+            rows = ((i, (t or "").encode(), hits or b"") for i, t, hits in (map(_python, row) for row in columns))
+            rows = (row for row in rows if row[0] is not None and (row[2] or len(shared.runs)))
             for chunk in in_chunks(((i, t, hits, len(t)) for i, t, hits in rows), 1 << 22):
                 found = []
                 for doc_id, text, hits, _ in chunk:
                     runs = rolling_hashes(hash_words(text.split()), block)
-                    anchors = np.frombuffer(hits, np.uint32)
-                    at = np.flatnonzero(np.isin((runs >> np.uint64(32)).astype(np.uint32), anchors))
+                    anchors = np.concatenate([np.frombuffer(hits, np.uint32), shared.runs])
+                    at = np.flatnonzero(np.isin(_short(runs), anchors))
                     starts = np.flatnonzero(_covered(len(runs), at, rest + 1)[rest:])
-                    full = runs[starts] * np.uint64(0x9E3779B97F4A7C15) + runs[starts + rest]
-                    found.append((doc_id, full ^ (full >> np.uint64(29)), starts.astype(np.uint32)))
+                    full = _window_hashes(runs, starts, rest)
+                    rare = ~_find(shared.windows, full)[1]
+                    found.append((doc_id, full[rare], starts[rare].astype(np.uint32)))
                 yield _deal_hashes(found, shards, np.uint64)
 
     def remove(batches):
+        shared = frequent.value
         for batch in batches:
             out = []
-            for text, hits in zip(batch.column(text_at), batch.column(len(names))):
-                words, hits = (text.as_py() or "").encode().split(), hits.as_py()
+            columns = zip(*(batch.column(i) for i in (doc_at, text_at, len(names))))
+            for doc_id, text, hits in (map(_python, row) for row in columns):
+                words = (text or "").encode().split()
                 total = len(words)
-                if hits:
-                    gone = _covered(total, np.frombuffer(hits, np.uint32).astype(np.int64), window)
+                starts = np.frombuffer(hits or b"", np.uint32).astype(np.int64)
+                if len(shared.windows) and total >= window and doc_id is not None:
+                    runs = rolling_hashes(hash_words(words), block)
+                    full = _window_hashes(runs, np.arange(total - window + 1), rest)
+                    starts = np.concatenate([starts, shared.later(full, doc_id)])
+                if len(starts):
+                    gone = _covered(total, starts, window)
                     words = [w for w, g in zip(words, gone) if not g]
                 out.append((total, total - len(words), b" ".join(words).decode()))
             types = (pa.int64(), pa.int64(), pa.string())
@@ -194,7 +302,6 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_chars: int = 16_000_
     def joined(found: DataFrame) -> DataFrame:
         return docs.join(found, docs["doc_id"] == found["_doc"], "left").select(*(docs[f"`{n}`"] for n in names), "_found")
 
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("binary"))
     hits = folder.store(met(texts.mapInArrow(index, _PACKED), _anchors))
     later = met(joined(hits).mapInArrow(extend, _PACKED), _later)
     number = F.lit(0).cast("bigint")
