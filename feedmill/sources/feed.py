@@ -105,6 +105,7 @@ def is_json_object_text(value: Column) -> Column:
     valid JSON a closing brace is followed by a comma, a bracket or another
     brace, and every one has an opening brace, unless they stand in a string;
     only rows that break this are parsed again, as the sole element of a list.
+    Objects joined by commas keep to it and count as the first of them.
     """
     body = F.btrim(value, F.lit(_JSON_WS))
     alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull()
