@@ -7,8 +7,10 @@ run of ``window`` words or more is a hit, as is a whole item that is shorter
 than that; hits that touch form a span.
 
 The automaton is built in each task from the item texts, which are sent to
-the executors.  Their total length is checked against ``MAX_ITEM_CHARS``
-first; larger sets can be run in parts.
+the executors.  Items of more than ``PART_BYTES`` in total are dealt into parts
+with an automaton each, one at a time in memory; every document is searched
+for every part.  No window crosses two items, so the union of what the parts
+find is what one automaton would find.
 """
 
 from __future__ import annotations
@@ -19,7 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ITEM_CHARS = 20_000_000
+from feedmill.llm.text import in_chunks
+
+#: Item text of one automaton, which takes about 120 times as much memory.
+PART_BYTES = 2_000_000
+#: Documents held while the automata of several parts are built in turn.
+HELD_BYTES = 1 << 26
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _PLAIN = bytes(b if _WORD.fullmatch(bytes([b])) else 32 for b in range(256)).lower()
@@ -134,6 +141,17 @@ class ItemAutomaton:
         return spans, items
 
 
+def _united(spans: list[list[int]]) -> list[list[int]]:
+    """Spans in order, those that overlap or touch as one."""
+    out: list[list[int]] = []
+    for start, stop in sorted(spans):
+        if out and out[-1][1] >= start:
+            out[-1][1] = max(out[-1][1], stop)
+        else:
+            out.append([start, stop])
+    return out
+
+
 def _cut(text: bytes, spans: list[list[int]]) -> str:
     """``text`` without the hit spans, from the first to the last letter of each."""
     at = [m.span() for m in _WORD.finditer(text)]
@@ -151,14 +169,12 @@ def item_hits(docs: DataFrame, items: DataFrame, window: int = 10, clean: bool =
     text without the hit spans, otherwise unchanged; null stays null.  Without
     it, the result leaves ``text`` out.  Null and empty texts have no words.
     Items without words or id are ignored; repeated items count once.  Input
-    columns named like the added ones are replaced.  Raises ``ValueError`` when
-    the items exceed ``MAX_ITEM_CHARS`` characters.
+    columns named like the added ones are replaced.
     """
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > MAX_ITEM_CHARS:
-        raise ValueError(f"items have {size} characters; at most {MAX_ITEM_CHARS} fit one run")
     known = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("binary")).dropna().distinct()
-    sent = docs.sparkSession.sparkContext.broadcast([(r[0], bytes(r[1])) for r in known.collect()])
+    rows = ((r[0], bytes(r[1]), len(r[1])) for r in known.toLocalIterator())
+    context = docs.sparkSession.sparkContext
+    parts = [context.broadcast([r[:2] for r in part]) for part in in_chunks(rows, PART_BYTES)]
     docs = docs.drop("n_words", "n_hit", "item_ids", "clean_text")
     kept = [i for i, name in enumerate(docs.columns) if clean or name != "text"]
     text_at = docs.columns.index("text")
@@ -169,18 +185,27 @@ def item_hits(docs: DataFrame, items: DataFrame, window: int = 10, clean: bool =
     schema = docs.select(*(docs.columns[i] for i in kept), *added).schema
 
     def scan(batches):
-        automaton = ItemAutomaton(sorted(sent.value), window)
-        for batch in batches:
-            rows = []
-            for text in batch.column(text_at):
-                text = text.as_py()
-                data = None if text is None else text.encode()
-                words = item_words(data)
-                spans, found = automaton.hits(words)
-                cut = text if not (clean and spans) else _cut(data, spans)
-                rows.append((len(words), sum(b - a for a, b in spans), sorted(found), cut))
-            new = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *new], names=all_names)
+        automaton = None
+        for held in in_chunks(((batch, batch.nbytes) for batch in batches), HELD_BYTES if len(parts) > 1 else 0):
+            found = [[([], set())] * batch.num_rows for batch, _ in held]
+            for part in parts:
+                if automaton is None or len(parts) > 1:
+                    automaton = None  # frees the one before
+                    automaton = ItemAutomaton(sorted(part.value), window)
+                for (batch, _), hits in zip(held, found):
+                    for i, text in enumerate(batch.column(text_at)):
+                        spans, ids = automaton.hits(item_words((text.as_py() or "").encode()))
+                        if spans:
+                            hits[i] = (hits[i][0] + spans, hits[i][1] | ids)
+            for (batch, _), hits in zip(held, found):
+                rows = []
+                for text, (spans, ids) in zip(batch.column(text_at), hits):
+                    text, spans = text.as_py(), _united(spans)
+                    data = None if text is None else text.encode()
+                    cut = _cut(data, spans) if clean and spans else text
+                    rows.append((len(item_words(data)), sum(b - a for a, b in spans), sorted(ids), cut))
+                new = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
+                yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *new], names=all_names)
 
     all_names = schema.names
     return docs.mapInArrow(scan, schema)

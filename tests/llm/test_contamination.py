@@ -46,11 +46,23 @@ def test_spans_are_cut_from_the_text(spark):
     assert [r.clean_text for r in got] == ["So: !\n Yes é", None, "one two"]
 
 
-def test_empty_and_too_large(spark, monkeypatch):
+def test_items_in_several_parts(spark, monkeypatch):
+    rng = random.Random(8)
+    text = lambda n: " ".join(rng.choice("abcd") for _ in range(n))
+    items = [(i, text(rng.randrange(2, 12))) for i in range(30)]
+    rows = [(i, text(rng.randrange(50))) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(2)
+    item_rows = spark.createDataFrame(items, "item_id bigint, text string")
+    whole = {r.doc_id: r for r in contamination.item_hits(docs, item_rows, window=5, clean=True).collect()}
+    monkeypatch.setattr(contamination, "PART_BYTES", 40)
+    monkeypatch.setattr(contamination, "HELD_BYTES", 1000)
+    got = contamination.item_hits(docs, item_rows, window=5, clean=True).collect()
+    assert {r.doc_id: r for r in got} == whole
+    assert all((r.n_words, r.n_hit, r.item_ids) == _slow(r.text, items, 5) for r in got)
+
+
+def test_empty(spark):
     items = spark.createDataFrame([(1, "a b c")], "item_id bigint, text string")
     docs = spark.createDataFrame([("a b c",)], "text string")
     assert contamination.item_hits(docs.limit(0), items).collect() == []
     assert contamination.item_hits(docs, items.limit(0)).first().n_hit == 0
-    monkeypatch.setattr(contamination, "MAX_ITEM_CHARS", 2)
-    with pytest.raises(ValueError):
-        contamination.item_hits(docs, items)
