@@ -70,6 +70,14 @@ class Forest:
             yield np.flatnonzero(found)
 
 
+def _first_of_repeats(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Places of the rows that don't repeat an id and vector before them, in order."""
+    places: dict[tuple[int, bytes], int] = {}
+    for at, (i, vector) in enumerate(zip(ids.tolist(), vectors + 0.0)):  # makes -0.0 and 0.0 the same
+        places.setdefault((i, vector.tobytes()), at)
+    return np.fromiter(places.values(), np.int64, len(places))
+
+
 def _nearest(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and distances of the ``k`` nearest vectors, ties to the smaller id."""
     distances = np.sqrt(((vectors - query) ** 2).sum(1))
@@ -118,7 +126,8 @@ def nearest_neighbours(
     total, asked = rows.agg(F.count(F.lit(1)), F.count_if(F.expr(query))).first()
     groups = max(1, -(-asked // QUERY_ROWS))
     one_in = max(1, -(-total // SAMPLE_ROWS))
-    sampled = rows.where(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(one_in)) == 0).orderBy("vec_id").collect()
+    chosen = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(one_in)) == 0
+    sampled = rows.where(chosen).distinct().orderBy("vec_id").collect()
     share = candidate_share(np.array([r[1] for r in sampled]), k, recall, trees, bits, seed)
 
     def search(group: int) -> DataFrame:
@@ -128,6 +137,8 @@ def nearest_neighbours(
 
         def block(ids: np.ndarray, data: np.ndarray) -> pa.RecordBatch:
             query_ids, queries = sent.value
+            first = _first_of_repeats(ids, data)
+            ids, data = ids[first], data[first]
             forest = Forest(data, trees, bits, seed)
             found = []
             for start in range(0, len(queries), 1_000):

@@ -33,6 +33,18 @@ def test_recall_and_exact_scores(spark):
     assert [v for _, v, _ in sorted(got[0])] == list(range(10, 20))
 
 
+def test_repeated_rows_take_no_places(spark):
+    data = np.random.default_rng(2).standard_normal((60, 4))
+    rows = [(i, v.tolist()) for i, v in enumerate(data)]
+    schema = "vec_id bigint, embedding array<double>"
+    once = spark.createDataFrame(rows, schema).coalesce(1)
+    want = sorted(map(tuple, nearest_neighbours(once, "vec_id = 7").collect()))
+    assert len(want) == 10
+    for parts in (1, 3):
+        repeated = spark.createDataFrame(rows * 3, schema).coalesce(1).repartition(parts)
+        assert sorted(map(tuple, nearest_neighbours(repeated, "vec_id = 7").collect())) == want
+
+
 def test_few_rows_and_none(spark):
     schema = "vec_id bigint, embedding array<float>"
     few = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 3.0]), (2, None), (3, [1.0, 2.0])], schema)
