@@ -3,10 +3,10 @@
 A page is read into a tree of elements.  Every element gets a density: its
 characters per tag, lowered the more of them stand in links, relative to the
 page as a whole.  The element whose children have the largest sum of
-densities is the article.  The lowest density on its path up to the page
-body is the threshold: while the parent is at least that dense and has more
-than twice the text, the article was split into parts and the parent is taken
-instead.
+densities is the core of the main text, together with the rest of its
+``article`` element if it has one.  The fewest characters per tag on its path up
+to the page body give the threshold: other blocks with at least half of that,
+mostly not in links, are main text too.
 
 Elements that never belong to an article are left out of the tree: by their
 tag (navigation, forms, scripts and so on), or by a word in their class, id or
@@ -160,8 +160,17 @@ def _measure(nodes: list[Node]) -> None:
             node.density = node.chars / max(node.tags, 1) * log(max(ratio, 1)) / max(log(base), 1)
 
 
-def article(root: Node) -> Node:
-    """The element that holds the main text."""
+def _per_tag(node: Node) -> float:
+    return node.chars / max(node.tags, 1)
+
+
+def _runs(node: Node, least: float) -> bool:
+    """Whether an element has ``least`` characters per tag, and most of them outside links."""
+    return node.chars > 0 and _per_tag(node) >= least and 2 * node.link_chars <= node.chars
+
+
+def article(root: Node) -> list[Node | str]:
+    """The elements and bare texts that make up the main text, in order."""
     nodes = _in_order(root)
     _measure(nodes)
     sums = [sum(c.density for c in n.children if not c.dropped) for n in nodes]
@@ -169,18 +178,28 @@ def article(root: Node) -> Node:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    threshold = min(n.density for n in path)
-    whole = [n for n in path if n.tag in _ARTICLE]
-    if whole:
-        return whole[-1]
-    while best.parent and best.parent.density >= threshold and best.parent.chars > 2 * best.chars:
-        best = best.parent
-    return best
+    least = min(map(_per_tag, path)) / 2
+    best = next((n for n in path if n.tag == "article"), best)
+    above = set(path[path.index(best) + 1 :])
+
+    parts: list[Node | str] = []
+    todo: list[Node | str] = [root]
+    while todo:
+        item = todo.pop()
+        if isinstance(item, str):
+            if len(item.strip()) >= max(least, 1):
+                parts.append(item)
+        elif item is best or not item.dropped and item not in above and _runs(item, least):
+            parts.append(item)
+        elif not item.dropped:
+            todo += reversed(item.pieces if item in above else item.children)
+
+    return parts
 
 
-def _text(node: Node) -> str:
+def _text(found: list[Node | str]) -> str:
     parts: list[str] = []
-    todo: list[str | Node] = [node]
+    todo = [x for part in reversed(found) for x in (part, " ")]
     while todo:
         item = todo.pop()
         if isinstance(item, str):
@@ -194,7 +213,7 @@ def _text(node: Node) -> str:
 
 
 def main_text(page: str | None) -> str:
-    """The article of a page: its blocks joined by single spaces; empty if there is none."""
+    """The main text of a page: its blocks joined by single spaces; empty if there is none."""
     return _text(article(parse(page))) if page else ""
 
 

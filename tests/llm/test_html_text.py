@@ -24,6 +24,22 @@ def test_densest_part_without_article_element():
     assert main_text(page) == " ".join([LONG] * 3)
 
 
+def test_several_articles():
+    texts = [" ".join([LONG] * n) for n in (5, 4, 3)]
+    parts = [[f"{i}{j} {t}" for j in range(5 - i)] for i, t in enumerate(texts)]
+    for n in (2, 3):
+        body = "".join("<article>" + "".join(f"<p>{p}</p>" for p in part) + "</article>" for part in parts[:n])
+        want = " ".join(p for part in parts[:n] for p in part)
+        assert main_text(f"<body><nav>Menu</nav><div>{body}</div></body>") == want
+
+
+def test_blocks_beside_the_article_in_main():
+    links = "".join(f'<li><a href="/{i}">Link number {i}</a></li>' for i in range(9))
+    body = f"<article><h1>Head</h1><p>{LONG}</p><p>{LONG}</p><p>Short.</p></article>"
+    page = f"<main><div><ul>{links}</ul></div>{body}<div><p>{LONG}</p></div><div><b>12</b> <i>likes</i></div></main>"
+    assert main_text(page) == f"Head {LONG} {LONG} Short. {LONG}"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain  text\n only"), (4, "u", "<p>a<p>b"), (5, "u", "<<a <div"),
             (6, "u", "<article>x"), (6, "u", "<article>x"), (7, "u", "<div>" * 3000 + "deep"), (8, "u", "</div></p>z")]
