@@ -8,9 +8,10 @@ densities is the core of the main text, together with the rest of its
 to the page body give the threshold: other blocks with at least half of that,
 mostly not in links, are main text too.
 
-Elements that never belong to an article are left out of the tree: by their
-tag (navigation, forms, scripts and so on), or by a word in their class, id or
-role such as ``ad``, ``comments`` or ``cookie``.
+Elements that never have main text, such as navigation and scripts, are left
+out.  So are forms and elements with a word like ``ad``, ``comments`` or
+``cookie`` in their class, id or role, but not those that frame an article or,
+without one, most of the page, nor running text within the main text.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ _CUE = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\
 _HIDDEN = re.compile(r"\s(?:aria-)?hidden(?:=\"?(?:true|hidden|)\"?)?(?=\s|$)|display\s*:\s*none", re.I)
 
 #: Elements without article text.
-DROPPED = frozenset("nav footer aside form button menu dialog head object audio video canvas map datalist".split())
+DROPPED = frozenset("nav footer aside button menu dialog head object audio video canvas map datalist".split())
 #: Words of a class, id or role that mark such elements.
 CUES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner comment comments disqus "
@@ -41,6 +42,10 @@ CUES = frozenset(
     "breadcrumbs footer header masthead share sharing social related recommended newsletter subscribe signup login "
     "popup modal overlay widget toolbar pagination pager search contentinfo complementary".split()
 )
+#: What became of an element: a cue against it, not shown, or never main text.
+CUE, HIDDEN, NEVER = 1, 2, 3
+#: Characters per tag of running text, at least.
+RUNNING = 40
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
@@ -57,6 +62,8 @@ IMPLIED_END = {
 }
 _SCOPES = frozenset("ul ol dl table article section div td th main body blockquote".split())
 _ARTICLE = frozenset(("article", "main"))
+#: Elements named after what they say rather than what they are for.
+_NAMED = (INLINE - {"a"}) | frozenset("h1 h2 h3 h4 h5 h6 dt pre html body main".split())
 
 
 class Node:
@@ -71,18 +78,22 @@ class Node:
 
 
 def _boilerplate(tag: str, attrs: str, parent: Node) -> int:
-    """2 for an element that never has article text, 1 for one with only a cue for that."""
+    """``NEVER``, ``HIDDEN``, ``CUE``, or 0 for an element that may have main text."""
     if tag in DROPPED:
-        return 2
+        return NEVER
     if tag == "header":
         at: Node | None = parent
         while at and at.tag not in _ARTICLE:
             at = at.parent
-        return 0 if at else 2
-    if not attrs or tag in ("html", "body", "main"):
+        return 0 if at else NEVER
+    if attrs and tag not in ("html", "body", "main") and _HIDDEN.search(attrs):
+        return HIDDEN
+    if tag == "form":
+        return CUE
+    if not attrs or tag in _NAMED:
         return 0
     words = {w for m in _CUE.findall(attrs) for w in re.split(r"[^a-z]+", m.lower())}
-    return int(not words.isdisjoint(CUES) or bool(_HIDDEN.search(attrs)))
+    return 0 if words.isdisjoint(CUES) else CUE
 
 
 def parse(page: str) -> Node:
@@ -119,7 +130,7 @@ def parse(page: str) -> Node:
         if tag in _ARTICLE and not node.dropped:
             above: Node | None = at
             while above:  # a cue on a frame around the whole article says nothing
-                above.dropped = above.dropped if above.dropped == 2 else 0
+                above.dropped = above.dropped if above.dropped == NEVER else 0
                 above = above.parent
         at.children.append(node)
         at.pieces.append(node)
@@ -129,18 +140,20 @@ def parse(page: str) -> Node:
     return root
 
 
-def _in_order(root: Node) -> list[Node]:
-    """Elements that may have article text, parents first."""
+def _in_order(root: Node, most: int = 0) -> list[Node]:
+    """Elements dropped for nothing worse than ``most``, parents first."""
     nodes, found = [root], []
     while nodes:
         node = nodes.pop()
-        if not node.dropped:
+        if node.dropped <= most:
             found.append(node)
             nodes += node.children
     return found
 
 
 def _measure(nodes: list[Node]) -> None:
+    for node in nodes:
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
     for node in reversed(nodes):
         node.chars += sum(len(x.strip()) for x in node.pieces if isinstance(x, str))
         if node.tag == "a":
@@ -171,8 +184,16 @@ def _runs(node: Node, least: float) -> bool:
 
 def article(root: Node) -> list[Node | str]:
     """The elements and bare texts that make up the main text, in order."""
-    nodes = _in_order(root)
+    nodes = _in_order(root, CUE)
     _measure(nodes)
+    cued = [n for n in nodes if n.dropped]
+    if not any(n.tag in _ARTICLE and not n.dropped for n in nodes):
+        for node in cued:
+            if 4 * node.chars > 3 * root.chars:  # a frame around the page
+                node.dropped = 0
+    if cued:
+        nodes = _in_order(root)
+        _measure(nodes)
     sums = [sum(c.density for c in n.children if not c.dropped) for n in nodes]
     best = nodes[max(range(len(nodes)), key=sums.__getitem__)]
     path = [best]
@@ -194,6 +215,14 @@ def article(root: Node) -> list[Node | str]:
         elif not item.dropped:
             todo += reversed(item.pieces if item in above else item.children)
 
+    for part in parts:
+        inside = [] if isinstance(part, str) else [part]
+        while inside:
+            node = inside.pop()
+            if node.dropped == CUE and _runs(node, min(_per_tag(part), RUNNING)):
+                node.dropped = 0
+            if not node.dropped:
+                inside += node.children
     return parts
 
 

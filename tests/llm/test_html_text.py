@@ -40,6 +40,17 @@ def test_blocks_beside_the_article_in_main():
     assert main_text(page) == f"Head {LONG} {LONG} Short. {LONG}"
 
 
+def test_forms_and_names_keep_running_text():
+    text = f"<p>{LONG}</p><p>{LONG}</p>"
+    controls = '<input name="q"><select><option>One</option></select><button>Go</button>'
+    assert main_text(f'<body><form action="/">{controls}<div>{text}</div></form></body>') == f"{LONG} {LONG}"
+    assert main_text(f"<body><form>{controls}<article>{text}</article></form></body>") == f"{LONG} {LONG}"
+    assert main_text(f'<body><div class="has-sidebar">{text}</div></body>') == f"{LONG} {LONG}"
+    page = f"""<article>{text}<h2 id="search">Search</h2><section id="related-work"><h3>Work</h3>{text}</section>
+      <pre>x = 1 <span class="hljs-comment"># one</span></pre><div class="share"><a href="/x">Share this</a></div></article>"""
+    assert main_text(page) == f"{LONG} {LONG} Search Work {LONG} {LONG} x = 1 # one"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain  text\n only"), (4, "u", "<p>a<p>b"), (5, "u", "<<a <div"),
             (6, "u", "<article>x"), (6, "u", "<article>x"), (7, "u", "<div>" * 3000 + "deep"), (8, "u", "</div></p>z")]
