@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,6 +67,15 @@ def in_chunks(rows: Iterable[tuple], limit: int) -> Iterator[list[tuple]]:
         yield chunk
 
 
+def batch_slices(batch: pa.RecordBatch, column: int, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where the texts of ``column`` reach about ``limit`` bytes; a longer text stands alone."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+    group = np.cumsum(sizes.astype(np.int64)) // limit
+    cuts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+    for start, stop in zip(cuts, [*cuts[1:], len(sizes)]):
+        yield batch.slice(start, stop - start)
+
+
 def id_remainder(id_column: str, divisor: int) -> Column:
     """CRC-32 of the id written as text, modulo ``divisor``: a stable way to hold rows out."""
     return F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(divisor))
