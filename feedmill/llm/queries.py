@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm import (
     contamination,
     hidden_markov,
     html_text,
+    infilling,
     language,
     neighbours,
     packing,
+    periodic_runs,
     repeats,
+    secret_scan,
     shards,
     simhash,
     warc,
@@ -119,3 +122,64 @@ def archived_pages(spark: SparkSession, table_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """All documents as tokens in sequences of 2048."""
     return packing.pack(_table(spark, table_dir, "documents"), tokenizer_path())
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one repeated most, and digests.
+
+    The run with the greatest length for its period counts, compared exactly; of
+    equal ones the first, which is also the one with the smaller period.
+    """
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    best = F.reduce(
+        F.slice("runs", 2, F.greatest(F.size("runs") - 1, F.lit(0))),
+        F.get("runs", F.lit(0)),
+        lambda top, run: F.when(run["length"] * top["period"] > top["length"] * run["period"], run).otherwise(top),
+    )
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))))
+    return (
+        found.withColumn("best", best)
+        .withColumn("lines", F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""))
+        .select(
+            "doc_id",
+            F.size("runs").cast("bigint").alias("n_runs"),
+            "best.start",
+            "best.length",
+            "best.period",
+            F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+            F.sha2("lines", 256).alias("runs_sha256"),
+            F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def document_secrets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Secrets in every document: how many each pattern finds, and where all of them stand."""
+    found = secret_scan.find_secrets(_table(spark, table_dir, "documents").select("doc_id", "text"))
+    patterns = secret_scan.KINDS[:3]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [
+        F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in patterns
+    ]
+    by_pattern = F.filter("secrets", lambda s: s["kind"].isin(*patterns))
+    return found.select(
+        "doc_id", *counts, F.sha2(joined(by_pattern), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans")
+    )
+
+
+def infilling_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and the text rebuilt from that."""
+    docs = _table(spark, table_dir, "documents").select("doc_id", "text")
+    found = infilling.fill_in_middle(docs)
+    return found.select(
+        "doc_id",
+        F.char_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
