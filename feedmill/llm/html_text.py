@@ -10,8 +10,12 @@ mostly not in links, are main text too.
 
 Elements that never have main text, such as navigation and scripts, are left
 out.  So are forms and elements with a word like ``ad``, ``comments`` or
-``cookie`` in their class, id or role, but not those that frame an article or,
-without one, most of the page, nor running text within the main text.
+``share`` in their class, id or role, but not those that frame an article or,
+without one, most of the page.  Within the main text, running text under a vague
+word such as ``related`` is kept; comments, adverts and notices never are.
+
+Headlines right before the main text and short paragraphs right after it belong
+to it as well.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
     r"|<(?P<raw>script|style|textarea|title|iframe|noscript|template|svg|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>[^>\"']*+(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*+)*+)>",
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>]*+))*+)>",
     re.S | re.I,
 )
 _CUE = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -42,8 +46,15 @@ CUES = frozenset(
     "breadcrumbs footer header masthead share sharing social related recommended newsletter subscribe signup login "
     "popup modal overlay widget toolbar pagination pager search contentinfo complementary".split()
 )
-#: What became of an element: a cue against it, not shown, or never main text.
-CUE, HIDDEN, NEVER = 1, 2, 3
+#: Those of them that running text doesn't refute.
+FIRM_CUES = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion comment comments disqus reply "
+    "replies cookie cookies consent gdpr notice notices newsletter subscribe".split()
+)
+#: Words that begin the name of a state, as in ``has-comments``.
+STATES = frozenset("has is no with without".split())
+#: What became of an element: a vague or firm cue against it, not shown, or never main text.
+CUE, FIRM_CUE, HIDDEN, NEVER = 1, 2, 3, 4
 #: Characters per tag of running text, at least.
 RUNNING = 40
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -62,6 +73,7 @@ IMPLIED_END = {
 }
 _SCOPES = frozenset("ul ol dl table article section div td th main body blockquote".split())
 _ARTICLE = frozenset(("article", "main"))
+_HEADLINES = frozenset(("h1", "h2", "h3"))
 #: Elements named after what they say rather than what they are for.
 _NAMED = (INLINE - {"a"}) | frozenset("h1 h2 h3 h4 h5 h6 dt pre html body main".split())
 
@@ -78,7 +90,7 @@ class Node:
 
 
 def _boilerplate(tag: str, attrs: str, parent: Node) -> int:
-    """``NEVER``, ``HIDDEN``, ``CUE``, or 0 for an element that may have main text."""
+    """What speaks against an element, or 0 if it may have main text."""
     if tag in DROPPED:
         return NEVER
     if tag == "header":
@@ -92,8 +104,9 @@ def _boilerplate(tag: str, attrs: str, parent: Node) -> int:
         return CUE
     if not attrs or tag in _NAMED:
         return 0
-    words = {w for m in _CUE.findall(attrs) for w in re.split(r"[^a-z]+", m.lower())}
-    return 0 if words.isdisjoint(CUES) else CUE
+    names = [re.findall(r"[a-z]+", name) for m in _CUE.findall(attrs) for name in m.lower().split()]
+    words = {w for name in names if name and name[0] not in STATES for w in name}
+    return 0 if words.isdisjoint(CUES) else CUE if words.isdisjoint(FIRM_CUES) else FIRM_CUE
 
 
 def parse(page: str) -> Node:
@@ -182,9 +195,15 @@ def _runs(node: Node, least: float) -> bool:
     return node.chars > 0 and _per_tag(node) >= least and 2 * node.link_chars <= node.chars
 
 
+def _is_sentence(node: Node) -> bool:
+    """Whether a paragraph without links ends like a sentence and isn't a copyright line."""
+    text = "".join(x for x in node.pieces if isinstance(x, str)).strip()
+    return not node.link_chars and text.endswith((".", "!", "?", "…", "”", '"')) and not re.search("©|&copy;", text)
+
+
 def article(root: Node) -> list[Node | str]:
     """The elements and bare texts that make up the main text, in order."""
-    nodes = _in_order(root, CUE)
+    nodes = _in_order(root, FIRM_CUE)
     _measure(nodes)
     cued = [n for n in nodes if n.dropped]
     if not any(n.tag in _ARTICLE and not n.dropped for n in nodes):
@@ -204,16 +223,28 @@ def article(root: Node) -> list[Node | str]:
     above = set(path[path.index(best) + 1 :])
 
     parts: list[Node | str] = []
+    headlines: list[Node | str] = []
+    follows = False  # whether nothing else was left out since the last part
     todo: list[Node | str] = [root]
     while todo:
         item = todo.pop()
         if isinstance(item, str):
-            if len(item.strip()) >= max(least, 1):
-                parts.append(item)
-        elif item is best or not item.dropped and item not in above and _runs(item, least):
+            main = len(item.strip()) >= max(least, 1)
+        else:
+            main = item is best or not item.dropped and item not in above and _runs(item, least)
+        if main:
+            parts += [*headlines, item]
+            headlines, follows = [], True
+        elif isinstance(item, str) or item.dropped:
+            continue
+        elif item.tag in _HEADLINES and item.chars and not item.link_chars:
+            headlines.append(item)
+        elif item.tag == "p" and follows and not headlines and _is_sentence(item):
             parts.append(item)
-        elif not item.dropped:
+        elif item in above or item.children:
             todo += reversed(item.pieces if item in above else item.children)
+        elif item.chars:
+            headlines, follows = [], False
 
     for part in parts:
         inside = [] if isinstance(part, str) else [part]

@@ -27,10 +27,15 @@ from feedmill.llm.text import in_chunks
 FEATURES = 1 << 15
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")
 _ASCII = np.array([i if chr(i).isalpha() else 32 for i in range(128)], np.uint32)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; fractions, superscripts and circled digits are none."""
+    return any(m[0].isalpha() for m in _LETTER_OR_NUMBER.finditer(text))
+
+
 def trigram_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed trigrams of all texts in a row, and where each text starts.
 
@@ -91,14 +96,14 @@ class LanguageModel:
         if not self.languages or not texts:
             return [none] * len(texts)
         if len(self.languages) == 1:
-            return [(self.languages[0], 1.0, False) if _LETTER.search(t) else none for t in texts]
+            return [(self.languages[0], 1.0, False) if has_letter(t) else none for t in texts]
         loss = self.losses(texts)
         best = loss.argmin(1)
         chance = np.exp(4 * (loss.min(1, keepdims=True) - loss))
         score = 1 / chance.sum(1)
         close = np.partition(loss, 1, 1)[:, 1] - loss.min(1) < gap
         return [
-            (self.languages[b], float(s), bool(c)) if _LETTER.search(t) else none
+            (self.languages[b], float(s), bool(c)) if has_letter(t) else none
             for t, b, s, c in zip(texts, best, score, close)
         ]
 

@@ -161,9 +161,9 @@ def document_secrets(spark: SparkSession, table_dir: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [
-        F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in patterns
-    ]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [F.array_size(F.array_remove(kinds, kind)) for kind in patterns]
+    counts = [(F.array_size(kinds) - n).cast("bigint").alias(f"n_{kind}") for n, kind in zip(counts, patterns)]
     by_pattern = F.filter("secrets", lambda s: s["kind"].isin(*patterns))
     return found.select(
         "doc_id", *counts, F.sha2(joined(by_pattern), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans")

@@ -51,6 +51,27 @@ def test_forms_and_names_keep_running_text():
     assert main_text(page) == f"{LONG} {LONG} Search Work {LONG} {LONG} x = 1 # one"
 
 
+def test_comments_adverts_and_notices_stay_out_however_long():
+    text = f"<p>{LONG}</p>" * 3
+    for name in ('class="comments"', 'id="comment-12"', "class=ad", 'class="box cookie-notice"', 'class="newsletter-signup"'):
+        page = f"<article><h1>Head</h1>{text}<div {name}><p>{LONG * 5}</p></div>{text}</article>"
+        assert main_text(page) == " ".join(["Head", *[LONG] * 6])
+    assert main_text(f'<article><div class="has-comments no-ads">{text}</div></article>') == " ".join([LONG] * 3)
+
+
+def test_quotes_in_unquoted_attributes():
+    page = f"""<article><p title=it's>{LONG}</p><p data-x="a>b" title = 'c>d' y=>{LONG}</p><a href=x"y>in</a> <i b'>out</i></article>"""
+    assert main_text(page) == f"{LONG} {LONG} in out"
+
+
+def test_short_headline_and_last_paragraph_without_article_element():
+    links = "".join(f'<li><a href="/{i}">Link number {i}</a></li>' for i in range(3))
+    text = "<div>" + f"<p>{LONG}</p>" * 9 + "</div>"
+    page = f"""<body><h2>Menu</h2><ul>{links}</ul><div><h1>Short</h1><div class="share">Share</div>{text}<div><p>The end.</p></div></div>
+      <div><p>&copy; Us.</p></div><h3>More</h3><ul>{links}</ul><p>Not this.</p></body>"""
+    assert main_text(page) == " ".join(["Short", *[LONG] * 9, "The end."])
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain  text\n only"), (4, "u", "<p>a<p>b"), (5, "u", "<<a <div"),
             (6, "u", "<article>x"), (6, "u", "<article>x"), (7, "u", "<div>" * 3000 + "deep"), (8, "u", "</div></p>z")]

@@ -22,7 +22,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     docs = spark.createDataFrame([(*r, 0.5) for r in rows], "doc_id bigint, text string, lang string, score double")
     odd = [(None, "aa"), ("x", None), ("", "bb")]
     model = language.fit_languages(docs.select("text", "lang").union(spark.createDataFrame(odd, "text string, lang string")))
-    fresh = [(_text(rng, x, 12), x) for _ in range(50) for x in SYLLABLES] + [(None, "und"), ("", "und"), ("12 !?", "und")]
+    fresh = [(_text(rng, x, 12), x) for _ in range(50) for x in SYLLABLES] + [(None, "und"), ("", "und"), ("12 ½²① !?", "und")]
     found = language.identify_languages(spark.createDataFrame(fresh, "text string, score string"), model).collect()
     right = [r.lang_pred == want for r, (_, want) in zip(found, fresh)]
     assert np.mean(right) > 0.98 and all(right[-3:])
@@ -50,6 +50,7 @@ def test_codewords_differ_in_several_bits():
 
 def test_few_or_no_languages(spark):
     texts = spark.createDataFrame([("abc",), ("1",)], "text string")
+    assert language.identify_languages(texts.limit(0), language.fit_languages(texts.selectExpr("text", "text lang"))).collect() == []
     for rows, want in (([], "und"), ([("abc", "aa")], "aa")):
         model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
         assert [r.lang_pred for r in language.identify_languages(texts, model).collect()] == [want, "und"]
