@@ -16,6 +16,8 @@ import os
 import re
 import zlib
 from array import array
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,24 +32,65 @@ from feedmill.plans.workspace import RunFolder
 _PIECE = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
-#: How the tokenizer cuts lower-cased words, and the same for words of ASCII and Latin-1 letters.
+#: How the tokenizer cuts lower-cased words into parts.
 _CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_LATIN_CUT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
-_LATIN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+#: Parts that are cut here: of ASCII and Latin-1 letters.
+_LATIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+_SPACE, _LETTER, _DIGIT, _SYMBOL, _FOREIGN = range(5)
+_ENDINGS_OF_ONE = np.array([ord(c) for c in "stmd"])
+_ENDINGS_OF_TWO = np.array([ord(a) << 8 | ord(b) for a, b in ("re", "ve", "ll")])
+
+
+def _kinds(cuts_latin: bool) -> np.ndarray:
+    """What the first 256 characters are; number 256 stands for all others."""
+    kinds = np.full(257, _FOREIGN, np.uint8)
+    for code in range(256):
+        char = chr(code)
+        if char.isspace() and not 0x1C <= code <= 0x1F:  # those four are symbols to the tokenizer
+            kinds[code] = _SPACE
+        elif cuts_latin and _LATIN.fullmatch(char):
+            kinds[code] = _LETTER if char.isalpha() else _DIGIT if char.isdigit() else _SYMBOL
+    return kinds
+
+
+_LOWER = np.array([ord(chr(i).lower()) for i in range(256)] + [256], np.uint32)
+
+
+class Memory:
+    """Token ids of recent words, in two generations, which bounds their number."""
+
+    def __init__(self, size: int, encode: Callable[[list[str]], list[bytes]]):
+        self.size, self.encode = size, encode
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        """Ids of different words; unknown ones are encoded all at once."""
+        if len(self.recent) > self.size:
+            self.older, self.recent = self.recent, {}
+        recent, older = self.recent, self.older
+        unknown = []
+        for word in words:
+            if word not in recent:
+                ids = older.get(word)
+                if ids is None:
+                    unknown.append(word)
+                else:
+                    recent[word] = ids
+        if unknown:
+            recent.update(zip(unknown, self.encode(unknown), strict=True))
+        return list(map(recent.__getitem__, words))
 
 
 class WordEncoder:
     """Token ids of texts as little-endian bytes, with the ids of recent words remembered.
 
     The tokenizer drops white space, so a text's ids are those of its words
-    in a row.  Two generations of words are kept, which bounds the memory and
-    still remembers the frequent ones.
-
-    A tokenizer with the pattern ``_CUT`` encodes the parts of a word one by
-    one and marks the last token of each.  New words of Latin letters are cut
-    here by the same pattern, and their parts encoded many at once.
+    in a row.  A tokenizer with the pattern ``_CUT`` lower-cases words and encodes
+    their parts one by one.  Words of Latin letters are cut here by the same
+    pattern, all texts at once, so that ``word``, ``Word`` and ``word,`` share what
+    is remembered.  All other words are left to the tokenizer whole.
     """
 
     def __init__(self, model: str, remembered: int = 500_000):
@@ -55,11 +98,10 @@ class WordEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.remembered = remembered
-        self.new: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
-        self.parts = None
-        if json.dumps(_CUT) in model:
+        self.memory = Memory(remembered, self._encode_new)
+        cuts_latin = json.dumps(_CUT) in model
+        self.kinds = _kinds(cuts_latin)
+        if cuts_latin:
             self.parts = Tokenizer.from_str(model)
             self.parts.normalizer = None
             self.parts.pre_tokenizer = pre_tokenizers.Sequence(
@@ -69,10 +111,6 @@ class WordEncoder:
             self.ends = np.zeros(self.parts.get_vocab_size(), bool)
             self.ends[ends] = True
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
         """Ids of lower-cased parts, encoded many at once and separated by their end-of-word tokens."""
         texts = [" ".join(parts[i : i + 1_000]) for i in range(0, len(parts), 1_000)]
@@ -83,28 +121,65 @@ class WordEncoder:
         data = ids.tobytes()
         return [data[a:b] for a, b in zip([0, *stops.tolist()], stops.tolist(), strict=False)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if not self.parts or not words:
-            return self._encode(words)
-        plain = [bool(_LATIN_WORD.fullmatch(w)) and "<|" not in w for w in words]
-        cut = [_LATIN_CUT.findall(w.lower()) for w, p in zip(words, plain) if p]
-        parts = list(set().union(*cut))
-        known = dict(zip(parts, self._encode_parts(parts), strict=True))
-        simple = iter([known[x[0]] if len(x) == 1 else b"".join(map(known.__getitem__, x)) for x in cut])
-        others = iter(self._encode([w for w, p in zip(words, plain) if not p]))
-        return [next(simple if p else others) for p in plain]
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        latin = [self.kinds[97] == _LETTER and bool(_LATIN.fullmatch(w)) and "<|" not in w for w in words]
+        parts = [w for w, x in zip(words, latin) if x]
+        others = [w for w, x in zip(words, latin) if not x]
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False) if others else []
+        both = iter(self._encode_parts(parts) if parts else ()), (array("I", x.ids).tobytes() for x in encoded)
+        return [next(both[0] if x else both[1]) for x in latin]
+
+    def _cut(self, codes: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
+        """The parts of all words among the characters ``codes``, and where each begins."""
+        kinds = self.kinds[np.minimum(codes, 256)]
+        at = np.flatnonzero(kinds != _SPACE)
+        codes, kinds = codes[at], kinds[at]
+        begins_word = np.diff(at, prepend=-2) != 1
+        foreign = kinds == _FOREIGN
+        foreign[:-1] |= (codes[:-1] == ord("<")) & (codes[1:] == ord("|"))  # may begin a special token
+        words = np.flatnonzero(begins_word)
+        if len(words):
+            foreign = np.repeat(np.logical_or.reduceat(foreign, words), np.diff(words, append=len(at)))
+        begins = begins_word | ~foreign & ((np.diff(kinds, prepend=_SPACE) != 0) | (kinds == _DIGIT))
+        codes = np.where(foreign, codes, _LOWER[np.minimum(codes, 256)])
+
+        # an apostrophe that begins a part takes the letters of a short ending with it
+        marks = np.flatnonzero(begins & (codes == ord("'")) & ~foreign)
+        after = np.concatenate([codes, [0, 0]])
+        inside = np.concatenate([~begins_word, [False, False]])
+        one = inside[marks + 1] & np.isin(after[marks + 1], _ENDINGS_OF_ONE)
+        two = inside[marks + 1] & inside[marks + 2] & np.isin(after[marks + 1] << 8 | after[marks + 2], _ENDINGS_OF_TWO)
+        begins = np.concatenate([begins, [False, False, False]])
+        for found, size in ((marks[one], 2), (marks[two], 3)):
+            begins[found + 1] = False
+            begins[found + size] |= np.append(inside, False)[found + size]
+        starts = np.flatnonzero(begins[: len(at)])
+
+        ends = np.cumsum(1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000), dtype=np.int32)
+        data = codes.astype("<u4").tobytes().decode("utf-32-le").encode()
+        offsets = np.append(np.concatenate([np.zeros(1, np.int32), ends])[starts], np.int32(len(data)))
+        return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)), at[starts]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        # str.split also cuts at four control characters that are ordinary symbols to the tokenizer
-        split = [[t] if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
-        if len(self.new) > self.remembered:
-            self.old, self.new = self.new, {}
-        missing = set().union(*split) - self.new.keys()
-        for word in missing & self.old.keys():
-            self.new[word] = self.old[word]
-        fresh = list(missing - self.old.keys())
-        self.new.update(zip(fresh, self._encode_words(fresh)))
-        return [b"".join(map(self.new.__getitem__, words)) for words in split]
+        parts, places = self._cut(np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32))
+        encoded = parts.dictionary_encode()
+        ids = self.memory(encoded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        which = encoded.indices.to_numpy()
+        lengths = sizes[which]
+        ends = np.append(0, np.cumsum(lengths))
+        shift = ((np.cumsum(sizes) - sizes)[which] - ends[:-1]).astype(np.int32)
+        at = np.repeat(shift, lengths)
+        at += np.arange(len(at), dtype=np.int32)
+        data = np.frombuffer(b"".join(ids), np.uint32)[at].tobytes()
+        stops = ends[np.searchsorted(places, np.cumsum([len(t) + 1 for t in texts]))] * 4
+        return [data[a:b] for a, b in zip([0, *stops.tolist()], stops.tolist())]
+
+
+@lru_cache(maxsize=1)
+def _encoder(model: str) -> WordEncoder:
+    """The encoder of this worker process, which keeps what it remembers from task to task."""
+    return WordEncoder(model)
 
 
 class OpenWindows:
@@ -172,7 +247,7 @@ def pack(
     types = [pa.int64()] * len(names) + [pa.binary()]
 
     def fill(batches):
-        encode = WordEncoder(model.value)
+        encode = _encoder(model.value)
         windows = OpenWindows(window, open_windows, TaskContext.get().partitionId() << 32)
 
         def table(rows):
@@ -180,7 +255,7 @@ def pack(
 
         for batch in batches:
             rows = ((i, t or "", len(t or "")) for i, t in zip(*(c.to_pylist() for c in batch.columns)))
-            for chunk in in_chunks(rows, 1 << 21):
+            for chunk in in_chunks(rows, 1 << 22):
                 pieces = []
                 for (doc_id, _, _), ids in zip(chunk, encode([t for _, t, _ in chunk])):
                     pieces += windows.place(doc_id, 0, ids + end, len(ids) // 4 + 1)
