@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.numbers import digits_or_null
 
 CELL_KEYS = ["row_key", "family", "qualifier"]
+CELL_SCHEMA = "row_key string, family string, qualifier string, value string, written_at timestamp"
 COUNT_FAMILY = "cf"
 COUNT_QUALIFIER = "count"
 

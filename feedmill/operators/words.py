@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.text import tokens
+from feedmill.functions.text import TOKEN_PATTERN, tokens
 from feedmill.operators.ranking import top_k_with_ties
 
 
@@ -75,26 +75,21 @@ def word_file_frequency(lines: DataFrame) -> DataFrame:
 def words_per_file(lines: DataFrame) -> DataFrame:
     """Size statistics per file: lines, blank lines, tokens, distinct words, landing time.
 
-    Every line adds a null to its tokens, so the counts per file and word of
-    one pass hold the number of lines as well.
+    Every line adds a mark to its tokens, an empty word if it is blank and else
+    null, so the counts per file and word of one pass hold the lines as well.
     """
-    found = tokens("value")
+    mark = F.when(F.coalesce(F.col("value").rlike(TOKEN_PATTERN), F.lit(False)), F.lit(None)).otherwise("")
     per_word = (
-        lines.select(
-            "file_name",
-            "landed_at",
-            (F.size(found) == 0).cast("int").alias("blank"),
-            F.explode(F.array_append(found, F.lit(None))).alias("word"),
-        )
+        lines.select("file_name", "landed_at", F.explode(F.array_append(tokens("value"), mark)).alias("word"))
         .groupBy("file_name", "word")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("blank").alias("blank"), F.min("landed_at").alias("landed_at"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("landed_at"))
     )
-    is_line = F.col("word").isNull()
+    is_mark = F.coalesce(F.col("word") == "", F.lit(True))
     return per_word.groupBy("file_name").agg(
-        F.sum(F.when(is_line, F.col("n")).otherwise(0)).alias("lines"),
-        F.sum("blank").alias("blank_lines"),
-        F.sum(F.when(is_line, 0).otherwise(F.col("n"))).alias("tokens"),
-        F.count("word").alias("distinct_words"),
+        F.sum(F.when(is_mark, F.col("n")).otherwise(0)).alias("lines"),
+        F.sum(F.when(F.col("word") == "", F.col("n")).otherwise(0)).alias("blank_lines"),
+        F.sum(F.when(is_mark, 0).otherwise(F.col("n"))).alias("tokens"),
+        F.count(F.when(~is_mark, 1)).alias("distinct_words"),
         F.min("landed_at").alias("landed_at"),
     )
 

@@ -168,33 +168,38 @@ def merge_status_feeds(spark: SparkSession, feeds: Sequence[tuple[str, DataFrame
 # ------------------------------------------------------------ keyed table
 
 
-def import_cells(spark: SparkSession, cells: DataFrame, table_root: str) -> int:
-    """Create a keyed snapshot table from existing cells; exact copies are merged."""
+def import_cells(spark: SparkSession, cells: DataFrame, table_root: str, buckets: int = 1) -> None:
+    """Create a keyed table from existing cells; exact copies are merged.
+
+    Tables that a stream keeps current should have several ``buckets``.
+    """
     clean = keyed.distinct_cells(
         cells.select(*keyed.CELL_KEYS, "value", F.col("written_at").cast("timestamp").alias("written_at"))
     )
     keyed.check_update(clean)
-    return SnapshotTable(spark, table_root, keyed.CELL_KEYS).write(clean)
+    SnapshotTable(spark, table_root, keyed.CELL_SCHEMA, keyed.CELL_KEYS, buckets).merge(clean, lambda stored, new: new)
+
+
+def read_cells(spark: SparkSession, table_root: str) -> DataFrame:
+    """All cells of a keyed table."""
+    return SnapshotTable(spark, table_root, keyed.CELL_SCHEMA, keyed.CELL_KEYS).read()
 
 
-def upsert_into(spark: SparkSession, updates: DataFrame, table_root: str, tag: str | None = None) -> DataFrame:
+def upsert_into(spark: SparkSession, updates: DataFrame, table_root: str) -> DataFrame:
     """Replace or insert the cells of ``updates`` as a new version of the keyed table.
 
     The update is validated first (no null or repeated cell keys); it is
     persisted for the check and the write so that computing it (a word
-    count over all text, say) happens once.  Only buckets with updated cells
-    are written anew; until that is committed readers keep seeing the previous
-    version.
-    ``tag`` makes a replayed write a no-op.
+    count over all text, say) happens once.  Until the new version is complete
+    readers keep seeing the previous one.
     """
     updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         keyed.check_update(updates)
-        table = SnapshotTable(spark, table_root, keyed.CELL_KEYS)
-        version = table.merge(updates, keyed.upsert_cells, tag)
+        SnapshotTable(spark, table_root, keyed.CELL_SCHEMA, keyed.CELL_KEYS).merge(updates, keyed.upsert_cells)
     finally:
         updates.unpersist()
-    return table.read(version)
+    return read_cells(spark, table_root)
 
 
 def word_count_table_upsert(spark: SparkSession, lines: DataFrame, table_root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 # Every message with a flag for valid JSON objects and the typed status
 # fields, following the feed rules: a status is a JSON object whose
-# user.screen_name is a string; retweet_count is a JSON integer or a string
+# user.screen_name is not null; retweet_count is a JSON integer or a string
 # of digits; created_at is read as "%a %b %d %H:%M:%S %z %Y".
 _MESSAGES = r"""
 WITH raw AS (
@@ -21,14 +21,15 @@ WITH raw AS (
 ), msgs AS (
     SELECT msg_id, received_at, value, j,
            coalesce(json_type(j) = 'OBJECT', false) AS is_object,
-           coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.user.screen_name') = 'VARCHAR', false)
+           coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.user.screen_name') <> 'NULL', false)
                AS is_status
     FROM raw
 ), parsed AS (
     SELECT msg_id, received_at, value, is_object, is_status, j,
         CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
              THEN TRY_CAST(json_extract_string(j, '$.id') AS BIGINT) END AS id,
-        json_extract_string(j, '$.user.screen_name') AS screen_name,
+        CASE WHEN json_type(j, '$.user.screen_name') = 'VARCHAR'
+             THEN json_extract_string(j, '$.user.screen_name') END AS screen_name,
         CASE WHEN json_type(j, '$.text') = 'VARCHAR' THEN json_extract_string(j, '$.text') END AS text,
         CASE WHEN json_type(j, '$.in_reply_to_screen_name') = 'VARCHAR'
              THEN json_extract_string(j, '$.in_reply_to_screen_name') END AS in_reply_to_screen_name,

@@ -6,7 +6,7 @@ parses every message exactly once with ``from_json`` against a narrow
 schema that holds only the fields the jobs read, and derives:
 
 * ``is_status``: the message is a single JSON object whose
-  ``user.screen_name`` is not null;
+  ``user.screen_name`` is not null, whatever its type;
 * typed fields: integer ``id``, ``retweet_count`` (a JSON integer or a
   string of decimal digits, else null), creation ``event_time`` and its UTC
   ``hour``, and the hashtag, URL and mention lists.
@@ -104,16 +104,24 @@ def is_json_object_text(value: Column) -> Column:
     ``from_json`` ignores anything after the first complete value.  Inside
     valid JSON a closing brace is followed by a comma, a bracket or another
     brace, and every one has an opening brace, unless they stand in a string;
-    only rows that break this are parsed again, as the sole element of a list.
-    Objects joined by commas keep to it and count as the first of them.
+    only rows that break this are parsed again, as the sole element of a list
+    and as a field of an object: text that closes the one early is wrong in the
+    other.  Objects joined by commas keep to it, as lists of objects do, so where
+    one object follows another the elements of that list are counted.
     """
     body = F.btrim(value, F.lit(_JSON_WS))
-    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull()
+    listed = F.concat(F.lit("["), value, F.lit("]"))
+    single = F.coalesce(F.json_array_length(listed) == 1, F.lit(False))
+    field = F.try_parse_json(F.concat(F.lit('{"a":'), value, F.lit("}")))
+    alone = single & F.try_parse_json(listed).isNotNull() & field.isNotNull()
     opened, closed = (F.length(F.replace(body, F.lit(brace), F.lit(""))) for brace in "{}")
+    odd = (opened != closed) | body.rlike(r"\}\s*([^\s,\]}]|\]\s*,\s*[\[{])")
     return (
         body.startswith("{")
         & body.endswith("}")
-        & F.when((opened != closed) | body.rlike(r"\}\s*[^\s,\]}]"), alone).otherwise(F.lit(True))
+        & F.when(odd, alone)
+        .when(body.rlike(r"\}\s*,\s*\{"), single)
+        .otherwise(F.lit(True))
     )
 
 
@@ -269,7 +277,7 @@ def parse_feed(
     one = feed.select(*keep, F.inline(F.array(F.struct(parsed.alias("m")))))
     m = F.col("m")
     is_object = is_json_object(value, m)
-    screen_name = _string_or_null(m["user"]["screen_name"], value, "$.user.screen_name")
+    named = m["user"]["screen_name"]
 
     def derive(name: str) -> Column:
         if name in ("id", "in_reply_to_status_id"):
@@ -287,7 +295,7 @@ def parse_feed(
         if name == "in_reply_to_screen_name":
             return _string_or_null(m["in_reply_to_screen_name"], value, "$.in_reply_to_screen_name")
         if name == "screen_name":
-            return screen_name
+            return _string_or_null(named, value, "$.user.screen_name")
         if name == "hashtags":
             return _field_list(m["entities"]["hashtags"], "text", value, "$.entities.hashtags")
         if name == "urls":
@@ -304,7 +312,7 @@ def parse_feed(
     return one.select(
         *keep,
         is_object.alias("is_object"),
-        (is_object & screen_name.isNotNull()).alias("is_status"),
+        (is_object & named.isNotNull()).alias("is_status"),
         *[derive(c).alias(c) for c in wanted],
     )
 

@@ -1,214 +1,94 @@
-"""Versioned snapshot tables on plain Parquet folders.
+"""Keyed tables in plain Parquet that are changed without touching what readers see.
 
-A table lives under one root folder as numbered complete versions::
+A table is a Parquet folder that Spark partitions by bucket and version::
 
-    <root>/version=00000001/part-*.parquet  _SUCCESS
-    <root>/version=00000002_tag=batch-7/...
+    <root>/buckets=64/bucket=17/version=3/part-*.parquet
 
-A version may carry a tag naming the logical write that produced it (a
-stream's micro-batch id, say); writing a tag that is already committed is
-a no-op, which makes replays idempotent.
+A row's bucket follows from its key.  A change is written as a new version of the
+buckets that it falls into, next to the versions that hold their rows so far, and
+readers take the newest version of each bucket.  Spark moves a partition into the
+table only when all of a job's files are written, so a failed write leaves the table
+as it was.  With one bucket, the default, each version is the complete table and
+appears at once.  More buckets save a stream from writing everything anew for a few
+changed rows; if it fails while its buckets appear one by one, a replay of the same
+changes completes them.
 
-A table with keys keeps its rows in buckets by the hash of their key.  A merge
-writes only the buckets that its changes touch; for the others the new version
-points to the folders that hold them already.  The file ``_buckets`` in each
-such version says which folder has which bucket::
-
-    <root>/version=00000003/_buckets  bucket=17/part-*.parquet  _SUCCESS
-
-A writer always writes a new version next to the old ones and never
-touches a folder that a reader might be reading.  Spark's job commit writes
-``_SUCCESS`` last, so readers take the highest version that has it: a
-failed or half-written version is invisible and the previous one stays
-readable.  This gives atomic replacement without a table format; it
-assumes one writer per table at a time.
-
-Listing goes through the Hadoop ``FileSystem`` of the root path, so the
-same code runs on local disk, HDFS or an object store.
+One writer at a time is assumed.  Older versions are kept until a retention job
+removes them.
 """
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Callable, Sequence
-from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
-
-_VERSION_DIR = re.compile(r"^version=(\d+)(?:_tag=([A-Za-z0-9.-]+))?$")
-_SUCCESS = "_SUCCESS"
-_BUCKETS = "_buckets"
-_PLACE = [StructField("version", StringType()), StructField("bucket", IntegerType())]
-
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-def _folder(version: int, tag: str | None) -> str:
-    return f"version={version:08d}" + (f"_tag={tag}" if tag else "")
-
-
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(conf), jpath
+_PARTITIONS = ["buckets", "bucket", "version"]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
-    fs, jpath = _fs_and_path(spark, path)
-    return bool(fs.exists(jpath))
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
 
 
 class SnapshotTable:
-    """A table kept as numbered complete versions under ``root``.
+    """Rows of ``schema`` under ``root``, found by ``keys``.
 
-    With ``keys`` its rows lie in ``buckets`` buckets and changes can be
-    merged in; such rows can't have columns named ``version`` or ``bucket``.
-    Any table can be read without naming its keys.
+    ``buckets`` counts only for a new table; an existing one keeps its number.
+    Rows can't have columns named ``buckets``, ``bucket`` or ``version``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = (), buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.buckets = buckets
-
-    def version_path(self, version: int, tag: str | None = None) -> str:
-        return f"{self.root}/{_folder(version, tag)}"
-
-    def _versions(self) -> list[tuple[int, str | None]]:
-        """All version folders, committed or not, the newest first; one listing."""
-        fs, jpath = _fs_and_path(self.spark, self.root)
-        if not fs.exists(jpath):
-            return []
-        found = (_VERSION_DIR.match(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isDirectory())
-        return sorted(((int(m.group(1)), m.group(2)) for m in found if m), key=lambda v: -v[0])
-
-    def _committed(self, version: int, tag: str | None) -> bool:
-        return path_exists(self.spark, f"{self.version_path(version, tag)}/{_SUCCESS}")
-
-    def latest_version(self) -> int | None:
-        """Highest committed version, or None for an empty table."""
-        return next((v for v, tag in self._versions() if self._committed(v, tag)), None)
-
-    def next_version(self) -> int:
-        """A version number above every existing folder, committed or not."""
-        versions = self._versions()
-        return versions[0][0] + 1 if versions else 1
-
-    def _path_of(self, version: int) -> str:
-        for v, tag in self._versions():
-            if v == version and self._committed(v, tag):
-                return self.version_path(v, tag)
-        raise FileNotFoundError(f"version {version} is not committed under {self.root}")
-
-    def _latest_path(self) -> str:
-        for v, tag in self._versions():
-            if self._committed(v, tag):
-                return self.version_path(v, tag)
-        raise FileNotFoundError(f"no committed version under {self.root}")
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The given version, or the latest committed one."""
-        path = self._latest_path() if version is None else self._path_of(version)
-        layout = self._layout(path)
-        return self.spark.read.parquet(path) if layout is None else self._read_buckets(layout)
-
-    def write(self, df: DataFrame, tag: str | None = None) -> int:
-        """Write ``df`` as a new complete version and return its number.
-
-        ``tag`` names the logical write (for example a micro-batch id).  When
-        a committed version already carries the tag nothing is written, so a
-        replayed write is a no-op.  A failed earlier attempt is left where it
-        is and a higher version number is used.
-        """
-        done = self._version_with(tag)
-        if done is not None:
-            return done
-        version = self.next_version()
-        if self.keys:
-            everywhere = dict.fromkeys(map(str, range(self.buckets)), _folder(version, tag))
-            self._write_buckets(df, self.version_path(version, tag), self.buckets, everywhere)
-        else:
-            df.write.mode("errorifexists").parquet(self.version_path(version, tag))
-        return version
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], tag: str | None = None
-    ) -> int:
-        """Write a new version with ``changes`` merged in and return its number.
-
-        ``combine`` gets the stored rows of the buckets that the changes fall
-        into, and the changes; it returns the new rows of these buckets and
-        must keep every row's key.  Other buckets keep their files.  ``changes``
-        is used twice, so persist it if it is costly.  ``tag`` works as for
-        ``write``.  A version written without keys is dealt into buckets whole.
-        """
-        done = self._version_with(tag)
-        if done is not None:
-            return done
-        layout = self._layout(self._latest_path())
-        if layout is None:
-            return self.write(combine(self.read(), changes), tag)
-        count = layout["count"]
-        touched = [str(r[0]) for r in changes.select(self._bucket(count)).distinct().collect()]
-        version = self.next_version()
-        stored = self._read_buckets(layout, touched)
-        places = layout["buckets"] | dict.fromkeys(touched, _folder(version, tag))
-        self._write_buckets(combine(stored, changes), self.version_path(version, tag), count, places)
-        return version
-
-    def _version_with(self, tag: str | None) -> int | None:
-        if tag is None:
-            return None
-        return next((v for v, t in self._versions() if t == tag and self._committed(v, t)), None)
+    def __init__(self, spark: SparkSession, root: str, schema: str | StructType, keys: Sequence[str], buckets: int = 1):
+        self.spark, self.root, self.keys, self.buckets = spark, root, list(keys), buckets
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def _files(self) -> DataFrame:
+        partitions = [StructField(name, IntegerType()) for name in _PARTITIONS]
+        return self.spark.read.schema(StructType([*self.schema, *partitions])).parquet(self.root)
+
+    def _newest(self) -> tuple[int, dict[int, int]]:
+        """The number of buckets, and the newest version of each that has rows."""
+        if not path_exists(self.spark, self.root):
+            return self.buckets, {}
+        found = self._files().groupBy("buckets", "bucket").agg(F.max("version")).collect()
+        return (found[0][0] if found else self.buckets), {bucket: version for _, bucket, version in found}
+
+    def _rows(self, versions: dict[int, int]) -> DataFrame:
+        """Rows of the given version of each bucket; no other file is opened."""
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        wanted = F.create_map(*map(F.lit, chain.from_iterable(versions.items())))
+        return self._files().where(F.col("version") == wanted[F.col("bucket")]).drop(*_PARTITIONS)
 
     def _bucket(self, count: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(count)).cast("int").alias("bucket")
-
-    def _write_buckets(self, rows: DataFrame, path: str, count: int, places: dict[str, str]) -> None:
-        layout = {"count": count, "schema": rows.schema.jsonValue(), "buckets": places}
-        fs, jpath = _fs_and_path(self.spark, f"{path}/{_BUCKETS}")
-        out = fs.create(jpath, False)
-        out.write(json.dumps(layout).encode())
-        out.close()
-        (
-            rows.select("*", self._bucket(count))
-            .hint("rebalance", "bucket")
-            .write.mode("append")
-            .partitionBy("bucket")
-            .parquet(path)
-        )
+        return F.pmod(F.xxhash64(*self.keys), F.lit(count)).cast("int")
 
-    def _layout(self, path: str) -> dict | None:
-        """What ``_buckets`` says, or None for a version without buckets."""
-        fs, jpath = _fs_and_path(self.spark, f"{path}/{_BUCKETS}")
-        if not fs.exists(jpath):
-            return None
-        stream = fs.open(jpath)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def _read_buckets(self, layout: dict, only: Sequence[str] | None = None) -> DataFrame:
-        """Rows of the named buckets, or of all; other buckets' files are not opened."""
-        held: dict[str, list[int]] = {}
-        for bucket, folder in layout["buckets"].items():
-            if only is None or bucket in only:
-                held.setdefault(folder, []).append(int(bucket))
-        schema = StructType.fromJson(layout["schema"])
-        if not held:
-            return self.spark.createDataFrame([], schema)
-        rows = (
-            self.spark.read.schema(StructType([*schema, *_PLACE]))
-            .option("basePath", self.root)
-            .parquet(*(f"{self.root}/{folder}" for folder in held))
+    def read(self) -> DataFrame:
+        """All rows as they are now, also if the table changes before they are read."""
+        return self._rows(self._newest()[1])
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the rows that share buckets with ``changes`` by what ``combine`` makes of both.
+
+        ``combine`` gets those stored rows and the changes, and must keep every
+        row's key.  With several buckets ``changes`` is used twice, so persist it
+        if it is costly.
+        """
+        count, newest = self._newest()
+        touched = {0}
+        if count > 1:
+            touched = {r[0] for r in changes.select(self._bucket(count)).distinct().collect()}
+        rows = combine(self._rows({b: v for b, v in newest.items() if b in touched}), changes).select(*self.schema.names)
+        places = {"buckets": F.lit(count), "bucket": self._bucket(count), "version": F.lit(max(newest.values(), default=0) + 1)}
+        rows = rows.withColumns(places)
+        (
+            (rows.hint("rebalance", "bucket") if count > 1 else rows)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*_PARTITIONS)
+            .parquet(self.root)
         )
-        here = [
-            (F.col("version") == folder.removeprefix("version=")) & F.col("bucket").isin(buckets)
-            for folder, buckets in held.items()
-        ]
-        return rows.where(reduce(Column.__or__, here)).select(*(F.col(f"`{name}`") for name in schema.names))

@@ -2,14 +2,14 @@
 
 Running totals
     ``groupBy`` aggregations in update mode; every micro-batch hands the
-    totals that changed to ``foreachBatch``, which merges them into a snapshot
-    table.  Its newest version is the complete result, but only buckets with
+    totals that changed to ``foreachBatch``, which merges them into a keyed
+    table.  It always holds the complete result, but only buckets with
     changed totals are written.  A batch replayed after a failure merges the
     same totals once more.
 
 Hourly counts (``append`` results)
-    Grouped by the event hour with a watermark on that hour, so each hour
-    is emitted once, after the lateness allowance has passed, and its state
+    Grouped by the event hour with a watermark on the event time, so each hour
+    is emitted once, when its end is the lateness allowance ago, and its state
     is dropped then.  At the end of a bounded input the hours still inside
     the allowance sit in the state store; ``open_groups`` reads them from
     the checkpoint so a final result can include them without emitting
@@ -23,13 +23,13 @@ Deduplication
 
 Keyed-table upsert
     Running word counts in update mode; each batch's changed counts are
-    upserted into the keyed snapshot table.
+    upserted into the keyed table.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,6 +67,10 @@ def running_item_quantity(lines: DataFrame) -> DataFrame:
     return orders.item_quantity(parse_order_lines(lines, "value"))
 
 
+#: Parts of the result that a micro-batch can replace on their own.
+BUCKETS = 64
+
+
 def totals_to_snapshots(
     result: DataFrame,
     key: str,
@@ -75,18 +79,15 @@ def totals_to_snapshots(
     available_now: bool = False,
     interval: str = "60 seconds",
 ) -> StreamingQuery:
-    """Keep the complete result of a streaming aggregation by ``key`` as snapshot versions.
+    """Keep the complete result of a streaming aggregation by ``key`` as a keyed table.
 
     A batch replayed after a crash runs in full again, which its state needs,
-    and merges the same totals into a newer version.
+    and merges the same totals once more.
     """
     spark = result.sparkSession
+    table = SnapshotTable(spark, table_root, result.schema, [key], BUCKETS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table = SnapshotTable(spark, table_root, [key])
-        if table.latest_version() is None:
-            table.write(batch)
-            return
         changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             table.merge(changed, lambda stored, new: keyed.newest_totals(stored, new, [key]))
@@ -104,26 +105,33 @@ def totals_to_snapshots(
 # ------------------------------------------------------------ hourly counts
 
 
+def _event_hour() -> Column:
+    """The event hour as a window, which closes an allowance after its end and not after its start."""
+    return F.window("event_time", "1 hour")
+
+
 def hourly_status_counts(status_rows: DataFrame, allowance: str = "4 days") -> DataFrame:
     """Streaming ``(hour, statuses)``, each hour final once the allowance has passed."""
-    return (
-        status_rows.where(F.col("hour").isNotNull())
-        .select("hour")
-        .withWatermark("hour", allowance)
-        .groupBy("hour")
+    counts = (
+        status_rows.where(F.col("event_time").isNotNull())
+        .select("event_time")
+        .withWatermark("event_time", allowance)
+        .groupBy(_event_hour())
         .agg(F.count(F.lit(1)).alias("statuses"))
     )
+    return counts.select(F.col("window.start").alias("hour"), "statuses")
 
 
 def hourly_hashtag_counts(status_rows: DataFrame, allowance: str = "4 days") -> DataFrame:
     """Streaming ``(hour, hashtag, uses)``; late statuses still count in their own hour."""
-    return (
-        status_rows.where(F.col("hour").isNotNull())
-        .select("hour", F.explode(F.filter("hashtags", lambda h: h.isNotNull())).alias("hashtag"))
-        .withWatermark("hour", allowance)
-        .groupBy("hour", "hashtag")
+    counts = (
+        status_rows.where(F.col("event_time").isNotNull())
+        .select("event_time", F.explode(F.filter("hashtags", lambda h: h.isNotNull())).alias("hashtag"))
+        .withWatermark("event_time", allowance)
+        .groupBy(_event_hour(), "hashtag")
         .agg(F.count(F.lit(1)).alias("uses"))
     )
+    return counts.select(F.col("window.start").alias("hour"), "hashtag", "uses")
 
 
 def append_to_parquet(
@@ -144,14 +152,14 @@ def append_to_parquet(
 
 
 def open_groups(spark: SparkSession, checkpoint_path: str) -> DataFrame:
-    """Groups of a streaming aggregation still held in state, as flat columns.
+    """Groups of an hourly count still held in state, as flat columns.
 
-    For a count aggregation this yields the grouping columns and the count
-    of every group not emitted yet.  Meant for the end of a bounded input,
-    when the query has stopped.
+    This yields the hour, any other grouping columns and the count of every
+    group not emitted yet.  Meant for the end of a bounded input, when the
+    query has stopped.
     """
-    state = spark.read.format("statestore").load(checkpoint_path)
-    return state.select("key.*", "value.*")
+    state = spark.read.format("statestore").load(checkpoint_path).select("key.*", "value.*")
+    return state.select(F.col(f"`{state.columns[0]}`.start"), *(F.col(f"`{c}`") for c in state.columns[1:]))
 
 
 # ------------------------------------------------------------ deduplication
@@ -238,7 +246,9 @@ def first_deliveries_to_folder(
 
 
 def read_first_deliveries(spark: SparkSession, output_path: str) -> DataFrame:
-    """``(id, msg_id, value)`` passed on so far by ``first_deliveries_to_folder``."""
+    """``(id, msg_id, value)`` passed on so far by ``first_deliveries_to_folder``; maybe nothing yet."""
+    if not path_exists(spark, output_path):
+        return spark.createDataFrame([], "id bigint, msg_id bigint, value string")
     return spark.read.parquet(output_path).select(
         F.col("id").cast("bigint"), F.col("msg_id").cast("bigint"), F.col("value").cast("string")
     )

@@ -84,7 +84,7 @@ def sample_archive(
 def word_count(
     spark: SparkSession, landing_path: str, table_root: str, checkpoint_path: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Running word count of landing text files, kept as complete snapshots."""
+    """Running word count of landing text files, kept as a complete table."""
     result = agg.running_word_count(text_stream(spark, landing_path))
     return agg.totals_to_snapshots(result, "word", table_root, checkpoint_path, available_now)
 
@@ -92,7 +92,7 @@ def word_count(
 def influential_users(
     spark: SparkSession, landing_path: str, table_root: str, checkpoint_path: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Running retweet totals per author of the live feed, kept as complete snapshots."""
+    """Running retweet totals per author of the live feed, kept as a complete table."""
     result = agg.running_influential_users(_statuses(spark, landing_path, None, "screen_name", "retweet_count"))
     return agg.totals_to_snapshots(result, "screen_name", table_root, checkpoint_path, available_now)
 
@@ -100,14 +100,14 @@ def influential_users(
 def item_quantity(
     spark: SparkSession, landing_path: str, table_root: str, checkpoint_path: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Running total quantity per item of landing order files, kept as complete snapshots."""
+    """Running total quantity per item of landing order files, kept as a complete table."""
     result = agg.running_item_quantity(text_stream(spark, landing_path))
     return agg.totals_to_snapshots(result, "item_id", table_root, checkpoint_path, available_now)
 
 
-def final_snapshot(spark: SparkSession, table_root: str) -> DataFrame:
-    """Latest complete result stored by a snapshot-keeping job."""
-    return SnapshotTable(spark, table_root).read()
+def final_totals(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
+    """Complete result so far of a job that keeps running totals."""
+    return SnapshotTable(spark, table_root, schema, []).read()
 
 
 def statuses_per_hour(
@@ -119,7 +119,7 @@ def statuses_per_hour(
     allowance: str = "4 days",
 ) -> StreamingQuery:
     """Status counts per event hour, each hour appended once its allowance has passed."""
-    result = agg.hourly_status_counts(_statuses(spark, landing_path, None, "hour"), allowance)
+    result = agg.hourly_status_counts(_statuses(spark, landing_path, None, "event_time"), allowance)
     return agg.append_to_parquet(result, output_path, checkpoint_path, available_now)
 
 
@@ -132,7 +132,7 @@ def hashtag_hour_counts(
     allowance: str = "4 days",
 ) -> StreamingQuery:
     """Hashtag uses per event hour, each hour appended once its allowance has passed."""
-    result = agg.hourly_hashtag_counts(_statuses(spark, landing_path, None, "hour", "hashtags"), allowance)
+    result = agg.hourly_hashtag_counts(_statuses(spark, landing_path, None, "event_time", "hashtags"), allowance)
     return agg.append_to_parquet(result, output_path, checkpoint_path, available_now)
 
 

@@ -16,8 +16,18 @@ def _feed(spark, *values):
 
 def test_one_object_per_message(spark):
     status = '{"id":1,"text":"a } b","user":{"screen_name":"x"}}'
-    messages = [status, f' {status} \n', f'{status} {{"x":1}}', f"{status}{status}", f"{status} more }}"]
-    assert [r.msg_id for r in statuses(_feed(spark, *messages)).collect()] == [0, 1]
+    lists = '{"user":{"screen_name":"x"},"entities":{"hashtags":[{"text":"a"} , {"text":"b"}],"urls":[{}]},"x":[[{}],{}]}'
+    messages = [status, f' {status} \n', lists, f'{status} {{"x":1}}', f"{status}{status}", f"{status} more }}"]
+    messages += [f"{status},{status}", f"{lists} , {status}", f"{status}],[{status}", f"{status}],{lists}", f"{status},7,{status}"]
+    assert [r.msg_id for r in statuses(_feed(spark, *messages)).collect()] == [0, 1, 2]
+
+
+def test_names_of_any_type_make_a_status(spark):
+    names = ["42", "true", '{"a":1}', "[]", '""', '"42"', "null"]
+    parsed = parse_feed(_feed(spark, *[f'{{"id":{i},"user":{{"screen_name":{n}}}}}' for i, n in enumerate(names)]))
+    got = parsed.orderBy("msg_id").select(message_kind().alias("kind"), "screen_name").collect()
+    assert [r.kind for r in got] == ["status"] * 6 + ["other"]
+    assert [r.screen_name for r in got] == [None, None, None, None, "", "42", None]
 
 
 def test_notices_are_told_by_their_key(spark):

@@ -64,10 +64,9 @@ def test_keyed_upsert_replaces_and_keeps(spark, scratch):
     assert second[("a", "cf", "count")] == "1"
     assert second[("b", "cf", "count")] == "1"
     assert second[("c", "cf", "count")] == "1"
-    table = SnapshotTable(spark, root)
-    before = sorted(table.read().collect())
+    before = sorted(jobs.read_cells(spark, root).collect())
     jobs.word_count_table_upsert(spark, _lines(spark, "a c"), root)
-    assert sorted(table.read().collect()) == before
+    assert sorted(jobs.read_cells(spark, root).collect()) == before
 
 
 def test_keyed_upsert_rejects_bad_updates(spark, scratch):
@@ -82,27 +81,6 @@ def test_keyed_upsert_rejects_bad_updates(spark, scratch):
         jobs.upsert_into(spark, null_key, root)
 
 
-def test_uncommitted_version_is_invisible(spark, scratch):
-    root = os.path.join(scratch, "table")
-    table = SnapshotTable(spark, root)
-    table.write(spark.createDataFrame([("a",)], "k string"))
-    # A version folder without a commit marker, as a failed write leaves it.
-    broken = table.version_path(table.next_version())
-    spark.createDataFrame([("b",)], "k string").write.parquet(broken)
-    os.remove(os.path.join(broken, "_SUCCESS"))
-    assert [r.k for r in table.read().collect()] == ["a"]
-    assert table.write(spark.createDataFrame([("c",)], "k string")) == 3
-    assert [r.k for r in table.read().collect()] == ["c"]
-
-
-def test_replayed_tag_writes_nothing(spark, scratch):
-    table = SnapshotTable(spark, os.path.join(scratch, "t"))
-    v1 = table.write(spark.createDataFrame([("a",)], "k string"), tag="batch-0")
-    v2 = table.write(spark.createDataFrame([("zzz",)], "k string"), tag="batch-0")
-    assert v1 == v2 == 1
-    assert [r.k for r in table.read().collect()] == ["a"]
-
-
 def test_keyed_diff_and_export(spark):
     cells = spark.createDataFrame(
         [("a", "cf", "count", "007"), ("b", "cf", "count", "1"), ("c", "cf", "count", "n/a"),
@@ -169,58 +147,68 @@ def test_reports_over_the_typed_status_table_equal_reports_over_the_raw_feed(spa
         assert sorted(op(table).collect(), key=str) == sorted(op(raw).collect(), key=str)
 
 
-def _bucket_files(root):
-    """Names of the data files in each bucket folder, by version."""
+SCHEMA = "k string, n long"
+
+
+def _newest(stored, changes):
+    return keyed.newest_totals(stored, changes, ["k"])
+
+
+def _versions(root):
+    """The versions of each bucket folder."""
     found = {}
-    for path in glob.glob(f"{root}/version=*/bucket=*/part-*.parquet"):
-        found.setdefault(os.path.relpath(os.path.dirname(path), root), set()).add(os.path.basename(path))
+    for path in glob.glob(f"{root}/buckets=*/bucket=*/version=*"):
+        found.setdefault(os.path.basename(os.path.dirname(path)), []).append(int(path.rsplit("=", 1)[1]))
     return found
 
 
 def test_merge_writes_only_the_touched_buckets(spark, scratch):
     root = os.path.join(scratch, "t")
-    table = SnapshotTable(spark, root, ["k"], buckets=8)
-    schema = "k string, n long"
-    table.write(spark.createDataFrame([(None, 0), *((f"w{i}", i) for i in range(100))], schema))
-    before = _bucket_files(root)
-    assert len(before) == 8
-
-    def newest(stored, changes):
-        return keyed.newest_totals(stored, changes, ["k"])
-
-    assert table.merge(spark.createDataFrame([("w5", 500)], schema), newest) == 2
-    assert table.merge(spark.createDataFrame([(None, 7), ("new", 1)], schema), newest) == 3
-    after = _bucket_files(root)
-    assert {k: v for k, v in after.items() if k in before} == before
-    assert len([k for k in after if k.startswith("version=00000002/")]) == 1
-    assert len([k for k in after if k.startswith("version=00000003/")]) <= 2
+    table = SnapshotTable(spark, root, SCHEMA, ["k"], buckets=8)
+    table.merge(spark.createDataFrame([(None, 0), *((f"w{i}", i) for i in range(100))], SCHEMA), _newest)
+    assert list(_versions(root).values()) == [[1]] * 8
+    before = table.read()
+    table.merge(spark.createDataFrame([("w5", 500)], SCHEMA), _newest)
+    other = SnapshotTable(spark, root, SCHEMA, ["k"])  # an existing table keeps its number of buckets
+    other.merge(spark.createDataFrame([(None, 7), ("new", 1)], SCHEMA), _newest)
+    written = [v for versions in _versions(root).values() for v in versions]
+    assert written.count(2) == 1 and written.count(3) <= 2
     expected = {None: 7, "new": 1, **{f"w{i}": i for i in range(100)}, "w5": 500}
-    rows = SnapshotTable(spark, root).read().collect()
+    rows = table.read().collect()
     assert {r.k: r.n for r in rows} == expected and len(rows) == len(expected)
-    assert {r.k: r.n for r in table.read(1).collect()}["w5"] == 5
-
-
-def test_merge_into_empty_and_unkeyed_tables(spark, scratch):
-    schema = "k string, n long"
-    one = spark.createDataFrame([("a", 1)], schema)
-    none = spark.createDataFrame([], schema)
-    for name, keys in (("keyed", ["k"]), ("plain", [])):
-        root = os.path.join(scratch, name)
-        SnapshotTable(spark, root, keys).write(none)
-        table = SnapshotTable(spark, root, ["k"])
-        assert table.read().collect() == []
-        for changes in (one, none, one):
-            table.merge(changes, lambda stored, new: keyed.newest_totals(stored, new, ["k"]))
-        assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
-
-
-def test_failed_merge_leaves_the_table_readable(spark, scratch):
-    table = SnapshotTable(spark, os.path.join(scratch, "t"), ["k"])
-    schema = "k string, n long"
-    table.write(spark.createDataFrame([("a", 1)], schema))
-    changes = spark.createDataFrame([("a", 2)], schema)
+    assert {r.k: r.n for r in before.collect()}["w5"] == 5
+
+
+@pytest.mark.parametrize("buckets", [1, 8])
+def test_merge_into_an_empty_table(spark, scratch, buckets):
+    table = SnapshotTable(spark, os.path.join(scratch, "t"), SCHEMA, ["k"], buckets)
+    none, one = spark.createDataFrame([], SCHEMA), spark.createDataFrame([("a", 1)], SCHEMA)
+    assert table.read().collect() == []
+    for changes, size in ((none, 0), (one, 1), (none, 1), (one, 1)):
+        table.merge(changes, _newest)
+        assert [tuple(r) for r in table.read().collect()] == [("a", 1)][:size]
+
+
+@pytest.mark.parametrize("buckets", [1, 8])
+def test_failed_merge_leaves_the_table_readable(spark, scratch, buckets):
+    root = os.path.join(scratch, "t")
+    table = SnapshotTable(spark, root, SCHEMA, ["k"], buckets)
+    table.merge(spark.createDataFrame([(f"w{i}", 1) for i in range(20)], SCHEMA), _newest)
+    before = sorted(table.read().collect())
+    changes = spark.createDataFrame([(f"w{i}", 2) for i in range(20)], SCHEMA)
+    broken = F.when(F.col("k") == "w7", F.raise_error(F.lit("on purpose")).cast("long")).otherwise(F.col("n"))
     with pytest.raises(Exception, match="on purpose"):
-        table.merge(changes, lambda stored, new: new.withColumn("n", F.raise_error(F.lit("on purpose")).cast("long")))
-    assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
-    assert table.merge(changes, lambda stored, new: new) == 3
-    assert [tuple(r) for r in table.read().collect()] == [("a", 2)]
+        table.merge(changes, lambda stored, new: new.withColumn("n", broken))
+    assert {v for versions in _versions(root).values() for v in versions} == {1}
+    assert sorted(table.read().collect()) == before
+    table.merge(changes, lambda stored, new: new)
+    assert {r.n for r in table.read().collect()} == {2}
+
+
+def test_keyed_table_versions_are_complete(spark, scratch):
+    root = os.path.join(scratch, "t")
+    jobs.import_cells(spark, spark.createDataFrame([("z", "cf", "count", "4", None)], keyed.CELL_SCHEMA), root)
+    jobs.word_count_table_upsert(spark, _lines(spark, "a a b"), root)
+    assert _versions(root) == {"bucket=0": [2, 1]} or _versions(root) == {"bucket=0": [1, 2]}
+    stored = spark.read.parquet(f"{root}/buckets=1/bucket=0/version=2").collect()
+    assert sorted((r.row_key, r.value) for r in stored) == [("a", "2"), ("b", "1"), ("z", "4")]

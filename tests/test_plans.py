@@ -34,6 +34,12 @@ def test_order_totals_read_two_columns(spark, sf001):
     assert "ReadSchema: struct<line_id:bigint,line:string>" in plan or "ReadSchema: struct<line:string>" in plan
 
 
+def test_file_statistics_count_words_without_cutting_lines_again(spark, sf001):
+    plan = plan_text(reports.words_per_file(spark, sf001))
+    above = plan[: plan.index("Generate explode")]
+    assert "regexp" not in above.lower() and "rlike" not in above.lower()
+
+
 def test_reports_scan_their_table_once(spark, sf001):
     for name in ("deleted_statuses", "influential_users_distinct", "duplicate_deliveries", "words_per_file"):
         assert plan_text(getattr(reports, name)(spark, sf001)).count("FileScan parquet") == 1, name

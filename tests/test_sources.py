@@ -31,6 +31,6 @@ def test_run_dirs_live_under_the_checkpoint_folder(spark, scratch):
     root = shared_root(spark)
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
-    table = SnapshotTable(spark, os.path.join(scratch, "t"))
-    assert table.latest_version() is None
+    table = SnapshotTable(spark, os.path.join(scratch, "t"), "k string", ["k"])
+    assert table.read().collect() == []
     assert not path_exists(spark, os.path.join(scratch, "t"))

@@ -135,7 +135,7 @@ def test_running_word_count_and_upsert_match_batch(spark, scratch):
     sjobs.word_count(spark, landing, table_root, ck, available_now=True).awaitTermination()
     spark.createDataFrame([("b c",)], "value string").write.mode("append").text(landing)
     sjobs.word_count(spark, landing, table_root, ck, available_now=True).awaitTermination()
-    got = {r.word: r["count"] for r in sjobs.final_snapshot(spark, table_root).collect()}
+    got = {r.word: r["count"] for r in sjobs.final_totals(spark, table_root, "word string, count bigint").collect()}
     assert got == {"a": 2, "b": 2, "c": 1}
 
     keyed_root, ck2 = os.path.join(scratch, "keyed"), os.path.join(scratch, "ck2")
@@ -143,9 +143,9 @@ def test_running_word_count_and_upsert_match_batch(spark, scratch):
         [("a", "cf", "count", "9", None), ("z", "cf", "count", "4", None)],
         "row_key string, family string, qualifier string, value string, written_at timestamp",
     )
-    jobs.import_cells(spark, seed, keyed_root)
+    jobs.import_cells(spark, seed, keyed_root, buckets=8)
     sjobs.word_count_upsert(spark, landing, keyed_root, ck2, available_now=True).awaitTermination()
-    cells = {r.row_key: r.value for r in sjobs.final_snapshot(spark, keyed_root).collect()}
+    cells = {r.row_key: r.value for r in jobs.read_cells(spark, keyed_root).collect()}
     assert cells == {"a": "2", "b": "2", "c": "1", "z": "4"}
 
 
@@ -163,6 +163,31 @@ def test_late_status_is_counted_in_its_own_hour(spark, scratch):
     assert final == {(dt.datetime(2024, 1, 1, 5), "t"): 2, (dt.datetime(2024, 1, 2, 7), "t"): 1}
 
 
+def test_a_status_just_within_the_allowance_still_counts(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
+    status = '{"id":%d,"created_at":"%s","user":{"screen_name":"a"},"entities":{"hashtags":[{"text":"t"}]}}'
+    # 3 days, 23 hours and 41 minutes before the newest status
+    for i, created in enumerate(["Fri Jan 05 05:31:00 +0000 2024", "Fri Jan 05 05:32:00 +0000 2024", "Mon Jan 01 05:50:00 +0000 2024"]):
+        land(spark, feed_rows([status % (i, created)], start_id=i), landing)
+        sjobs.statuses_per_hour(spark, landing, out, ck, available_now=True).awaitTermination()
+        sjobs.hashtag_hour_counts(spark, landing, f"{out}2", f"{ck}2", available_now=True).awaitTermination()
+    final = {r.hour: r.statuses for r in sjobs.final_hourly(spark, out, ck).collect()}
+    assert final == {dt.datetime(2024, 1, 1, 5): 1, dt.datetime(2024, 1, 5, 5): 2}
+    tagged = {r.hour: r.uses for r in sjobs.final_hourly(spark, f"{out}2", f"{ck}2").collect()}
+    assert tagged == final
+
+
+def test_feed_without_statuses_gives_empty_results(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
+    land(spark, feed_rows(['{"limit":{"track":1}}', "junk"]), landing)
+    sjobs.dedup_statuses(spark, landing, f"{out}1", f"{ck}1", available_now=True).awaitTermination()
+    assert sjobs.final_first_deliveries(spark, f"{out}1").collect() == []
+    sjobs.influential_users(spark, landing, f"{out}2", f"{ck}2", available_now=True).awaitTermination()
+    assert sjobs.final_totals(spark, f"{out}2", "screen_name string, retweets bigint").collect() == []
+    sjobs.statuses_per_hour(spark, landing, f"{out}3", f"{ck}3", available_now=True).awaitTermination()
+    assert sjobs.final_hourly(spark, f"{out}3", f"{ck}3").collect() == []
+
+
 def test_backlog_is_split_into_bounded_micro_batches(spark, scratch):
     landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "archive", "ck"))
     rows = feed_rows(MESSAGES)
@@ -204,7 +229,7 @@ def test_word_counts_survive_a_crash_before_the_commit(spark, scratch):
             spark.createDataFrame([(text,)], "value string").write.mode("append").text(landing)
     sjobs.word_count(spark, landing, table, ck, available_now=True).awaitTermination()
     sjobs.word_count(spark, landing, table, ck, available_now=True).awaitTermination()
-    assert {r.word: r["count"] for r in sjobs.final_snapshot(spark, table).collect()} == {"a": 2, "b": 2, "c": 1}
+    assert {r.word: r["count"] for r in sjobs.final_totals(spark, table, "word string, count bigint").collect()} == {"a": 2, "b": 2, "c": 1}
 
 
 def test_new_checkpoint_over_existing_deliveries_loses_nothing(spark, scratch):
