@@ -124,6 +124,16 @@ def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("file_name", "word", "count", "files", "score", "rank")
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """``(word, file_name, count, lines)``: where each word occurs, with the numbers of its lines in order."""
+    per_line = tokenize(lines, "value", keep=["file_name", "line_no"]).groupBy("word", "file_name", "line_no").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_line.groupBy("word", "file_name").agg(
+        F.sum("n").alias("count"), F.array_sort(F.collect_list("line_no")).alias("lines")
+    )
+
+
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
     """One row: exact token total and a HyperLogLog++ estimate of distinct words."""
     return tokenize(lines).agg(

@@ -15,15 +15,16 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.numbers import decimal_or_null
 from feedmill.functions.times import slot_start, utc_parts
 from feedmill.operators import feed_stats, keyed, orders, words
 from feedmill.plans.workspace import RunFolder
 from feedmill.sources.feed import parse_feed, statuses
 from feedmill.sources.files import delimited_scan, read_tsv, text_scan, tsv_sink
-from feedmill.sources.orders import ORDER_FIELDS, parse_order_lines
+from feedmill.sources.orders import ORDER_FIELDS, parse_order_lines, without_carriage_return
 from feedmill.sources.snapshots import SnapshotTable, path_exists
 
 ARCHIVE_PARTITIONS = ["year", "month", "day", "hour"]
@@ -208,6 +209,80 @@ def word_count_table_upsert(spark: SparkSession, lines: DataFrame, table_root: s
     return upsert_into(spark, cells, table_root).select(*keyed.CELL_KEYS, "value")
 
 
+# ------------------------------------------------------------ word index
+
+
+def _index_part(word: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(parts)).cast("int")
+
+
+def write_word_index(spark: SparkSession, lines: DataFrame, output_path: str, parts: int = 64) -> DataFrame:
+    """Write an index of ``(file_name, line_no, value)`` lines by word, and return it read back.
+
+    Words lie in ``parts`` folders by their hash and are sorted within, so a lookup
+    opens one folder and reads only the blocks around its word.
+    """
+    (
+        words.word_index(lines)
+        .withColumn("part", _index_part(F.col("word"), parts))
+        .repartition("part")
+        .sortWithinPartitions("part", "word")
+        .write.partitionBy("part")
+        .parquet(output_path)
+    )
+    return spark.read.schema(f"{_INDEX_SCHEMA}, part int").parquet(output_path).drop("part")
+
+
+_INDEX_SCHEMA = "word string, file_name string, count bigint, lines array<int>"
+
+
+def look_up_word(spark: SparkSession, index_path: str, word: str, parts: int = 64) -> DataFrame:
+    """``(file_name, count, lines)`` of one word, from an index written with as many ``parts``."""
+    index = spark.read.schema(f"{_INDEX_SCHEMA}, part int").parquet(index_path)
+    place = F.col("part") == _index_part(F.lit(word), parts)
+    return index.where(place & (F.col("word") == word)).select("file_name", "count", "lines")
+
+
+# ------------------------------------------------------------ order table
+
+ORDER_TABLE_SCHEMA = (
+    "file_name string, line_no int, customer_id string, item_id string, quantity double, price_per_item double"
+)
+UNUSABLE_SCHEMA = "file_name string, line_no int, line string"
+_LINE_KEYS = ["file_name", "line_no"]
+
+
+def load_order_table(spark: SparkSession, lines: DataFrame, output_path: str) -> DataFrame:
+    """Add landed order lines to a typed table and return the whole table.
+
+    ``lines`` has ``line_id``, ``file_name``, ``line_no`` and ``line``.  Of a line that was
+    sent several times the greatest ``line_id`` counts, and a later load replaces what
+    earlier ones had in the same place, so loading a file again doubles nothing.
+    Usable lines go to ``orders`` under ``output_path`` and others unchanged to
+    ``unusable``; empty lines are dropped.
+    """
+    newest = lines.groupBy(*_LINE_KEYS).agg(F.max_by("line", "line_id").alias("line"))
+    clean = without_carriage_return(F.col("line"))
+    fields = F.split(clean, ",", -1)
+    quantity, price = decimal_or_null(F.get(fields, 2)), decimal_or_null(F.get(fields, 3))
+    filled = (F.get(fields, 0) != "") & (F.get(fields, 1) != "") & quantity.isNotNull() & price.isNotNull()
+    usable = F.coalesce((F.size(fields) == 4) & filled, F.lit(False))
+    typed = [F.get(fields, 0).alias("customer_id"), F.get(fields, 1).alias("item_id"), quantity.alias("quantity"), price.alias("price_per_item")]
+    loaded = RunFolder(spark, "order_lines").store(newest.select(*_LINE_KEYS, "line", usable.alias("usable"), (clean == "").alias("empty"), *typed))
+    for name, schema, mine in (
+        ("orders", ORDER_TABLE_SCHEMA, F.col("usable")),
+        ("unusable", UNUSABLE_SCHEMA, ~F.col("usable") & ~F.col("empty")),
+    ):
+        table = SnapshotTable(spark, f"{output_path}/{name}", schema, _LINE_KEYS, buckets=16)
+        table.merge(
+            loaded,
+            lambda stored, new, mine=mine: stored.join(new, _LINE_KEYS, "left_anti").unionByName(
+                new.where(mine).select(*stored.columns)
+            ),
+        )
+    return SnapshotTable(spark, f"{output_path}/orders", ORDER_TABLE_SCHEMA, _LINE_KEYS).read()
+
+
 # ------------------------------------------------------------ time slots
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import utc_day
-from feedmill.operators import feed_stats, graph, orders, words
+from feedmill.operators import contacts, feed_stats, graph, orders, threads, words
 from feedmill.operators import entities as ent
 from feedmill.operators.ranking import top_k_with_ties
 from feedmill.plans.jobs import write_status_table
@@ -348,3 +348,23 @@ def reply_threads(spark: SparkSession, table_dir: str) -> DataFrame:
 def hashtag_communities(spark: SparkSession, table_dir: str) -> DataFrame:
     """Hashtag topics from co-occurrence; needs a reliable checkpoint folder on the session."""
     return graph.hashtag_communities(feed_statuses(spark, table_dir, "hashtags"))
+
+
+def mention_triangles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How tightly each user's contacts know one another."""
+    return contacts.mention_triangles(feed_statuses(spark, table_dir, "screen_name", "mentions"))
+
+
+def mention_cores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How deep each user sits in the dense centre of the mention graph."""
+    return contacts.mention_cores(feed_statuses(spark, table_dir, "screen_name", "mentions"))
+
+
+def reply_depth(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Size, depth and branching of every conversation of replies."""
+    return threads.reply_depth(feed_statuses(spark, table_dir, "id", "in_reply_to_status_id"))
+
+
+def item_sets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Sets of three or more items that the same customers order."""
+    return orders.item_sets(order_lines(spark, table_dir))

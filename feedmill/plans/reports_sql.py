@@ -464,6 +464,40 @@ FROM rows LEFT JOIN named ON rows.id = named.id
 GROUP BY ALL HAVING count(DISTINCT rows.id) >= 2
 """
 
+_CONTACTS = _MESSAGES + """
+, c AS MATERIALIZED (
+    SELECT DISTINCT unnest([screen_name, mention]) AS u, unnest([mention, screen_name]) AS v
+    FROM (SELECT screen_name, unnest(mentions) AS mention FROM st) WHERE mention <> screen_name
+)
+"""
+
+MENTION_TRIANGLES_SQL = _CONTACTS + """
+, d AS (SELECT u, count(*)::BIGINT AS contacts FROM c GROUP BY u
+), t AS (
+    SELECT x.u, count(*)::BIGINT AS n
+    FROM c x JOIN c y ON x.u = y.u AND x.v < y.v JOIN c z ON z.u = x.v AND z.v = y.v
+    GROUP BY x.u
+)
+SELECT d.u AS screen_name, contacts, coalesce(n, 0)::BIGINT AS triangles,
+       CASE WHEN contacts > 1 THEN coalesce(n, 0) / (contacts * (contacts - 1) / 2) END AS clustering
+FROM d LEFT JOIN t ON d.u = t.u
+"""
+
+REPLY_DEPTH_SQL = _MESSAGES.replace("WITH raw", "WITH RECURSIVE raw", 1) + """
+, parents AS MATERIALIZED (
+    SELECT id, CASE WHEN json_type(j, '$.in_reply_to_status_id') IN ('BIGINT', 'UBIGINT')
+                    THEN TRY_CAST(json_extract_string(j, '$.in_reply_to_status_id') AS BIGINT) END AS parent
+    FROM st WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_id DESC) = 1
+), replies AS MATERIALIZED (SELECT id, parent FROM parents WHERE parent <> id
+), below AS (
+    SELECT parent AS root, id, parent, 1 AS steps FROM replies WHERE parent NOT IN (SELECT id FROM replies)
+    UNION ALL
+    SELECT b.root, r.id, r.parent, b.steps + 1 FROM below b JOIN replies r ON r.parent = b.id
+), widths AS (SELECT root, parent, count(*) AS n, max(steps) AS steps FROM below GROUP BY root, parent)
+SELECT root, sum(n)::BIGINT AS replies, max(steps)::INTEGER AS depth, max(n)::BIGINT AS widest FROM widths GROUP BY root
+"""
+
 ORACLES: dict[str, str] = {
     "word_count_files": WORD_COUNT_SQL,
     "merge_partial_counts": MERGE_PARTIAL_COUNTS_SQL,
@@ -512,4 +546,6 @@ ORACLES: dict[str, str] = {
     "mention_reach_two_hops": MENTION_REACH_TWO_HOPS_SQL,
     "file_keywords": FILE_KEYWORDS_SQL,
     "reply_threads": REPLY_THREADS_SQL,
+    "mention_triangles": MENTION_TRIANGLES_SQL,
+    "reply_depth": REPLY_DEPTH_SQL,
 }

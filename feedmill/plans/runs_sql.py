@@ -104,6 +104,42 @@ FROM st WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC NULLS LAST, tracked DESC, msg_id DESC NULLS LAST) = 1
 """
 
+DELETED_VERSION_SQL = _MESSAGES.replace("SELECT msg_id, received_at, value", "SELECT tracked, msg_id, received_at, value").replace(
+    "FROM status_feed", f"FROM {_BOTH_FEEDS}"
+) + """
+, gone AS (
+    SELECT TRY_CAST(json_extract_string(j, '$.delete.status.id') AS BIGINT) AS id, min(received_at) AS deleted_at
+    FROM msgs WHERE is_object AND json_type(j, '$.delete.status.id') IN ('BIGINT', 'UBIGINT')
+    GROUP BY ALL HAVING id IS NOT NULL
+), version AS (
+    SELECT st.* FROM st JOIN gone USING (id) WHERE received_at <= deleted_at
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, tracked DESC, msg_id DESC) = 1
+)
+SELECT gone.id, deleted_at, CASE tracked WHEN 1 THEN 'tracked_feed' WHEN 0 THEN 'status_feed' END AS feed,
+       msg_id, received_at, value,
+       (SELECT count(*) FROM st WHERE st.id = gone.id AND st.received_at > deleted_at)::BIGINT AS later
+FROM gone LEFT JOIN version ON gone.id = version.id
+"""
+
+ORDER_TABLE_LOAD_SQL = r"""
+WITH newest AS (
+    SELECT file_name, line_no, string_split(regexp_replace(line, '\r$', ''), ',') AS f
+    FROM order_files QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY line_id DESC) = 1
+)
+SELECT file_name, line_no, f[1] AS customer_id, f[2] AS item_id,
+       CAST(trim(f[3], ' ') AS DOUBLE) AS quantity, CAST(trim(f[4], ' ') AS DOUBLE) AS price_per_item
+FROM newest
+WHERE len(f) = 4 AND f[1] <> '' AND f[2] <> ''
+  AND regexp_full_match(trim(f[3], ' '), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+  AND regexp_full_match(trim(f[4], ' '), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+"""
+
+WORD_INDEX_SQL = rf"""
+SELECT word, file_name, count(*)::BIGINT AS count, list_sort(list(DISTINCT line_no)) AS lines
+FROM (SELECT file_name, line_no, unnest(regexp_extract_all(value, {_TOKENS})) AS word FROM text_lines)
+GROUP BY word, file_name
+"""
+
 ORACLES: dict[str, str] = {
     "word_count_table_upsert": WORD_COUNT_TABLE_UPSERT_SQL,
     "keyed_table_diff": KEYED_TABLE_DIFF_SQL,
@@ -115,4 +151,7 @@ ORACLES: dict[str, str] = {
     "archive_hourly_counts": ARCHIVE_HOURLY_COUNTS_SQL,
     "archive_range_read": ARCHIVE_RANGE_READ_SQL,
     "word_count_files": WORD_COUNT_SQL,
+    "deleted_version": DELETED_VERSION_SQL,
+    "order_table_load": ORDER_TABLE_LOAD_SQL,
+    "word_index": WORD_INDEX_SQL,
 }

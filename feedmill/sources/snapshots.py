@@ -6,7 +6,8 @@ A table is a Parquet folder that Spark partitions by bucket and version::
 
 A row's bucket follows from its key.  A change is written as a new version of the
 buckets that it falls into, next to the versions that hold their rows so far, and
-readers take the newest version of each bucket.  Spark moves a partition into the
+readers take the newest version of each bucket.  Each version also has a row that
+isn't present, so that a bucket which lost its last row has a newest version too.  Spark moves a partition into the
 table only when all of a job's files are written, so a failed write leaves the table
 as it was.  With one bucket, the default, each version is the complete table and
 appears at once.  More buckets save a stream from writing everything anew for a few
@@ -24,9 +25,10 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 _PARTITIONS = ["buckets", "bucket", "version"]
+_PRESENT = "present"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -39,7 +41,7 @@ class SnapshotTable:
     """Rows of ``schema`` under ``root``, found by ``keys``.
 
     ``buckets`` counts only for a new table; an existing one keeps its number.
-    Rows can't have columns named ``buckets``, ``bucket`` or ``version``.
+    Rows can't have columns named ``buckets``, ``bucket``, ``version`` or ``present``.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str | StructType, keys: Sequence[str], buckets: int = 1):
@@ -47,11 +49,11 @@ class SnapshotTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def _files(self) -> DataFrame:
-        partitions = [StructField(name, IntegerType()) for name in _PARTITIONS]
-        return self.spark.read.schema(StructType([*self.schema, *partitions])).parquet(self.root)
+        added = [StructField(_PRESENT, BooleanType()), *(StructField(name, IntegerType()) for name in _PARTITIONS)]
+        return self.spark.read.schema(StructType([*self.schema, *added])).parquet(self.root)
 
     def _newest(self) -> tuple[int, dict[int, int]]:
-        """The number of buckets, and the newest version of each that has rows."""
+        """The number of buckets, and the newest version of each that was written."""
         if not path_exists(self.spark, self.root):
             return self.buckets, {}
         found = self._files().groupBy("buckets", "bucket").agg(F.max("version")).collect()
@@ -62,7 +64,8 @@ class SnapshotTable:
         if not versions:
             return self.spark.createDataFrame([], self.schema)
         wanted = F.create_map(*map(F.lit, chain.from_iterable(versions.items())))
-        return self._files().where(F.col("version") == wanted[F.col("bucket")]).drop(*_PARTITIONS)
+        newest = self._files().where((F.col("version") == wanted[F.col("bucket")]) & F.col(_PRESENT))
+        return newest.select(*self.schema.names)
 
     def _bucket(self, count: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(count)).cast("int")
@@ -83,8 +86,11 @@ class SnapshotTable:
         if count > 1:
             touched = {r[0] for r in changes.select(self._bucket(count)).distinct().collect()}
         rows = combine(self._rows({b: v for b, v in newest.items() if b in touched}), changes).select(*self.schema.names)
-        places = {"buckets": F.lit(count), "bucket": self._bucket(count), "version": F.lit(max(newest.values(), default=0) + 1)}
-        rows = rows.withColumns(places)
+        marks = self.spark.createDataFrame([(b,) for b in sorted(touched)], "bucket int").coalesce(1)
+        rows = rows.withColumns({_PRESENT: F.lit(True), "bucket": self._bucket(count)}).unionByName(
+            marks.withColumn(_PRESENT, F.lit(False)), allowMissingColumns=True
+        )
+        rows = rows.withColumns({"buckets": F.lit(count), "version": F.lit(max(newest.values(), default=0) + 1)})
         (
             (rows.hint("rebalance", "bucket") if count > 1 else rows)
             .write.mode("overwrite")

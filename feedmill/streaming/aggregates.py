@@ -68,7 +68,7 @@ def running_item_quantity(lines: DataFrame) -> DataFrame:
 
 
 #: Parts of the result that a micro-batch can replace on their own.
-BUCKETS = 64
+BUCKETS = 16
 
 
 def totals_to_snapshots(

@@ -210,5 +210,5 @@ def test_keyed_table_versions_are_complete(spark, scratch):
     jobs.import_cells(spark, spark.createDataFrame([("z", "cf", "count", "4", None)], keyed.CELL_SCHEMA), root)
     jobs.word_count_table_upsert(spark, _lines(spark, "a a b"), root)
     assert _versions(root) == {"bucket=0": [2, 1]} or _versions(root) == {"bucket=0": [1, 2]}
-    stored = spark.read.parquet(f"{root}/buckets=1/bucket=0/version=2").collect()
+    stored = spark.read.parquet(f"{root}/buckets=1/bucket=0/version=2").where("present").collect()
     assert sorted((r.row_key, r.value) for r in stored) == [("a", "2"), ("b", "1"), ("z", "4")]
