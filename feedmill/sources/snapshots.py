@@ -31,10 +31,21 @@ _PARTITIONS = ["buckets", "bucket", "version"]
 _PRESENT = "present"
 
 
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
+    fs, jpath = _file_system(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that another job will write to, unless it exists."""
+    fs, jpath = _file_system(spark, path)
+    fs.mkdirs(jpath)
 
 
 class SnapshotTable:

@@ -14,12 +14,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.plans.jobs import read_archive
-from feedmill.sources.snapshots import SnapshotTable
+from feedmill.sources.snapshots import SnapshotTable, make_folder
 from feedmill.streaming import aggregates as agg
-from feedmill.streaming import archive
+from feedmill.streaming import archive, lifetimes
 from feedmill.streaming.sources import feed_stream, text_stream
 
 
@@ -167,6 +168,29 @@ def final_first_deliveries(spark: SparkSession, output_path: str) -> DataFrame:
     return agg.read_first_deliveries(spark, output_path)
 
 
+def deletion_delay(
+    spark: SparkSession, landing_path: str, table_root: str, checkpoint_path: str, available_now: bool = False
+) -> StreamingQuery:
+    """Find out how long deleted statuses lived, while statuses and notices arrive."""
+    feeds = [feed_stream(spark, landing_path) for _ in range(2)]
+    return lifetimes.lifetimes_to_table(lifetimes.status_and_notice_pairs(*feeds), table_root, checkpoint_path, available_now)
+
+
+def author_sessions(
+    spark: SparkSession, deliveries_path: str, output_path: str, checkpoint_path: str, available_now: bool = False
+) -> StreamingQuery:
+    """Sessions of each author among the statuses that ``dedup_statuses`` has passed on to ``deliveries_path``."""
+    make_folder(spark, deliveries_path)
+    passed_on = spark.readStream.schema("id bigint, msg_id bigint, value string, batch string").parquet(deliveries_path)
+    rows = archive.status_filter(passed_on.where(F.col("id").isNotNull()).select("value"), ["screen_name", "event_time"])
+    return agg.append_to_parquet(lifetimes.author_sessions(rows), output_path, checkpoint_path, available_now)
+
+
+def final_sessions(spark: SparkSession, output_path: str, checkpoint_path: str) -> DataFrame:
+    """Sessions already closed plus those still open, for a stopped job at end of input."""
+    return spark.read.parquet(output_path).unionByName(lifetimes.open_sessions(spark, checkpoint_path))
+
+
 def word_count_upsert(
     spark: SparkSession, landing_path: str, table_root: str, checkpoint_path: str, available_now: bool = False
 ) -> StreamingQuery:
