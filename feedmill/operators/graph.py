@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.components import NotConverged, component_roots, connected_components
 from feedmill.operators.feed_stats import hashtag_pairs
+from feedmill.operators.ranking import top_k_with_ties
 from feedmill.plans.workspace import RunFolder, shared_root
 
 
@@ -99,9 +100,31 @@ def mention_reach_two_hops(statuses: DataFrame) -> DataFrame:
     distinct edge list with itself on ``b``; they are reduced to distinct
     ``(a, c)`` pairs with a map-side-combined aggregation before counting.
     """
+    return _two_hop_counts(_authors_and_pairs(statuses))
+
+
+def mention_reach_two_hops_top_k(statuses: DataFrame, k: int = 100, margin: float = 0.1) -> DataFrame:
+    """``(screen_name, direct, two_hop, rank)`` of the ``k`` authors with the widest reach, ties kept.
+
+    Sketches estimate everyone's reach first, which costs no more for hubs.  Only
+    authors within ``margin`` of the k-th estimate are then counted exactly.  An
+    estimate is off by 0.7% on average, so it would take an error of some seven times
+    that on both sides to miss one.
+    """
     base = _authors_and_pairs(statuses)
+    estimates = _checkpointed(_two_hop_estimates(base, 14))
+    last = estimates.orderBy(F.desc("two_hop")).limit(k).agg(F.min("two_hop")).scalar()
+    near = estimates.where(F.col("two_hop") >= last * (1 - margin)).select(F.col("screen_name").alias("wanted"))
+    return top_k_with_ties(_two_hop_counts(base, near), "two_hop", k)
+
+
+def _two_hop_counts(base: DataFrame, authors: DataFrame | None = None) -> DataFrame:
+    """Exact reach of all authors of ``base``, or of those whose names ``authors`` has as ``wanted``."""
+    every = base.where(F.col("dst").isNotNull())
+    if authors is not None:
+        base = base.join(authors, F.col("src").eqNullSafe(F.col("wanted")), "left_semi")
     edges = base.where(F.col("dst").isNotNull())
-    second = edges.select(F.col("src").alias("mid"), F.col("dst").alias("far"))
+    second = every.select(F.col("src").alias("mid"), F.col("dst").alias("far"))
     two = (
         edges.join(second, edges["dst"] == second["mid"])
         .where(F.col("far") != F.col("src"))
@@ -127,7 +150,10 @@ def approx_mention_reach_two_hops(statuses: DataFrame, lg_config_k: int = 14) ->
     mentioners as one small sketch, not as all of its edges.  The author
     itself is taken out when a two-step cycle leads back to it.
     """
-    base = _authors_and_pairs(statuses)
+    return _two_hop_estimates(_authors_and_pairs(statuses), lg_config_k)
+
+
+def _two_hop_estimates(base: DataFrame, lg_config_k: int) -> DataFrame:
     edges = base.where(F.col("dst").isNotNull())
     own = edges.groupBy("src").agg(F.hll_sketch_agg("dst", lg_config_k).alias("sk"))
     via = (

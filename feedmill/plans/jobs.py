@@ -144,8 +144,14 @@ def merge_status_feeds(spark: SparkSession, feeds: Sequence[tuple[str, DataFrame
         ],
     )
     parsed = parse_feed(messages, columns=["id", *MERGED_COLUMNS])
+    rejected = F.coalesce(~F.col("is_object") | (F.col("is_status") & F.col("id").isNull()), F.lit(True))
+    usable = F.col("is_status") & F.col("id").isNotNull()
+    # parsed once for both tables; only rejected messages keep their text
+    rows = RunFolder(spark, "merged_feeds").store(
+        parsed.where(usable | rejected).withColumn("value", F.when(rejected, F.col("value"))).withColumn("rejected", rejected)
+    )
     (
-        parsed.where(F.col("is_status") & F.col("id").isNotNull())
+        rows.where(~F.col("rejected"))
         .groupBy("id")
         .agg(
             F.max_by(F.struct(*MERGED_COLUMNS), F.struct("received_at", "priority", "msg_id")).alias("newest"),
@@ -156,13 +162,7 @@ def merge_status_feeds(spark: SparkSession, feeds: Sequence[tuple[str, DataFrame
         .withColumnRenamed("event_time", "created_at")
         .write.parquet(f"{output_path}/statuses")
     )
-    unusable = ~F.col("is_object") | (F.col("is_status") & F.col("id").isNull())
-    (
-        parse_feed(messages, columns=["id"])
-        .where(F.coalesce(unusable, F.lit(True)))
-        .select("feed", "msg_id", "value")
-        .write.parquet(f"{output_path}/rejected")
-    )
+    rows.where("rejected").select("feed", "msg_id", "value").write.parquet(f"{output_path}/rejected")
     return spark.read.parquet(f"{output_path}/statuses")
 
 
@@ -340,14 +340,11 @@ def archive_layout(status_rows: DataFrame) -> DataFrame:
     A status whose creation time is unreadable gets null in all four,
     which Spark files under its default (null) partition.
     """
-    parts = utc_parts("event_time")
-    return status_rows.select(
-        "value",
-        F.lpad(parts["year"].cast("string"), 4, "0").alias("year"),
-        F.lpad(parts["month"].cast("string"), 2, "0").alias("month"),
-        F.lpad(parts["day"].cast("string"), 2, "0").alias("day"),
-        F.lpad(parts["hour"].cast("string"), 2, "0").alias("hour"),
-    )
+    return status_rows.select("value", *_folder_values(utc_parts("event_time")))
+
+
+def _folder_values(parts: dict[str, Column]) -> list[Column]:
+    return [F.lpad(parts[c].cast("string"), 4 if c == "year" else 2, "0").alias(c) for c in ARCHIVE_PARTITIONS]
 
 
 def write_archive(
@@ -409,18 +406,41 @@ def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     per load, so the hour is taken from each file's path as integers; the
     unreadable-time folder reads back as nulls.  Filters on these columns
     leave out files before any is opened.  An archive that nothing was
-    written to is empty.
+    written to is empty.  Empty lines, which mark purged hours, are skipped.
     """
     if not path_exists(spark, archive_path):
         return spark.createDataFrame([], "value string, year int, month int, day int, hour int")
     lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(archive_path)
     file = F.col("_metadata.file_path")
-    return lines.select(
+    return lines.where(F.col("value") != "").select(
         "value",
         *[F.regexp_extract(file, f"^.*/{c}=([0-9]+)/", 1).try_cast("int").alias(c) for c in ARCHIVE_PARTITIONS],
     )
 
 
+def purge_archive(spark: SparkSession, archive_path: str, deleted: DataFrame, work_path: str) -> DataFrame:
+    """Remove the archived statuses whose ``id`` is in ``deleted``, and return what is left.
+
+    Only hours with such a status are written anew.  Their remaining messages are
+    first copied to ``work_path`` and then replace the hours, so nothing is lost if
+    that fails midway: the same call again, with the same ``work_path``, completes
+    it.  Each new hour also gets an empty line, so that one without any message left
+    is replaced too.  Stop streams that add to the archive meanwhile.
+    """
+    if not path_exists(spark, f"{work_path}/_SUCCESS"):
+        archived = statuses(read_archive(spark, archive_path), columns=["id"])
+        gone = deleted.select("id").distinct()
+        hours = archived.join(gone, "id", "left_semi").select(*ARCHIVE_PARTITIONS).distinct().collect()
+        place = F.concat_ws("/", *ARCHIVE_PARTITIONS)
+        touched = archived.where(place.isin(["/".join(str(x) for x in h if x is not None) for h in hours]))
+        marks = spark.createDataFrame([("", *h) for h in hours], "value string, year int, month int, day int, hour int")
+        left = touched.join(gone, "id", "left_anti").select("value", *ARCHIVE_PARTITIONS)
+        left.unionByName(marks).write.mode("overwrite").parquet(work_path)
+    copied = spark.read.schema("value string, year int, month int, day int, hour int").parquet(work_path)
+    write_archive(copied.select("value", *_folder_values({c: F.col(c) for c in ARCHIVE_PARTITIONS})), archive_path, 10000)
+    return read_archive(spark, archive_path)
+
+
 def archive_influential_users(spark: SparkSession, archive_path: str, output_path: str) -> DataFrame:
     """``(screen_name, statuses, retweets)`` per author of the archived statuses.
 

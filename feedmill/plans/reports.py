@@ -319,7 +319,7 @@ def mention_reach_two_hops(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def mention_reach_two_hops_top_k(spark: SparkSession, table_dir: str) -> DataFrame:
     """The 100 authors who reach the most distinct users within two mention hops."""
-    return top_k_with_ties(mention_reach_two_hops(spark, table_dir), "two_hop", 100)
+    return graph.mention_reach_two_hops_top_k(feed_statuses(spark, table_dir, "screen_name", "mentions"), 100)
 
 
 def approx_mention_reach_two_hops(spark: SparkSession, table_dir: str) -> DataFrame:

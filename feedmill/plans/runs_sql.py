@@ -104,6 +104,14 @@ FROM st WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC NULLS LAST, tracked DESC, msg_id DESC NULLS LAST) = 1
 """
 
+ARCHIVE_PURGE_DELETED_SQL = _ARCHIVE.replace("SELECT value,", "SELECT value, id,", 1) + """
+SELECT value, year, month, day, hour FROM arch
+WHERE id IS NULL OR id NOT IN (
+    SELECT TRY_CAST(json_extract_string(j, '$.delete.status.id') AS BIGINT) FROM msgs
+    WHERE is_object AND json_type(j, '$.delete.status.id') IN ('BIGINT', 'UBIGINT')
+)
+"""
+
 DELETED_VERSION_SQL = _MESSAGES.replace("SELECT msg_id, received_at, value", "SELECT tracked, msg_id, received_at, value").replace(
     "FROM status_feed", f"FROM {_BOTH_FEEDS}"
 ) + """
@@ -151,6 +159,7 @@ ORACLES: dict[str, str] = {
     "archive_hourly_counts": ARCHIVE_HOURLY_COUNTS_SQL,
     "archive_range_read": ARCHIVE_RANGE_READ_SQL,
     "word_count_files": WORD_COUNT_SQL,
+    "archive_purge_deleted": ARCHIVE_PURGE_DELETED_SQL,
     "deleted_version": DELETED_VERSION_SQL,
     "order_table_load": ORDER_TABLE_LOAD_SQL,
     "word_index": WORD_INDEX_SQL,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from feedmill.operators import graph
+from feedmill.operators.ranking import top_k_with_ties
 from feedmill.plans import reports
 
 
@@ -148,3 +149,11 @@ def test_sketched_two_hop_reach_within_two_percent(spark, sf001):
     assert set(exact) == set(approx)
     for name, n in exact.items():
         assert abs(approx[name] - n) <= max(1, 0.02 * n)
+
+
+def test_widest_reach_equals_ranking_everyone(spark, sf001):
+    statuses = reports.feed_statuses(spark, sf001, "screen_name", "mentions")
+    for k in (1, 7, 100, 10_000):
+        got = sorted(graph.mention_reach_two_hops_top_k(statuses, k).collect())
+        assert got == sorted(top_k_with_ties(graph.mention_reach_two_hops(statuses), "two_hop", k).collect())
+    assert graph.mention_reach_two_hops_top_k(statuses.limit(0), 5).collect() == []

@@ -212,3 +212,23 @@ def test_keyed_table_versions_are_complete(spark, scratch):
     assert _versions(root) == {"bucket=0": [2, 1]} or _versions(root) == {"bucket=0": [1, 2]}
     stored = spark.read.parquet(f"{root}/buckets=1/bucket=0/version=2").where("present").collect()
     assert sorted((r.row_key, r.value) for r in stored) == [("a", "2"), ("b", "1"), ("z", "4")]
+
+
+def test_purge_is_completed_after_a_failure(spark, scratch, monkeypatch):
+    archive, work = f"{scratch}/archive", f"{scratch}/work"
+    feed = feed_df(spark)
+    before = sorted(jobs.archive_backfill(spark, feed, archive).collect())
+    other_hour = glob.glob(f"{archive}/year=2024/month=01/day=02/hour=00/part-*")
+    deleted = spark.createDataFrame([(1,), (2,), (77,)], "id bigint")
+    # ids 1 and 4 share an hour, 2 has one of its own, and 5 has no readable time
+    with monkeypatch.context() as broken:
+        broken.setattr(jobs, "write_archive", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.purge_archive(spark, archive, deleted, work)
+    assert sorted(jobs.read_archive(spark, archive).collect()) == before
+    left = [r for r in before if not r.value.startswith(('{"id":1,', '{"id":2,'))]
+    assert sorted(jobs.purge_archive(spark, archive, deleted, work).collect()) == left and len(left) == 3
+    assert glob.glob(f"{archive}/year=2024/month=01/day=02/hour=00/part-*") == other_hour
+    assert sorted(jobs.purge_archive(spark, archive, deleted, f"{work}2").collect()) == left
+    only_untimed = spark.createDataFrame([(5,)], "id bigint")
+    assert len(jobs.purge_archive(spark, archive, only_untimed, f"{work}3").collect()) == 2
