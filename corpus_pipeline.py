@@ -24,8 +24,14 @@ def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Drop documents without a language; name the language where the label is missing."""
-    found = language.identify_languages(docs, language.fit_languages(docs))
+    """Drop documents without a language; name the language where the label is missing.
+
+    Where no document is labelled, only those without a letter are known to have none.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(docs, model)
     kept = found.where(F.col("lang_pred") != language.UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
