@@ -7,6 +7,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmill.operators import contacts, orders, quantiles, threads
 from feedmill.plans import jobs
@@ -76,6 +77,19 @@ def test_item_sets(spark, share):
     assert orders.item_sets(spark.createDataFrame([], "customer_id string, item_id string")).collect() == []
 
 
+def test_item_sets_with_a_customer_who_orders_everything(spark):
+    # Made-up orders: four customers share three items each time, one of them has all 2,400.
+    names = F.expr("explode(array('all', concat('a', id div 3), concat('b', id div 3), concat('c', id div 3)))")
+    rows = spark.range(2400).select(names.alias("customer_id"), F.format_string("i%04d", "id").alias("item_id"))
+    got = {tuple(r["items"]): r.customers for r in orders.item_sets(rows).collect()}
+    assert got == {tuple(f"i{3 * n + k:04d}" for k in range(3)): 4 for n in range(800)}
+
+
+def test_item_sets_need_enough_customers_also_where_few_have_several_items(spark):
+    rows = [(c, i) for c in ("c1", "c2") for i in ("i1", "i2", "i3")] + [(f"d{n}", "i1") for n in range(9)]
+    assert orders.item_sets(spark.createDataFrame(rows, "customer_id string, item_id string")).collect() == []
+
+
 def test_quantiles_from_hourly_summaries(spark):
     rng = random.Random(3)
     start = dt.datetime(2024, 3, 1)
