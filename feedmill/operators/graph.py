@@ -92,15 +92,67 @@ def _authors_and_pairs(statuses: DataFrame) -> DataFrame:
     return _checkpointed(rows.distinct())
 
 
-def mention_reach_two_hops(statuses: DataFrame) -> DataFrame:
+def mention_reach_two_hops(statuses: DataFrame, hubs: int = 60) -> DataFrame:
     """``(screen_name, direct, two_hop)`` for every author.
 
-    ``two_hop`` counts distinct names reachable over one or two edges,
-    the author excluded.  Paths ``a -> b -> c`` come from one join of the
-    distinct edge list with itself on ``b``; they are reduced to distinct
-    ``(a, c)`` pairs with a map-side-combined aggregation before counting.
+    ``two_hop`` counts distinct names reachable over one or two edges, the
+    author excluded.  Most paths lead through a few hubs, names that many
+    mention and that mention many, so these paths aren't listed.  Each author
+    has a bit mask of the hubs it mentions (``via``) and each name one of the
+    hubs that mention it (``by``); what a set of hubs reaches together is
+    counted once for all authors with that set.  Other paths are listed, apart
+    from those to names that one of the author's hubs reaches too.
     """
-    return _two_hop_counts(_authors_and_pairs(statuses))
+    base = _authors_and_pairs(statuses)
+    edges = base.where(F.col("dst").isNotNull())
+    mentioned = edges.groupBy(F.col("dst").alias("hub")).agg(F.count(F.lit(1)).alias("into"))
+    mentioning = edges.groupBy(F.col("src").alias("hub")).agg(F.count(F.lit(1)).alias("out"))
+    busiest = mentioned.join(mentioning, "hub").orderBy(F.desc(F.col("into") * F.col("out")), "hub").limit(hubs)
+    bits = base.sparkSession.createDataFrame(
+        [(r.hub, 1 << i) for i, r in enumerate(busiest.collect())], "hub string, bit bigint"
+    )
+    by = _checkpointed(
+        edges.join(F.broadcast(bits), F.col("src") == F.col("hub"))
+        .groupBy(F.col("dst").alias("name"))
+        .agg(F.bit_or("bit").alias("by"))
+    )
+    authors = _checkpointed(
+        base.join(F.broadcast(bits), F.col("dst") == F.col("hub"), "left")
+        .groupBy("src")
+        .agg(F.count("dst").alias("direct"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("via"))
+        .join(by, F.col("src") == F.col("name"), "left")
+        .select("src", "direct", "via", F.col("by").bitwiseAND(F.col("via")).alias("back"))
+    )
+    shared = F.col("via").bitwiseAND(F.coalesce("by", F.lit(0)))
+    through_hubs = (
+        authors.select("via").distinct()
+        .join(F.broadcast(by.groupBy("by").agg(F.count(F.lit(1)).alias("names"))), shared != 0)
+        .groupBy("via")
+        .agg(F.sum("names").alias("through_hubs"))
+    )
+    first = edges.join(authors.select("src", "via"), "src")
+    ends = edges.join(by, F.col("dst") == F.col("name"), "left").select("src", "dst", "by")
+    second = ends.join(F.broadcast(bits), F.col("src") == F.col("hub"), "left_anti").select(
+        F.col("src").alias("mid"), F.col("dst").alias("far"), "by"
+    )
+    listed = (
+        first.join(second, (F.col("dst") == F.col("mid")) & (F.col("far") != F.col("src")) & (shared == 0))
+        .select("src", F.col("far").alias("dst"))
+        .unionByName(ends.join(authors.select("src", "via"), "src").where(shared == 0).select("src", "dst"))
+        .distinct()
+        .groupBy("src")
+        .agg(F.count(F.lit(1)).alias("listed"))
+    )
+    itself = F.when(F.col("back") != 0, 1).otherwise(0)
+    return (
+        authors.join(through_hubs, "via", "left")
+        .join(listed, "src", "left")
+        .select(
+            F.col("src").alias("screen_name"),
+            "direct",
+            (F.coalesce("through_hubs", F.lit(0)) + F.coalesce("listed", F.lit(0)) - itself).alias("two_hop"),
+        )
+    )
 
 
 def mention_reach_two_hops_top_k(statuses: DataFrame, k: int = 100, margin: float = 0.1) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from threading import Timer
+
 import numpy as np
 
 from feedmill.operators import graph
@@ -68,6 +71,43 @@ def test_two_hop_reach_small(spark):
     assert got == {"a": (2, 3), "b": (1, 3), "c": (2, 3), "d": (1, 3), "e": (0, 0)}
 
 
+def hub_statuses(spark, n):
+    """Made-up graph: n authors mention two hubs with n names each, so 2 n n paths lead through these."""
+    rows = spark.range(n).selectExpr("concat('a', id)", "array('hub1', 'hub2', concat('a', id + 1))")
+    for hub, start in (("hub1", 0), ("hub2", n // 2)):
+        names = f"transform(sequence({start}, {start + n - 1}), x -> concat('a', x))"
+        rows = rows.union(spark.range(1).selectExpr(f"'{hub}'", names))
+    return rows.toDF("screen_name", "mentions")
+
+
+def counts_within(spark, seconds, compute):
+    """Rows for each (direct, two_hop) of the result; its jobs are cancelled when the time is up."""
+    limit = Timer(seconds, spark.sparkContext.cancelAllJobs)
+    limit.start()
+    try:
+        return sorted(tuple(r) for r in compute().groupBy("direct", "two_hop").count().collect())
+    finally:
+        limit.cancel()
+
+
+def test_two_hop_reach_lists_no_paths_through_hubs(spark):
+    n = 20_000
+    got = counts_within(spark, 100, lambda: graph.mention_reach_two_hops(hub_statuses(spark, n)))
+    # authors reach both hubs and a0 to a29999 without themselves
+    assert got == [(3, 3 * n // 2 + 1, n), (n, n + 1, 1), (n, n + 2, 1)]
+
+
+def test_two_hop_reach_is_the_same_with_any_number_of_hubs(spark):
+    rng = random.Random(5)
+    rows = [(f"u{int(60 * rng.random() ** 2)}", [f"u{int(80 * rng.random() ** 2)}"], None) for _ in range(200)]
+    nodes, edges = graph_of(rows)
+    near = {a: {c for b, c in edges if b == a} for a in nodes}
+    want = {a: (len(near[a]), len(near[a].union(*(near[b] for b in near[a])) - {a})) for a, _, _ in rows}
+    for hubs in (1, 6, 60):
+        got = graph.mention_reach_two_hops(statuses_df(spark, rows), hubs).collect()
+        assert {r.screen_name: (r.direct, r.two_hop) for r in got} == want and len(got) == len(want)
+
+
 def test_components_small(spark):
     got = {r.screen_name: (r.component, r.size) for r in graph.conversation_components(statuses_df(spark, SMALL)).collect()}
     big = ("a", 5)
