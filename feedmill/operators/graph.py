@@ -155,40 +155,9 @@ def mention_reach_two_hops(statuses: DataFrame, hubs: int = 60) -> DataFrame:
     )
 
 
-def mention_reach_two_hops_top_k(statuses: DataFrame, k: int = 100, margin: float = 0.1) -> DataFrame:
-    """``(screen_name, direct, two_hop, rank)`` of the ``k`` authors with the widest reach, ties kept.
-
-    Sketches estimate everyone's reach first, which costs no more for hubs.  Only
-    authors within ``margin`` of the k-th estimate are then counted exactly.  An
-    estimate is off by 0.7% on average, so it would take an error of some seven times
-    that on both sides to miss one.
-    """
-    base = _authors_and_pairs(statuses)
-    estimates = _checkpointed(_two_hop_estimates(base, 14))
-    last = estimates.orderBy(F.desc("two_hop")).limit(k).agg(F.min("two_hop")).scalar()
-    near = estimates.where(F.col("two_hop") >= last * (1 - margin)).select(F.col("screen_name").alias("wanted"))
-    return top_k_with_ties(_two_hop_counts(base, near), "two_hop", k)
-
-
-def _two_hop_counts(base: DataFrame, authors: DataFrame | None = None) -> DataFrame:
-    """Exact reach of all authors of ``base``, or of those whose names ``authors`` has as ``wanted``."""
-    every = base.where(F.col("dst").isNotNull())
-    if authors is not None:
-        base = base.join(authors, F.col("src").eqNullSafe(F.col("wanted")), "left_semi")
-    edges = base.where(F.col("dst").isNotNull())
-    second = every.select(F.col("src").alias("mid"), F.col("dst").alias("far"))
-    two = (
-        edges.join(second, edges["dst"] == second["mid"])
-        .where(F.col("far") != F.col("src"))
-        .select("src", F.col("far").alias("dst"))
-    )
-    reach = edges.unionByName(two).distinct().groupBy("src").agg(F.count(F.lit(1)).alias("two_hop"))
-    direct = base.groupBy("src").agg(F.count("dst").alias("direct"))
-    return direct.join(reach, "src", "left").select(
-        F.col("src").alias("screen_name"),
-        F.col("direct").cast("bigint").alias("direct"),
-        F.coalesce("two_hop", F.lit(0)).cast("bigint").alias("two_hop"),
-    )
+def mention_reach_two_hops_top_k(statuses: DataFrame, k: int = 100) -> DataFrame:
+    """``(screen_name, direct, two_hop, rank)`` of the ``k`` authors with the widest reach, ties kept."""
+    return top_k_with_ties(mention_reach_two_hops(statuses), "two_hop", k)
 
 
 def approx_mention_reach_two_hops(statuses: DataFrame, lg_config_k: int = 14) -> DataFrame:

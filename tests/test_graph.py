@@ -97,6 +97,12 @@ def test_two_hop_reach_lists_no_paths_through_hubs(spark):
     assert got == [(3, 3 * n // 2 + 1, n), (n, n + 1, 1), (n, n + 2, 1)]
 
 
+def test_widest_reach_lists_no_paths_through_hubs(spark):
+    n = 20_000
+    got = counts_within(spark, 100, lambda: graph.mention_reach_two_hops_top_k(hub_statuses(spark, n), 5))
+    assert got == [(3, 3 * n // 2 + 1, n)]
+
+
 def test_two_hop_reach_is_the_same_with_any_number_of_hubs(spark):
     rng = random.Random(5)
     rows = [(f"u{int(60 * rng.random() ** 2)}", [f"u{int(80 * rng.random() ** 2)}"], None) for _ in range(200)]
